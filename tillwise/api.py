@@ -185,3 +185,138 @@ def churn_by_promo_tier(spark: SparkSession, source_dir: str) -> DataFrame:
     purchases = _purchases(spark, source_dir)
     flags = churn.churn_flags(rfm.customer_rfm(purchases))
     return churn.churn_breakdown(flags, promo.customer_promo_tier(purchases), "promo_segment", None)
+
+
+# --- income hypothesis tests --------------------------------------------------------
+
+from tillwise.plans import hypothesis  # noqa: E402
+
+
+def customer_income(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hypothesis.customer_income(_purchases(spark, source_dir))
+
+
+def _income(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The income table, checkpointed: the tests below make several passes over it."""
+    return customer_income(spark, source_dir).checkpoint(eager=True)
+
+
+def income_quartile_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hypothesis.income_quartile_groups(_income(spark, source_dir))
+
+
+def income_quartiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hypothesis.income_quartiles_approx(_income(spark, source_dir))
+
+
+def winsorised_monetary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hypothesis.winsorised_monetary(_income(spark, source_dir))
+
+
+def spearman_income(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hypothesis.spearman_income(_income(spark, source_dir))
+
+
+def welch_income(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hypothesis.welch_income(income_quartile_groups(spark, source_dir))
+
+
+def ranksum_income(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hypothesis.ranksum_income(income_quartile_groups(spark, source_dir))
+
+
+def ols_income(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hypothesis.ols_table(_income(spark, source_dir), "income")
+
+
+def ols_income_freq(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hypothesis.ols_table(_income(spark, source_dir), "income_freq")
+
+
+def ols_model_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hypothesis.ols_model_summary(_income(spark, source_dir))
+
+
+def hypothesis_tidy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hypothesis.hypothesis_tidy(_income(spark, source_dir))
+
+
+# --- whole runs and dashboard tables ------------------------------------------------
+
+from tillwise.plans import jobs, resend  # noqa: E402
+from tillwise.session import run_dir  # noqa: E402
+
+
+def segmentation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.segmentation_run(spark, source_dir, run_dir(spark, "segmentation", source_dir))
+
+
+def promotion_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.promotion_run(spark, source_dir, run_dir(spark, "promotion", source_dir))
+
+
+def hypothesis_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.hypothesis_run(spark, source_dir, run_dir(spark, "hypothesis", source_dir))
+
+
+def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.dashboard_refresh(spark, source_dir, run_dir(spark, "dashboard", source_dir))
+
+
+def _mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    table = jobs.dashboard_tables(_purchases(spark, source_dir))[name]
+    return jobs.write_mart(spark, table, run_dir(spark, "dashboard", source_dir), name)
+
+
+def mart_age_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _mart(spark, source_dir, "mart_age_group")
+
+
+def mart_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _mart(spark, source_dir, "mart_gender")
+
+
+def mart_promotion(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _mart(spark, source_dir, "mart_promotion")
+
+
+def mart_store_promotion(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _mart(spark, source_dir, "mart_store_promotion")
+
+
+def mart_promo_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _mart(spark, source_dir, "mart_promo_segment")
+
+
+def mart_rfm_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _mart(spark, source_dir, "mart_rfm_segment")
+
+
+def mart_segment_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _mart(spark, source_dir, "mart_segment_churn")
+
+
+def mart_store_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _mart(spark, source_dir, "mart_store_churn")
+
+
+def mart_age_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _mart(spark, source_dir, "mart_age_churn")
+
+
+def mart_revenue_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _mart(spark, source_dir, "mart_revenue_labels")
+
+
+# --- resend feed --------------------------------------------------------------------
+
+
+def merge_resend_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    path = run_dir(spark, "purchase_table", source_dir)
+    return resend.merged_purchases(
+        spark, landing.read_txn_log(spark, source_dir), landing.read_txn_resend(spark, source_dir), path
+    )
+
+
+def voided_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    return resend.voided_purchases(landing.read_txn_log(spark, source_dir), landing.read_txn_resend(spark, source_dir))

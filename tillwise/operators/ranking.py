@@ -60,7 +60,9 @@ def ordered_prefix(
     for r in sorted(totals, key=lambda r: r[PART]):
         rows.append((r[PART], running))
         running += r["_t"] or 0
-    offsets = spark.createDataFrame(rows or [(0, 0)], f"{PART} int, _off {'long' if weight is None else 'double'}")
+    integral = all(isinstance(o, int) for _, o in rows)
+    rows = rows if integral else [(p, float(o)) for p, o in rows]
+    offsets = spark.createDataFrame(rows or [(0, 0)], f"{PART} int, _off {'long' if integral else 'double'}")
     result = ranged.join(F.broadcast(offsets), PART, "left").withColumn(
         out, F.coalesce(F.col("_off"), F.lit(0)) + F.col(LOCAL)
     )

@@ -28,29 +28,35 @@ PURCHASE_COLUMNS = [
 ]
 
 
-def cleaned_columns(raw: DataFrame) -> list:
-    """Typed, normalised columns of the purchase table computed from a landed row."""
+def cleaned_columns() -> dict:
+    """Typed, normalised columns of the purchase table, by name, computed from a landed row."""
     quantity = parsing.parse_number(F.col("quantity_sold"))
     price = parsing.parse_number(F.col("unit_price"))
-    return [
-        F.col("transaction_id"),
-        F.col("customer_id"),
-        parsing.parse_purchase_time(F.col("transaction_date")).alias("transaction_ts"),
-        quantity.alias("quantity"),
-        price.alias("unit_price"),
-        (quantity * price).alias("revenue"),
-        text.normalise_store_location(F.col("store_location")).alias("store_location"),
-        parsing.parse_number(F.col("customer_age")).alias("customer_age"),
-        parsing.parse_number(F.col("customer_income")).alias("customer_income"),
-        text.normalise_gender(F.col("customer_gender")).alias("gender"),
-        text.normalise_promotion_type(F.col("promotion_type")).alias("promotion_type"),
-        F.col("loaded_at"),
-    ]
+    return {
+        "transaction_id": F.col("transaction_id"),
+        "customer_id": F.col("customer_id"),
+        "transaction_ts": parsing.parse_purchase_time(F.col("transaction_date")),
+        "quantity": quantity,
+        "unit_price": price,
+        "revenue": quantity * price,
+        "store_location": text.normalise_store_location(F.col("store_location")),
+        "customer_age": parsing.parse_number(F.col("customer_age")),
+        "customer_income": parsing.parse_number(F.col("customer_income")),
+        "gender": text.normalise_gender(F.col("customer_gender")),
+        "promotion_type": text.normalise_promotion_type(F.col("promotion_type")),
+        "loaded_at": F.col("loaded_at"),
+    }
+
+
+def cleaned(raw: DataFrame, names: list[str] = PURCHASE_COLUMNS) -> DataFrame:
+    """The named cleaned columns of each landed row (no deduplication)."""
+    cols = cleaned_columns()
+    return raw.select(*[cols[n].alias(n) for n in names])
 
 
 def clean_purchases(log: DataFrame) -> DataFrame:
     """One cleaned row per distinct transaction_id of the landed log."""
-    return log.select(*cleaned_columns(log)).dropDuplicates(["transaction_id"])
+    return cleaned(log).dropDuplicates(["transaction_id"])
 
 
 def distinct_rows(log: DataFrame, *columns: str) -> DataFrame:
