@@ -320,3 +320,87 @@ def merge_resend_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def voided_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
     return resend.voided_purchases(landing.read_txn_log(spark, source_dir), landing.read_txn_resend(spark, source_dir))
+
+
+# --- clustering ---------------------------------------------------------------------
+
+from tillwise.plans import clustering  # noqa: E402
+
+
+def cluster_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    purchases = _purchases(spark, source_dir)
+    return clustering.cluster_features(rfm.rfm_scores(rfm.customer_rfm(purchases)), promo.customer_promo_tier(purchases))
+
+
+def cluster_features_scaled(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clustering.scale_features(cluster_features(spark, source_dir))
+
+
+def cluster_run(spark: SparkSession, source_dir: str, **options) -> clustering.ClusterRun:
+    """A clustering run over the customers of the log in `source_dir`."""
+    return clustering.ClusterRun(spark, cluster_features(spark, source_dir), **options)
+
+
+def _pandas_frame(spark: SparkSession, pdf, schema: str) -> DataFrame:
+    return spark.createDataFrame([tuple(r) for r in pdf.itertuples(index=False)], schema)
+
+
+def k_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _pandas_frame(spark, cluster_run(spark, source_dir).k_curve(), "k int, wss double, silhouette double")
+
+
+def k_curve_sampled(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _pandas_frame(spark, cluster_run(spark, source_dir).k_curve_sampled(), "k int, wss double, silhouette double")
+
+
+def gap_statistic(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _pandas_frame(spark, cluster_run(spark, source_dir).gap_statistic(), "k int, log_w double, gap double, se double")
+
+
+def _decision_frame(spark: SparkSession, d: dict) -> DataFrame:
+    return spark.createDataFrame(
+        [(d["elbow_k"], d["silhouette_k"], d["gap_k"], d["final_k"], d["message"])],
+        "elbow_k int, silhouette_k int, gap_k int, final_k int, message string",
+    )
+
+
+def k_decision(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _decision_frame(spark, cluster_run(spark, source_dir).k_decision())
+
+
+def customer_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cluster_run(spark, source_dir).customer_clusters()
+
+
+def customer_pca(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cluster_run(spark, source_dir).customer_pca()
+
+
+def pca_variance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cluster_run(spark, source_dir).pca_variance()
+
+
+def cluster_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clustering.cluster_centroids(customer_pca(spark, source_dir))
+
+
+def cluster_hulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clustering.cluster_hulls(customer_pca(spark, source_dir))
+
+
+def cluster_profile_raw(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clustering.cluster_profile_raw(customer_clusters(spark, source_dir))
+
+
+def cluster_profile_z(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = cluster_run(spark, source_dir)
+    return clustering.cluster_profile_z(run.customer_clusters(), run.scaled)
+
+
+def cluster_majority_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = cluster_run(spark, source_dir)
+    return clustering.cluster_majority_segment(run.customer_clusters(), rfm_scores(spark, source_dir))
+
+
+def clustering_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.clustering_run(spark, source_dir, run_dir(spark, "clustering", source_dir))

@@ -102,3 +102,23 @@ def dashboard_refresh(spark: SparkSession, source_dir: str, out_dir: str) -> Dat
 def write_mart(spark: SparkSession, df: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Replace one dashboard table and return it as written."""
     return _write_and_read(spark, df, out_dir, name)
+
+
+def clustering_run(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+    """Features, K curves, gap statistic, K decision, final labels, projection and profiles."""
+    from tillwise.plans import clustering
+
+    purchases = write_clean_purchases(spark, source_dir, out_dir)
+    scores = _write_and_read(spark, rfm.rfm_scores(rfm.customer_rfm(purchases)), out_dir, "rfm_scores")
+    tiers = promo.customer_promo_tier(purchases)
+    run = clustering.ClusterRun(spark, clustering.cluster_features(scores, tiers))
+    labelled = _write_and_read(spark, run.customer_clusters(), out_dir, "customer_clusters")
+    write_table(spark.createDataFrame(run.k_curve()), out_dir, "k_curve")
+    write_table(spark.createDataFrame(run.gap_statistic()), out_dir, "gap_statistic")
+    write_table(spark.createDataFrame([run.k_decision()]), out_dir, "k_decision")
+    pca = _write_and_read(spark, run.customer_pca(labelled), out_dir, "customer_pca")
+    write_table(run.pca_variance(), out_dir, "pca_variance")
+    write_table(clustering.cluster_centroids(pca), out_dir, "cluster_centroids")
+    write_table(clustering.cluster_profile_raw(labelled), out_dir, "cluster_profile_raw")
+    write_table(clustering.cluster_profile_z(labelled, run.scaled), out_dir, "cluster_profile_z")
+    return labelled

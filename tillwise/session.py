@@ -20,6 +20,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
@@ -57,3 +58,26 @@ def run_dir(spark: SparkSession, job: str, source_dir: str) -> str:
     """Output folder of one job over one input folder; reruns on the same input reuse it."""
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
     return os.path.join(output_root(spark), job, tag)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make `tillwise` importable in executor Python workers (once per SparkContext).
+
+    Operators that run pandas code on executors call this; the package is zipped on the
+    driver and distributed with `addPyFile`, as `--py-files` would do.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_tillwise_shipped", False):
+        return
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="tillwise-pkg-"), "tillwise.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(target)
+    sc._tillwise_shipped = True
