@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows, duckdb_frame
 from tillwise import api
+from tillwise.streaming import purchases_sql
 from tillwise.plans import churn_sql, cleaning_sql, customers_sql, hypothesis_sql, marts_sql, promo_sql, rfm_sql, stores_sql
 
 CASES = [
@@ -55,6 +56,9 @@ CASES = [
     ("mart_segment_churn", marts_sql.MART_SEGMENT_CHURN_SQL, ["rfm_churn_segmentation"]),
     ("mart_store_churn", marts_sql.MART_STORE_CHURN_SQL, ["store_location"]),
     ("mart_age_churn", marts_sql.MART_AGE_CHURN_SQL, ["age_bin"]),
+    ("stream_ingest_purchases", purchases_sql.INGESTED_PURCHASES_SQL, ["transaction_id"]),
+    ("stream_daily_store_revenue", purchases_sql.DAILY_STORE_REVENUE_SQL, ["store_location", "day"]),
+    ("stream_customer_recency", purchases_sql.CUSTOMER_RECENCY_SQL, ["customer_id"]),
 ]
 
 SCALES = os.environ.get("TILLWISE_ORACLE_SCALES", "sf0.01,odd").split(",")
@@ -63,7 +67,7 @@ SCALES = os.environ.get("TILLWISE_ORACLE_SCALES", "sf0.01,odd").split(",")
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name,sql,keys", CASES, ids=[c[0] for c in CASES])
 def test_matches_duckdb(spark, data_dir, scale, name, sql, keys):
-    folder = os.path.join(data_dir, scale) if scale != "odd" else os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd") if not os.path.isdir(os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
+    folder = os.path.join(data_dir, scale)
     if not os.path.isdir(folder):
         pytest.skip(f"no folder {folder}")
     got = [r.asDict() for r in getattr(api, name)(spark, folder).collect()]

@@ -404,3 +404,34 @@ def cluster_majority_segment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clustering_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.clustering_run(spark, source_dir, run_dir(spark, "clustering", source_dir))
+
+
+# --- streaming ----------------------------------------------------------------------
+
+import os  # noqa: E402
+
+from tillwise.streaming import purchases as live  # noqa: E402
+
+_LOG_FILES = "txn_log*.parquet"
+
+
+def stream_ingest_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the ingest stream over the landed log files, then read the purchase table."""
+    base = run_dir(spark, "stream_ingest", source_dir)
+    table = os.path.join(base, "purchases")
+    live.ingest_purchases(spark, source_dir, table, os.path.join(base, "_checkpoint"), _LOG_FILES)
+    return live.read_ingested(spark, table)
+
+
+def stream_daily_store_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = run_dir(spark, "stream_store_day", source_dir)
+    updates = os.path.join(base, "updates")
+    live.update_daily_store_revenue(spark, source_dir, updates, os.path.join(base, "_checkpoint"), _LOG_FILES)
+    return live.latest_rows(spark, updates, ["store_location", "day"], ["purchases", "revenue"])
+
+
+def stream_customer_recency(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = run_dir(spark, "stream_customer", source_dir)
+    updates = os.path.join(base, "updates")
+    live.update_customer_recency(spark, source_dir, updates, os.path.join(base, "_checkpoint"), _LOG_FILES)
+    return live.latest_rows(spark, updates, ["customer_id"], ["last_purchase", "purchases", "revenue"])
