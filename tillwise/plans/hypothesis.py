@@ -116,7 +116,7 @@ def spearman_income(income: DataFrame) -> DataFrame:
 
 def _group_moments(groups: DataFrame, value: str) -> dict:
     rows = (
-        groups.where(F.col(value).isNotNull())
+        groups.where(F.col(value).isNotNull() & ~F.isnan(value))
         .groupBy("income_group")
         .agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"), F.var_samp(value).alias("var"))
         .collect()
@@ -193,7 +193,7 @@ OLS_TERMS = {
 
 
 def _design(income: DataFrame) -> DataFrame:
-    return income.where(F.col("monetary_log").isNotNull()).select(
+    return income.where(F.col("monetary_log").isNotNull() & ~F.isnan("monetary_log")).select(
         F.col("monetary_log").alias("y"),
         F.col("customer_income").alias("x1"),
         F.log1p(F.col("frequency").cast("double")).alias("x2"),
