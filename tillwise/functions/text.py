@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode-aware white space: spaces, tabs, no-break spaces and the rest of \p{White_Space}.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
-_INNER_SPACE = r"(?U)\s+"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed, carriage
+# return, space, next line, no-break space, ogham space mark, en quad through hair space
+# (U+2000-U+200A), line and paragraph separators, narrow no-break space, medium
+# mathematical space and ideographic space.
+WHITE_SPACE = (
+    "\t\n\u000b\f\r \u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+# Java regex: a run of Unicode white space (\s with UNICODE_CHARACTER_CLASS is White_Space).
+_INNER_RUN = r"(?U)\s+"
 
 MALE = "Male"
 FEMALE = "Female"
@@ -25,12 +33,12 @@ UNKNOWN_STORE = "Unknown"
 
 def unicode_trim(c: Column) -> Column:
     """Remove leading and trailing Unicode white space (Spark's `trim` only strips spaces)."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def squish(c: Column) -> Column:
     """Trim Unicode white space and collapse each inner run of it to one space."""
-    return F.regexp_replace(unicode_trim(c), _INNER_SPACE, " ")
+    return F.regexp_replace(unicode_trim(c), _INNER_RUN, " ")
 
 
 def normalise_gender(raw: Column) -> Column:

@@ -20,8 +20,9 @@ def _flags(rfm: DataFrame, threshold: Column) -> list[Column]:
 
 
 def mean_recency(rfm: DataFrame) -> Column:
-    """Mean recency over all customers, as a scalar subquery."""
-    return rfm.select(F.avg("recency_days").cast("double")).scalar()
+    """Mean recency over all customers (one aggregation over the customer table), as a literal."""
+    value = rfm.agg(F.avg("recency_days").cast("double")).collect()[0][0]
+    return F.lit(value).cast("double")
 
 
 def churn_flags(rfm: DataFrame, days: int = FIXED_DAYS) -> DataFrame:

@@ -54,9 +54,9 @@ def customer_attributes(purchases: DataFrame) -> DataFrame:
         latest_known("customer_age").alias("age"),
         F.mode("store_location", deterministic=True).alias("store_location"),
     )
-    decade = age_decade(F.col("age"))
-    with_decade = per_customer.withColumn("_decade", decade)
-    top = with_decade.select(F.max("_decade")).scalar()
+    # One row per customer, read twice (highest decade, then every row): materialise it once.
+    with_decade = per_customer.withColumn("_decade", age_decade(F.col("age"))).checkpoint(eager=True)
+    top = F.lit(with_decade.agg(F.max("_decade")).collect()[0][0]).cast("int")
     label = F.concat(
         (F.col("_decade") * 10).cast("string"), F.lit(EN_DASH), (F.col("_decade") * 10 + 9).cast("string")
     )

@@ -65,13 +65,13 @@ def income_quartile_groups(income: DataFrame) -> DataFrame:
 def income_quartiles_approx(income: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Quartile cut points from a quantile sketch (rank error about n / accuracy) and the
     exact group sizes they induce; one pass for the sketch, one for the counts."""
-    cuts = income.select(F.percentile_approx("customer_income", [0.25, 0.75], accuracy).alias("q"))
-    q25, q75 = F.element_at(cuts.scalar(), 1), F.element_at(cuts.scalar(), 2)
+    cuts = income.agg(F.percentile_approx("customer_income", [0.25, 0.75], accuracy)).collect()[0][0] or [None, None]
+    q25, q75 = F.lit(cuts[0]).cast("double"), F.lit(cuts[1]).cast("double")
     x = F.col("customer_income")
     return income.agg(
         F.count(F.lit(1)).alias("n"),
-        F.first(q25).alias("q25"),
-        F.first(q75).alias("q75"),
+        q25.alias("q25"),
+        q75.alias("q75"),
         F.count_if((x <= q25) & (x < q75)).alias("n_low"),
         F.count_if(x >= q75).alias("n_high"),
     )

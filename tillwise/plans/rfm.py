@@ -31,7 +31,10 @@ def customer_rfm(purchases: DataFrame, positive_only: bool = False) -> DataFrame
         F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("monetary"),
     )
-    analysis_date = per_customer.select(F.date_add(F.max("last_purchase"), 1)).scalar()
+    # One row per customer, read twice (newest day, then every row): materialise it once.
+    per_customer = per_customer.checkpoint(eager=True)
+    newest = per_customer.agg(F.max("last_purchase")).collect()[0][0]
+    analysis_date = F.date_add(F.lit(newest), 1)
     return per_customer.select(
         "customer_id",
         "last_purchase",

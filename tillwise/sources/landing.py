@@ -70,14 +70,27 @@ def table_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
 
+def spread_small_input(df: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """Hash-partition a scan on `key` when it yields fewer splits than the cluster has cores.
+
+    A landing folder at scale has far more splits than cores and is left alone. A small
+    input (one file, one row group) would otherwise be cleaned by a single task; spreading
+    it on transaction_id also lets the later deduplication reuse the partitioning.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def read_txn_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """The landed purchase log, with the fixed landing schema."""
-    return spark.read.schema(TXN_LOG_SCHEMA).parquet(table_path(source_dir, TXN_LOG))
+    return spread_small_input(spark.read.schema(TXN_LOG_SCHEMA).parquet(table_path(source_dir, TXN_LOG)))
 
 
 def read_txn_resend(spark: SparkSession, source_dir: str) -> DataFrame:
     """The feed of re-sent and corrected purchases."""
-    return spark.read.schema(TXN_RESEND_SCHEMA).parquet(table_path(source_dir, TXN_RESEND))
+    return spread_small_input(spark.read.schema(TXN_RESEND_SCHEMA).parquet(table_path(source_dir, TXN_RESEND)))
 
 
 def read_store_ref(spark: SparkSession, source_dir: str) -> DataFrame:
