@@ -7,10 +7,14 @@ DataFrame. Jobs that also write tables live in `tillwise.plans.jobs`.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.plans import churn, cleaning, customers, promo, rfm, stores
+from tillwise.plans import churn, cleaning, clustering, customers, hypothesis, jobs, promo, resend, rfm, stores
+from tillwise.session import run_dir
 from tillwise.sources import landing
+from tillwise.streaming import purchases as live
 
 
 def _purchases(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -189,8 +193,6 @@ def churn_by_promo_tier(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- income hypothesis tests --------------------------------------------------------
 
-from tillwise.plans import hypothesis  # noqa: E402
-
 
 def customer_income(spark: SparkSession, source_dir: str) -> DataFrame:
     return hypothesis.customer_income(_purchases(spark, source_dir))
@@ -243,9 +245,6 @@ def hypothesis_tidy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- whole runs and dashboard tables ------------------------------------------------
 
-from tillwise.plans import jobs, resend  # noqa: E402
-from tillwise.session import run_dir  # noqa: E402
-
 
 def segmentation_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.segmentation_run(spark, source_dir, run_dir(spark, "segmentation", source_dir))
@@ -324,8 +323,6 @@ def voided_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- clustering ---------------------------------------------------------------------
 
-from tillwise.plans import clustering  # noqa: E402
-
 
 def cluster_features(spark: SparkSession, source_dir: str) -> DataFrame:
     purchases = _purchases(spark, source_dir)
@@ -408,9 +405,6 @@ def clustering_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- streaming ----------------------------------------------------------------------
 
-import os  # noqa: E402
-
-from tillwise.streaming import purchases as live  # noqa: E402
 
 _LOG_FILES = "txn_log*.parquet"
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.plans import churn, cleaning, customers, hypothesis, marts, promo, rfm
+from tillwise.plans import churn, cleaning, clustering, customers, hypothesis, marts, promo, rfm
 from tillwise.sources import landing
 from tillwise.sources.tables import read_table, write_table
 
@@ -106,8 +106,6 @@ def write_mart(spark: SparkSession, df: DataFrame, out_dir: str, name: str) -> D
 
 def clustering_run(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
     """Features, K curves, gap statistic, K decision, final labels, projection and profiles."""
-    from tillwise.plans import clustering
-
     purchases = write_clean_purchases(spark, source_dir, out_dir)
     scores = _write_and_read(spark, rfm.rfm_scores(rfm.customer_rfm(purchases)), out_dir, "rfm_scores")
     tiers = promo.customer_promo_tier(purchases)
