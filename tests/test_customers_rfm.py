@@ -89,3 +89,22 @@ def test_tertiles(spark):
     got = {r.customer_id: r.tertile for r in promo.promo_tertile_tiers(df).collect()}
     sizes = [list(got.values()).count(t) for t in (1, 2, 3)]
     assert sizes == [3, 3, 2] and got[None] == 1
+
+
+def test_loyalty_is_the_latest_recorded_level(spark):
+    from datetime import datetime
+
+    from tillwise.plans import customers
+
+    rows = [
+        (1, 10, datetime(2024, 1, 1), "Bronze"),
+        (2, 10, datetime(2024, 3, 1), "Gold"),
+        (3, 10, datetime(2024, 5, 1), None),  # newest purchase records no level
+        (4, 20, None, "Silver"),  # undated purchases count as the latest
+        (5, 20, datetime(2024, 6, 1), "Platinum"),
+        (6, 30, datetime(2024, 6, 1), None),
+        (7, 40, datetime(2024, 6, 1), "Diamond"),
+    ]
+    df = spark.createDataFrame(rows, "transaction_id long, customer_id long, transaction_ts timestamp, loyalty_level string")
+    got = {r.customer_id: (r.loyalty_level, r.level_order) for r in customers.customer_loyalty(df).collect()}
+    assert got == {10: ("Gold", 3), 20: ("Silver", 2), 30: ("Unknown", 5), 40: ("Diamond", 5)}

@@ -7,7 +7,17 @@ import pytest
 from tests.compare import assert_same_rows, duckdb_frame
 from tillwise import api
 from tillwise.streaming import purchases_sql
-from tillwise.plans import churn_sql, cleaning_sql, customers_sql, hypothesis_sql, marts_sql, promo_sql, rfm_sql, stores_sql
+from tillwise.plans import (
+    churn_sql,
+    cleaning_sql,
+    customers_sql,
+    hypothesis_sql,
+    marts_sql,
+    promo_sql,
+    rfm_sql,
+    segments_sql,
+    stores_sql,
+)
 
 CASES = [
     ("clean_purchases", cleaning_sql.CLEAN_PURCHASES_SQL, ["transaction_id"]),
@@ -44,6 +54,10 @@ CASES = [
     ("churn_by_gender", churn_sql.CHURN_BY_GENDER_SQL, ["gender"]),
     ("churn_by_age_bin", churn_sql.CHURN_BY_AGE_BIN_SQL, ["age_bin"]),
     ("churn_by_promo_tier", churn_sql.CHURN_BY_PROMO_TIER_SQL, ["promo_segment"]),
+    ("churn_by_loyalty_level", churn_sql.CHURN_BY_LOYALTY_LEVEL_SQL, ["loyalty_level"]),
+    ("category_revenue_by_segment", segments_sql.CATEGORY_REVENUE_BY_SEGMENT_SQL, ["segment", "category"]),
+    ("quarterly_segments", segments_sql.QUARTERLY_SEGMENTS_SQL, ["customer_id", "quarter_index"]),
+    ("segment_migration", segments_sql.SEGMENT_MIGRATION_SQL, ["quarter_index", "from_segment", "to_segment"]),
     ("customer_income", hypothesis_sql.CUSTOMER_INCOME_SQL, ["customer_id"]),
     ("income_quartile_groups", hypothesis_sql.INCOME_QUARTILE_GROUPS_SQL, ["customer_id"]),
     ("winsorised_monetary", hypothesis_sql.WINSORISED_MONETARY_SQL, ["customer_id"]),

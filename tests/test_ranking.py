@@ -51,3 +51,22 @@ def test_group_quantiles_match_numpy(spark):
         q1, med = np.percentile(part.v, [25, 50])
         assert abs(got[g][0] - q1) < 1e-9 and abs(got[g][1] - med) < 1e-9
     assert ranking.quantiles(df.where(F.col("g") == 9), "v", [0.5]) == [1.0]
+
+
+def _ntile(n: int, buckets: int) -> list[int]:
+    """Tiles of positions 0..n-1 as SQL ntile numbers them: sizes differ by one, larger first."""
+    q, r = divmod(n, buckets)
+    sizes = [q + 1 if b < r else q for b in range(buckets)]
+    return [b + 1 for b, size in enumerate(sizes) for _ in range(size)]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 5)), min_size=1, max_size=80))
+def test_group_tiles_equal_ntile_per_group(spark, rows):
+    data = [(i, g, float(v)) for i, (g, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id long, g int, x double")
+    got = {r.id: r.t for r in ranking.with_group_tiles(df, ["g"], "x", ["id"], 5, "t").collect()}
+    frame = pd.DataFrame(data, columns=["id", "g", "x"])
+    for _, part in frame.groupby("g"):
+        ordered = part.sort_values(["x", "id"])["id"].tolist()
+        assert [got[i] for i in ordered] == _ntile(len(ordered), 5)

@@ -11,14 +11,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.plans import churn, cleaning, clustering, customers, hypothesis, jobs, promo, resend, rfm, stores
+from tillwise.plans import churn, cleaning, clustering, customers, hypothesis, jobs, promo, resend, rfm, segments, stores
 from tillwise.session import run_dir
 from tillwise.sources import landing
 from tillwise.streaming import purchases as live
 
 
-def _purchases(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaning.clean_purchases(landing.read_txn_log(spark, source_dir))
+def _purchases(spark: SparkSession, source_dir: str, extra: list[str] = ()) -> DataFrame:
+    return cleaning.clean_purchases(landing.read_txn_log(spark, source_dir), extra)
 
 
 # --- cleaning and load checks -------------------------------------------------------
@@ -191,6 +191,31 @@ def churn_by_promo_tier(spark: SparkSession, source_dir: str) -> DataFrame:
     return churn.churn_breakdown(flags, promo.customer_promo_tier(purchases), "promo_segment", None)
 
 
+def churn_by_loyalty_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    purchases = _purchases(spark, source_dir, ["loyalty_level"])
+    flags = churn.churn_flags(rfm.customer_rfm(purchases))
+    out = churn.churn_breakdown(
+        flags, customers.customer_loyalty(purchases), "loyalty_level", customers.UNKNOWN_LOYALTY, extra=["level_order"]
+    )
+    return out.select("loyalty_level", "level_order", "n", "churned", "churn_rate", "churn_pct")
+
+
+# --- what segments buy and how they change ------------------------------------------
+
+
+def category_revenue_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    purchases = _purchases(spark, source_dir, ["category"])
+    return segments.category_revenue_by_segment(purchases, rfm.rfm_scores(rfm.customer_rfm(purchases)))
+
+
+def quarterly_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.quarterly_segments(_purchases(spark, source_dir))
+
+
+def segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.segment_migration(quarterly_segments(spark, source_dir))
+
+
 # --- income hypothesis tests --------------------------------------------------------
 
 

@@ -63,12 +63,17 @@ def normalise_promotion_type(raw: Column) -> Column:
     )
 
 
-def normalise_store_location(raw: Column) -> Column:
-    """Squished store text; blank becomes null."""
+def clean_label(raw: Column) -> Column:
+    """Squished label text; blank becomes null."""
     s = squish(raw)
     return F.when(s == "", F.lit(None).cast("string")).otherwise(s)
 
 
+def normalise_store_location(raw: Column) -> Column:
+    """Squished store text; blank becomes null."""
+    return clean_label(raw)
+
+
 def store_or_unknown(store: Column) -> Column:
     """Display form of a cleaned store: null is shown as 'Unknown'."""
     return F.coalesce(store, F.lit(UNKNOWN_STORE))

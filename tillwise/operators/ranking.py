@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.operators.joins import maybe_broadcast
 from tillwise.session import checkpoint_root
 
 PART = "_rk_part"
@@ -88,6 +89,35 @@ def with_tiles(
     return positioned.withColumn(out, tile_of_position(F.col("_tile_pos"), n, buckets)).drop("_tile_pos"), n
 
 
+def tile_of_group_position(pos: Column, n: Column, buckets: int) -> Column:
+    """`tile_of_position` with the group size as a column: tile 1..buckets of a 0-based
+    position among the n rows of its group."""
+    b = F.lit(buckets)
+    q = F.floor(n / b).cast("long")
+    r = (n - q * b).cast("long")
+    big = r * (q + 1)
+    first = F.floor(pos / (q + 1)).cast("long") + 1
+    rest = r + F.floor(F.try_divide(pos - big, q)).cast("long") + 1
+    return F.when(pos < big, first).otherwise(rest).cast("int")
+
+
+def with_group_tiles(
+    df: DataFrame, groups: Sequence[str], value: str, tiebreak: Sequence[str | Column], buckets: int, out: str
+) -> DataFrame:
+    """Cut each group's rows, sorted by (value, tiebreak...), into `buckets` tiles numbered from 1.
+
+    One global order on (groups, value, tiebreak); a group's tile positions are its global
+    positions minus the group's first position. The per-group start and size table has one
+    row per group and is joined back after a size check.
+    """
+    keys = list(groups)
+    positioned, _ = ordered_prefix(df, [*keys, value, *tiebreak], out="_tile_pos")
+    spans = positioned.groupBy(*keys).agg(F.min("_tile_pos").alias("_g_start"), F.count(F.lit(1)).alias("_g_n"))
+    joined = positioned.join(maybe_broadcast(spans), keys)
+    tile = tile_of_group_position(F.col("_tile_pos") - F.col("_g_start"), F.col("_g_n"), buckets)
+    return joined.withColumn(out, tile).drop("_tile_pos", "_g_start", "_g_n")
+
+
 def value_ranks(df: DataFrame, value: str, out: str) -> DataFrame:
     """One row per distinct non-null value of `value`: its average rank (ties share the mean rank)
     and the size of its tie group (`_ties`)."""

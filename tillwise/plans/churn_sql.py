@@ -1,6 +1,7 @@
 """DuckDB SQL stating what the churn queries return."""
 
-from tillwise.plans.customers_sql import ATTRIBUTE_CTES
+from tillwise.plans.cleaning_sql import PURCHASES_EXTRA_CTE
+from tillwise.plans.customers_sql import ATTRIBUTE_CTES, LOYALTY_CTE
 from tillwise.plans.promo_sql import TIER_CTE
 from tillwise.plans.rfm_sql import RFM_CTES, rfm_body
 
@@ -48,3 +49,6 @@ CHURN_BY_STORE_SQL = f"WITH {_ATTR}" + _breakdown("store_location", "Unknown", "
 CHURN_BY_GENDER_SQL = f"WITH {_ATTR}" + _breakdown("gender", "Other/Unknown", "attributes")
 CHURN_BY_AGE_BIN_SQL = f"WITH {_ATTR}" + _breakdown("age_bin", "Unknown age", "attributes", "bin_order")
 CHURN_BY_PROMO_TIER_SQL = f"WITH {RFM_CTES}, {TIER_CTE}" + _breakdown("promo_segment", "", "tiers")
+CHURN_BY_LOYALTY_LEVEL_SQL = f"WITH {PURCHASES_EXTRA_CTE},\n{rfm_body()},\n{LOYALTY_CTE}" + _breakdown(
+    "loyalty_level", "Unknown", "loyalty", "level_order"
+)

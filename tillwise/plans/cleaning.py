@@ -45,6 +45,8 @@ def cleaned_columns() -> dict:
         "gender": text.normalise_gender(F.col("customer_gender")),
         "promotion_type": text.normalise_promotion_type(F.col("promotion_type")),
         "loaded_at": F.col("loaded_at"),
+        "category": text.clean_label(F.col("category")),
+        "loyalty_level": text.clean_label(F.col("customer_loyalty_level")),
     }
 
 
@@ -54,9 +56,14 @@ def cleaned(raw: DataFrame, names: list[str] = PURCHASE_COLUMNS) -> DataFrame:
     return raw.select(*[cols[n].alias(n) for n in names])
 
 
-def clean_purchases(log: DataFrame) -> DataFrame:
-    """One cleaned row per distinct transaction_id of the landed log."""
-    return cleaned(log).dropDuplicates(["transaction_id"])
+# Cleaned columns that only some analyses read (product category, loyalty level at the till).
+EXTRA_COLUMNS = ["category", "loyalty_level"]
+
+
+def clean_purchases(log: DataFrame, extra: list[str] = ()) -> DataFrame:
+    """One cleaned row per distinct transaction_id of the landed log, with `extra` columns
+    from EXTRA_COLUMNS after the standard ones."""
+    return cleaned(log, PURCHASE_COLUMNS + list(extra)).dropDuplicates(["transaction_id"])
 
 
 def distinct_rows(log: DataFrame, *columns: str) -> DataFrame:

@@ -60,7 +60,9 @@ def store(x: str) -> str:
     return f"nullif({squish(x)}, '')"
 
 
-def cleaned_select(src: str) -> str:
+def cleaned_select(src: str, extra: bool = False) -> str:
+    """The cleaned columns; with `extra`, also product category and loyalty level."""
+    more = f",\n  {store('category')} AS category, {store('customer_loyalty_level')} AS loyalty_level" if extra else ""
     return f"""SELECT transaction_id, customer_id,
   {purchase_time('transaction_date')} AS transaction_ts,
   {number('quantity_sold')} AS quantity,
@@ -71,13 +73,16 @@ def cleaned_select(src: str) -> str:
   {number('customer_income')} AS customer_income,
   {gender('customer_gender')} AS gender,
   {promotion('promotion_type')} AS promotion_type,
-  loaded_at
+  loaded_at{more}
 FROM {src}"""
 
 
 # CTE: the cleaned purchase table, one row per transaction_id.
 PURCHASES_CTE = f"purchases AS ({cleaned_select('(SELECT DISTINCT * FROM txn_log)')})"
 
+# CTE: the same table with the category and loyalty level columns.
+PURCHASES_EXTRA_CTE = f"purchases AS ({cleaned_select('(SELECT DISTINCT * FROM txn_log)', extra=True)})"
+
 CLEAN_PURCHASES_SQL = f"WITH {PURCHASES_CTE} SELECT * FROM purchases"
 
 NORMALISE_GENDER_SQL = f"""SELECT transaction_id, customer_gender AS raw, {gender('customer_gender')} AS gender

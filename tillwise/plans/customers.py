@@ -91,3 +91,24 @@ def age_bin_summary(attributes: DataFrame) -> DataFrame:
     return counts.select(
         "age_bin", "bin_order", "n_customers", share_pct(F.col("n_customers")).alias("pct_customers")
     )
+
+
+# Loyalty levels typed at the till, lowest first.
+LOYALTY_LEVELS = ["Bronze", "Silver", "Gold", "Platinum"]
+UNKNOWN_LOYALTY = "Unknown"
+
+
+def level_order(level: Column) -> Column:
+    """Sort position of a loyalty level: 1 for Bronze up to 4 for Platinum, 5 for anything else."""
+    order = F.lit(len(LOYALTY_LEVELS) + 1)
+    for i, name in reversed(list(enumerate(LOYALTY_LEVELS, start=1))):
+        order = F.when(level == F.lit(name), F.lit(i)).otherwise(order)
+    return order.cast("int")
+
+
+def customer_loyalty(purchases: DataFrame) -> DataFrame:
+    """Per customer: the loyalty level of the latest purchase that records one (Unknown if none)
+    and its sort position."""
+    per_customer = purchases.groupBy("customer_id").agg(latest_known("loyalty_level").alias("loyalty_level"))
+    level = F.coalesce(F.col("loyalty_level"), F.lit(UNKNOWN_LOYALTY))
+    return per_customer.select("customer_id", level.alias("loyalty_level"), level_order(level).alias("level_order"))

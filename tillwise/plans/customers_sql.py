@@ -52,3 +52,17 @@ SELECT gender, n_customers, round_even(100.0 * n_customers / sum(n_customers) OV
 AGE_BIN_SUMMARY_SQL = f"""WITH {ATTRIBUTE_CTES},
 g AS (SELECT age_bin, bin_order, count(*) AS n_customers FROM attributes GROUP BY 1, 2)
 SELECT age_bin, bin_order, n_customers, round_even(100.0 * n_customers / sum(n_customers) OVER (), 2) AS pct_customers FROM g"""
+
+# CTE over `purchases` with the loyalty level: each customer's level at the latest purchase
+# that records one, Unknown when none does, and its order (Bronze 1 .. Platinum 4, else 5).
+LOYALTY_CTE = """last_level AS (
+  SELECT customer_id, loyalty_level FROM (
+    SELECT customer_id, loyalty_level, row_number() OVER (PARTITION BY customer_id
+      ORDER BY transaction_ts IS NULL DESC, transaction_ts DESC, transaction_id DESC) AS rn
+    FROM purchases WHERE loyalty_level IS NOT NULL) WHERE rn = 1),
+loyalty AS (
+  SELECT i.customer_id, coalesce(l.loyalty_level, 'Unknown') AS loyalty_level,
+    CASE coalesce(l.loyalty_level, 'Unknown') WHEN 'Bronze' THEN 1 WHEN 'Silver' THEN 2 WHEN 'Gold' THEN 3
+      WHEN 'Platinum' THEN 4 ELSE 5 END AS level_order
+  FROM (SELECT DISTINCT customer_id FROM purchases) i
+  LEFT JOIN last_level l ON i.customer_id IS NOT DISTINCT FROM l.customer_id)"""
