@@ -63,11 +63,13 @@ def run_dir(spark: SparkSession, job: str, source_dir: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make `tillwise` importable in executor Python workers (once per SparkContext).
 
-    Operators that run pandas code on executors call this; the package is zipped on the
-    driver and distributed with `addPyFile`, as `--py-files` would do.
+    Operators that run pandas code on executors call this. In a local session the
+    package is zipped and distributed with `addPyFile`, as `--py-files` would do. On a
+    cluster the package is expected on the executors already (`--py-files` or the
+    executor image), so nothing is written to a machine-local folder.
     """
     sc = spark.sparkContext
-    if getattr(sc, "_tillwise_shipped", False):
+    if getattr(sc, "_tillwise_shipped", False) or not sc.master.startswith("local"):
         return
     import zipfile
 
