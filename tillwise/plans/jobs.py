@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.plans import churn, cleaning, clustering, customers, hypothesis, marts, promo, rfm
 from tillwise.sources import landing
-from tillwise.sources.tables import read_table, write_table
+from tillwise.sources.tables import read_table, write_table, write_tables
 
 PURCHASES = "purchases"
 
@@ -21,9 +21,14 @@ def write_clean_purchases(spark: SparkSession, source_dir: str, out_dir: str) ->
     """Clean the log, write the purchase table, the quarantine list and the load report;
     return the written purchase table."""
     log = landing.read_txn_log(spark, source_dir)
-    write_table(cleaning.clean_purchases(log), out_dir, PURCHASES)
-    write_table(cleaning.quarantined_purchases(log), out_dir, "quarantined_purchases")
-    write_table(cleaning.load_validation_report(log), out_dir, "load_validation_report")
+    write_tables(
+        {
+            PURCHASES: cleaning.clean_purchases(log),
+            "quarantined_purchases": cleaning.quarantined_purchases(log),
+            "load_validation_report": cleaning.load_validation_report(log),
+        },
+        out_dir,
+    )
     return read_table(spark, out_dir, PURCHASES)
 
 
@@ -39,10 +44,13 @@ def segmentation_run(spark: SparkSession, source_dir: str, out_dir: str) -> Data
     scores = _write_and_read(spark, rfm.rfm_scores(customer_table), out_dir, "rfm_scores")
     flags = churn.churn_flags(customer_table)
     customers_out = scores.join(flags.select("customer_id", "churn_flag", "days_over_churn", "est_churn_date"), "customer_id")
+    summaries = {
+        "rfm_segment_summary": rfm.rfm_segment_summary(scores),
+        "churn_overall": churn.churn_overall(scores),
+        "churn_by_segment": churn.churn_by_segment(scores),
+    }
     result = _write_and_read(spark, customers_out, out_dir, "scored_customers")
-    write_table(rfm.rfm_segment_summary(scores), out_dir, "rfm_segment_summary")
-    write_table(churn.churn_overall(scores), out_dir, "churn_overall")
-    write_table(churn.churn_by_segment(scores), out_dir, "churn_by_segment")
+    write_tables(summaries, out_dir)
     return result
 
 
@@ -92,11 +100,8 @@ def dashboard_tables(purchases: DataFrame) -> dict[str, DataFrame]:
 def dashboard_refresh(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
     """Rebuild every dashboard table from the raw log; returns (table, rows) per table written."""
     purchases = write_clean_purchases(spark, source_dir, out_dir)
-    written = []
-    for name, df in dashboard_tables(purchases).items():
-        write_table(df, out_dir, name)
-        written.append((name, read_table(spark, out_dir, name).count()))
-    return spark.createDataFrame(written, "table string, rows bigint")
+    rows = write_tables(dashboard_tables(purchases), out_dir, lambda name: read_table(spark, out_dir, name).count())
+    return spark.createDataFrame(list(rows.items()), "table string, rows bigint")
 
 
 def write_mart(spark: SparkSession, df: DataFrame, out_dir: str, name: str) -> DataFrame:

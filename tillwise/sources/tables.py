@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Independent result tables submitted to the scheduler at the same time.
+CONCURRENT_WRITES = 4
+
 
 def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None) -> str:
     """Write `df` to `<folder>/<name>`, replacing what a previous run left there."""
@@ -19,3 +24,23 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] |
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, name))
+
+
+def write_tables(
+    tables: dict[str, DataFrame], folder: str, after: Callable[[str], object] | None = None
+) -> dict[str, object]:
+    """Write independent tables as concurrent Spark jobs, each to `<folder>/<name>`.
+
+    Small result tables leave most cores idle when written one after another; a few
+    jobs in flight keep the cluster busy. Returns per name the path, or `after(name)`
+    when given (run in the same thread once that table is written). A failed write
+    raises after the others finish.
+    """
+
+    def one(name: str) -> object:
+        path = write_table(tables[name], folder, name)
+        return after(name) if after is not None else path
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        futures = {name: pool.submit(one, name) for name in tables}
+    return {name: f.result() for name, f in futures.items()}
