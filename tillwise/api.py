@@ -204,8 +204,7 @@ def churn_by_loyalty_level(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def category_revenue_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
-    purchases = _purchases(spark, source_dir, ["category"])
-    return segments.category_revenue_by_segment(purchases, rfm.rfm_scores(rfm.customer_rfm(purchases)))
+    return segments.category_revenue_by_segment(segments.category_totals(_purchases(spark, source_dir, ["category"])))
 
 
 def quarterly_segments(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -31,6 +31,12 @@ def customer_rfm(purchases: DataFrame, positive_only: bool = False) -> DataFrame
         F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("monetary"),
     )
+    return rfm_from_totals(per_customer)
+
+
+def rfm_from_totals(per_customer: DataFrame) -> DataFrame:
+    """The customer RFM table from one row per customer with last_purchase, frequency and
+    monetary; recency counts from the day after the newest last_purchase."""
     # One row per customer, read twice (newest day, then every row): materialise it once.
     per_customer = per_customer.checkpoint(eager=True)
     newest = per_customer.agg(F.max("last_purchase")).collect()[0][0]

@@ -6,29 +6,44 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.ranking import with_group_tiles
-from tillwise.plans.rfm import rfm_base, segment_of
+from tillwise.plans.rfm import rfm_base, rfm_from_totals, rfm_scores, segment_of
 
 UNKNOWN_CATEGORY = "Unknown"
 FIRST_PERIOD = "First purchase"
 
 
-def category_revenue_by_segment(purchases: DataFrame, scores: DataFrame) -> DataFrame:
+def category_totals(purchases: DataFrame) -> DataFrame:
+    """Per (customer, product category) of the purchases RFM scores use: last purchase day,
+    purchases and revenue (null when every revenue is missing). Partial aggregation keeps
+    a customer with a large share of all purchases to one row per category and task."""
+    category = F.coalesce(F.col("category"), F.lit(UNKNOWN_CATEGORY)).alias("category")
+    return rfm_base(purchases).groupBy("customer_id", category).agg(
+        F.max(F.to_date("transaction_ts")).alias("last_purchase"),
+        F.count(F.lit(1)).alias("purchases"),
+        F.sum("revenue").alias("revenue"),
+    )
+
+
+def category_revenue_by_segment(totals: DataFrame) -> DataFrame:
     """Per (RFM segment, product category): buying customers, purchases, revenue and the
     category's share of the segment's revenue.
 
-    Purchases are those the scores are built from. They are summed per (customer,
-    category) before the join, so even a customer with a large share of all purchases
-    brings at most one row per category to the join with the one-row-per-customer scores.
+    `totals` comes from `category_totals`. The RFM scores are derived from the same table
+    (per-customer sums of the category rows), so the purchases are read and deduplicated
+    once; the join is between one row per customer and a few rows per customer.
     """
-    category = F.coalesce(F.col("category"), F.lit(UNKNOWN_CATEGORY)).alias("category")
-    per_customer = rfm_base(purchases).groupBy("customer_id", category).agg(
-        F.count(F.lit(1)).alias("_p"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("_rev")
+    totals = totals.checkpoint(eager=True)
+    per_customer = totals.groupBy("customer_id").agg(
+        F.max("last_purchase").alias("last_purchase"),
+        F.sum("purchases").alias("frequency"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("monetary"),
     )
-    joined = per_customer.join(scores.select("customer_id", "segment"), "customer_id")
+    scores = rfm_scores(rfm_from_totals(per_customer))
+    joined = totals.join(scores.select("customer_id", "segment"), "customer_id")
     cells = joined.groupBy("segment", "category").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.sum("_p").alias("purchases"),
-        F.sum("_rev").alias("revenue"),
+        F.sum("purchases").alias("purchases"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
     )
     segment_total = F.sum("revenue").over(Window.partitionBy("segment"))
     return cells.select(
