@@ -287,7 +287,7 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    table = jobs.dashboard_tables(_purchases(spark, source_dir))[name]
+    table = jobs.DashboardTables(_purchases(spark, source_dir)).build(name)
     return jobs.write_mart(spark, table, run_dir(spark, "dashboard", source_dir), name)
 
 

@@ -7,6 +7,8 @@ from the raw log) and makes every result of the run come from the same snapshot.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,30 +73,83 @@ def hypothesis_run(spark: SparkSession, source_dir: str, out_dir: str) -> DataFr
     return _write_and_read(spark, hypothesis.hypothesis_tidy(income), out_dir, "hypothesis_tidy")
 
 
+class DashboardTables:
+    """The dashboard tables of one purchase table, each built on first use.
+
+    Intermediate customer tables are built once and shared by the tables that need them,
+    so asking for one table computes only its own inputs.
+    """
+
+    NAMES = [
+        "mart_age_group",
+        "mart_gender",
+        "mart_promotion",
+        "mart_store_promotion",
+        "mart_promo_segment",
+        "mart_rfm_segment",
+        "mart_segment_churn",
+        "mart_store_churn",
+        "mart_age_churn",
+        "mart_revenue_labels",
+    ]
+
+    def __init__(self, purchases: DataFrame):
+        self.purchases = purchases
+
+    @cached_property
+    def attributes(self) -> DataFrame:
+        return customers.customer_attributes(self.purchases)
+
+    @cached_property
+    def customer_table(self) -> DataFrame:
+        return rfm.customer_rfm(self.purchases)
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        return rfm.rfm_scores(self.customer_table)
+
+    @cached_property
+    def flags(self) -> DataFrame:
+        return churn.churn_flags(self.customer_table)
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        return promo.promo_summary(self.purchases)
+
+    @cached_property
+    def by_store(self) -> DataFrame:
+        return promo.promo_by_store(self.purchases)
+
+    def build(self, name: str) -> DataFrame:
+        if name == "mart_age_group":
+            return marts.mart_age_group(customers.age_bin_summary(self.attributes))
+        if name == "mart_gender":
+            return marts.mart_gender(customers.gender_summary(customers.customer_profile(self.purchases)))
+        if name == "mart_promotion":
+            return marts.mart_promotion(self.summary)
+        if name == "mart_store_promotion":
+            return marts.mart_store_promotion(self.by_store)
+        if name == "mart_promo_segment":
+            return marts.mart_promo_segment(promo.promo_tier_summary(promo.customer_promo_tier(self.purchases)))
+        if name == "mart_rfm_segment":
+            return marts.mart_rfm_segment(rfm.rfm_segment_summary(self.scores))
+        if name == "mart_segment_churn":
+            return marts.mart_segment_churn(churn.churn_by_segment(self.scores))
+        if name == "mart_store_churn":
+            return marts.mart_store_churn(churn.churn_breakdown(self.flags, self.attributes, "store_location", "Unknown"))
+        if name == "mart_age_churn":
+            return marts.mart_age_churn(
+                churn.churn_breakdown(self.flags, self.attributes, "age_bin", customers.UNKNOWN_AGE, extra=["bin_order"])
+            )
+        if name == "mart_revenue_labels":
+            return marts.mart_revenue_labels(self.summary, self.by_store)
+        raise KeyError(name)
+
+
 def dashboard_tables(purchases: DataFrame) -> dict[str, DataFrame]:
     """Every dashboard table, derived from one purchase table."""
-    profile = customers.customer_profile(purchases)
-    attributes = customers.customer_attributes(purchases)
-    customer_table = rfm.customer_rfm(purchases)
-    scores = rfm.rfm_scores(customer_table)
-    flags = churn.churn_flags(customer_table)
-    summary = promo.promo_summary(purchases)
-    by_store = promo.promo_by_store(purchases)
-    tiers = promo.customer_promo_tier(purchases)
-    return {
-        "mart_age_group": marts.mart_age_group(customers.age_bin_summary(attributes)),
-        "mart_gender": marts.mart_gender(customers.gender_summary(profile)),
-        "mart_promotion": marts.mart_promotion(summary),
-        "mart_store_promotion": marts.mart_store_promotion(by_store),
-        "mart_promo_segment": marts.mart_promo_segment(promo.promo_tier_summary(tiers)),
-        "mart_rfm_segment": marts.mart_rfm_segment(rfm.rfm_segment_summary(scores)),
-        "mart_segment_churn": marts.mart_segment_churn(churn.churn_by_segment(scores)),
-        "mart_store_churn": marts.mart_store_churn(churn.churn_breakdown(flags, attributes, "store_location", "Unknown")),
-        "mart_age_churn": marts.mart_age_churn(
-            churn.churn_breakdown(flags, attributes, "age_bin", customers.UNKNOWN_AGE, extra=["bin_order"])
-        ),
-        "mart_revenue_labels": marts.mart_revenue_labels(summary, by_store),
-    }
+    tables = DashboardTables(purchases)
+    return {name: tables.build(name) for name in DashboardTables.NAMES}
 
 
 def dashboard_refresh(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
@@ -105,7 +160,7 @@ def dashboard_refresh(spark: SparkSession, source_dir: str, out_dir: str) -> Dat
 
 
 def write_mart(spark: SparkSession, df: DataFrame, out_dir: str, name: str) -> DataFrame:
-    """Replace one dashboard table and return it as written."""
+    """Write one dashboard table into a run folder and return it as written."""
     return _write_and_read(spark, df, out_dir, name)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -55,9 +57,14 @@ def output_root(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, job: str, source_dir: str) -> str:
-    """Output folder of one job over one input folder; reruns on the same input reuse it."""
+    """A new output folder for one run of a job over one input folder.
+
+    `<output root>/<job>/<input tag>/<run id>`: every run writes to a folder of its own,
+    so a run never replaces or deletes what an earlier run wrote.
+    """
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return os.path.join(output_root(spark), job, tag)
+    run_id = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+    return os.path.join(output_root(spark), job, tag, run_id)
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -1,4 +1,4 @@
-"""Result tables: written as parquet folders, replaced on every run."""
+"""Result tables: parquet folders, written once into the folder of a run."""
 
 from __future__ import annotations
 
@@ -13,9 +13,9 @@ CONCURRENT_WRITES = 4
 
 
 def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Write `df` to `<folder>/<name>`, replacing what a previous run left there."""
+    """Write `df` to `<folder>/<name>`; fails if that table already exists."""
     path = os.path.join(folder, name)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
