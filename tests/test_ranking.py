@@ -70,3 +70,18 @@ def test_group_tiles_equal_ntile_per_group(spark, rows):
     for _, part in frame.groupby("g"):
         ordered = part.sort_values(["x", "id"])["id"].tolist()
         assert [got[i] for i in ordered] == _ntile(len(ordered), 5)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 4), st.floats(0, 3).map(lambda v: round(v, 1))), min_size=1, max_size=60))
+def test_many_tiles_equal_one_sort_per_measure(spark, rows):
+    data = [(i, g, a, b) for i, (g, a, b) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id long, g int, a long, b double")
+    got = ranking.with_many_tiles(df, {"ta": "a", "tb": "b"}, ["id"], ["id"], 5, groups=["g"])
+    tiles = {r.id: (r.ta, r.tb) for r in got.collect()}
+    assert len(tiles) == len(data)
+    frame = pd.DataFrame(data, columns=["id", "g", "a", "b"])
+    for _, part in frame.groupby("g"):
+        for pos, measure in enumerate(["a", "b"]):
+            ordered = part.sort_values([measure, "id"])["id"].tolist()
+            assert [tiles[i][pos] for i in ordered] == _ntile(len(ordered), 5)

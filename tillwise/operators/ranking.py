@@ -118,6 +118,37 @@ def with_group_tiles(
     return joined.withColumn(out, tile).drop("_tile_pos", "_g_start", "_g_n")
 
 
+def with_many_tiles(
+    df: DataFrame,
+    measures: dict[str, str],
+    keys: Sequence[str],
+    tiebreak: Sequence[str],
+    buckets: int,
+    groups: Sequence[str] = (),
+) -> DataFrame:
+    """Tiles of several measures at once: `measures` maps each output column to the measure
+    it tiles; rows sort by (measure, tiebreak...) within each group of `groups`.
+
+    The measures are stacked into one narrow table of (keys, measure index, value) and
+    ordered in a single global sort, instead of one sort per measure; the tiles are then
+    gathered back per row by `keys` (unique per row) and joined on. Values are compared as
+    doubles, exact for integer measures below 2**53.
+    """
+    needed = list(dict.fromkeys([*keys, *groups, *tiebreak]))
+    parts = [
+        df.select(*needed, F.lit(i).alias("_m"), F.col(value).cast("double").alias("_v"))
+        for i, value in enumerate(measures.values())
+    ]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    tiled = with_group_tiles(stacked, [*groups, "_m"], "_v", tiebreak, buckets, "_t")
+    wide = tiled.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_m") == i, F.col("_t"))).alias(out) for i, out in enumerate(measures)]
+    )
+    return df.join(wide, list(keys))
+
+
 def value_ranks(df: DataFrame, value: str, out: str) -> DataFrame:
     """One row per distinct non-null value of `value`: its average rank (ties share the mean rank)
     and the size of its tie group (`_ties`)."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.ranking import with_tiles
+from tillwise.operators.ranking import with_many_tiles
 from tillwise.plans.customers import share_pct
 
 SEGMENTS = ["Loyal", "New Customers", "Promising", "Hibernating", "Mixed"]
@@ -67,9 +67,8 @@ def rfm_scores(rfm: DataFrame) -> DataFrame:
     Ties on a measure are broken by customer_id. Tiles come from exact global positions
     computed without a single-partition window.
     """
-    scored, _ = with_tiles(rfm, "recency_days", ["customer_id"], 5, "_r_tile")
-    scored, _ = with_tiles(scored, "frequency", ["customer_id"], 5, "f_score")
-    scored, _ = with_tiles(scored, "monetary", ["customer_id"], 5, "m_score")
+    tiles = {"_r_tile": "recency_days", "f_score": "frequency", "m_score": "monetary"}
+    scored = with_many_tiles(rfm, tiles, ["customer_id"], ["customer_id"], 5)
     r, f, m = (6 - F.col("_r_tile")).cast("int"), F.col("f_score"), F.col("m_score")
     return scored.select(
         "customer_id",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.ranking import with_group_tiles
+from tillwise.operators.ranking import with_many_tiles
 from tillwise.plans.rfm import rfm_base, rfm_from_totals, rfm_scores, segment_of
 
 UNKNOWN_CATEGORY = "Unknown"
@@ -100,10 +100,8 @@ def quarterly_segments(purchases: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.col("_rev"), F.lit(0.0))).over(upto).alias("monetary"),
     )
     snap = snap.checkpoint(eager=True)
-    by_q = ["quarter_index"]
-    scored = with_group_tiles(snap, by_q, "recency_days", ["customer_id"], 5, "_r_tile")
-    scored = with_group_tiles(scored, by_q, "frequency", ["customer_id"], 5, "f_score")
-    scored = with_group_tiles(scored, by_q, "monetary", ["customer_id"], 5, "m_score")
+    tiles = {"_r_tile": "recency_days", "f_score": "frequency", "m_score": "monetary"}
+    scored = with_many_tiles(snap, tiles, ["customer_id", "quarter_index"], ["customer_id"], 5, groups=["quarter_index"])
     r, f, m = (6 - F.col("_r_tile")).cast("int"), F.col("f_score"), F.col("m_score")
     return scored.select(
         "customer_id",
