@@ -15,11 +15,18 @@ LIGHT = "Light Promotion User"
 TERTILE_NAMES = {1: "Light", 2: "Medium", 3: "Heavy"}
 
 
+def money_total(revenue: str = "revenue") -> F.Column:
+    """Sum of revenue that does not depend on the order rows are added in: each value is
+    taken to six decimals and added exactly, then shown as a double (0 when none).
+
+    Shares and whole-dollar totals rounded from it are then the same on every run.
+    """
+    return F.coalesce(F.sum(F.col(revenue).cast("decimal(38,6)")), F.lit(0)).cast("double")
+
+
 def promo_summary(purchases: DataFrame) -> DataFrame:
     """Purchases and revenue per cleaned promotion type, with shares of all purchases and revenue."""
-    per_type = purchases.groupBy("promotion_type").agg(
-        F.count(F.lit(1)).alias("txns"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_revenue")
-    )
+    per_type = purchases.groupBy("promotion_type").agg(F.count(F.lit(1)).alias("txns"), money_total().alias("total_revenue"))
     return per_type.select(
         "promotion_type",
         "txns",
@@ -33,7 +40,7 @@ def promo_by_store(purchases: DataFrame) -> DataFrame:
     """Purchases and revenue per (store, promotion type), with shares within the store."""
     per_pair = purchases.groupBy(
         text.store_or_unknown(F.col("store_location")).alias("store_location"), "promotion_type"
-    ).agg(F.count(F.lit(1)).alias("txns"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_revenue"))
+    ).agg(F.count(F.lit(1)).alias("txns"), money_total().alias("total_revenue"))
     store = Window.partitionBy("store_location")
     return per_pair.select(
         "store_location",

@@ -3,15 +3,18 @@
 from tillwise.plans.cleaning_sql import PURCHASES_CTE
 from tillwise.plans.rfm_sql import RFM_CTES
 
+# Revenue summed exactly at six decimals, as a double.
+MONEY_TOTAL = "CAST(coalesce(sum(CAST(revenue AS DECIMAL(38, 6))), 0) AS DOUBLE)"
+
 PROMO_SUMMARY_SQL = f"""WITH {PURCHASES_CTE},
-g AS (SELECT promotion_type, count(*) AS txns, coalesce(sum(revenue), 0) AS total_revenue FROM purchases GROUP BY 1)
+g AS (SELECT promotion_type, count(*) AS txns, {MONEY_TOTAL} AS total_revenue FROM purchases GROUP BY 1)
 SELECT promotion_type, txns, total_revenue,
   round_even(100.0 * txns / sum(txns) OVER (), 2) AS pct_txns,
   round_even(100.0 * total_revenue / nullif(sum(total_revenue) OVER (), 0), 2) AS pct_revenue FROM g"""
 
 PROMO_BY_STORE_SQL = f"""WITH {PURCHASES_CTE},
 g AS (SELECT coalesce(store_location, 'Unknown') AS store_location, promotion_type, count(*) AS txns,
-        coalesce(sum(revenue), 0) AS total_revenue FROM purchases GROUP BY 1, 2)
+        {MONEY_TOTAL} AS total_revenue FROM purchases GROUP BY 1, 2)
 SELECT store_location, promotion_type, txns, total_revenue,
   round_even(100.0 * txns / sum(txns) OVER (PARTITION BY store_location), 2) AS pct_txns_in_store,
   round_even(100.0 * total_revenue / nullif(sum(total_revenue) OVER (PARTITION BY store_location), 0), 2) AS pct_revenue_in_store
