@@ -112,3 +112,34 @@ def test_scaling_handles_constant_columns(spark):
     z = {r.customer_id: r for r in clustering.scale_features(df).collect()}
     assert z[1].f_score_z == 0.0 and z[1].promo_txn_rate_z == 0.0
     assert abs(z[1].r_score_z + 0.7071067811865475) < 1e-12
+
+
+def _brute_log_w(x, lab):
+    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(2))
+    w = sum(d[np.ix_(lab == c, lab == c)].sum() / (2.0 * (lab == c).sum()) for c in set(lab))
+    return float(np.log(w))
+
+
+def test_blocked_silhouette_and_dispersion_are_exact(spark):
+    rng = np.random.default_rng(5)
+    n = 90
+    # Scores 1..5 and a few promotion rates, so many customers share a feature vector.
+    rows = [
+        (i, float(rng.integers(1, 6)), float(rng.integers(1, 6)), float(rng.integers(1, 6)), float(rng.choice([0.0, 1 / 3, 0.5, 1.0])))
+        for i in range(n)
+    ]
+    rows.append((n, 5.0, 5.0, 5.0, 1.0))  # a far customer of its own
+    features = spark.createDataFrame(rows, "customer_id long, r_score double, f_score double, m_score double, promo_txn_rate double")
+    run = clustering.ClusterRun(spark, features, n_starts=3, anchor_cap=7)
+    blocks, m = run._anchor_blocks()
+    assert m == run.points.count() and m > 7
+    assert blocks.groupBy("_block").count().agg(F.max("count")).first()[0] <= 7
+    x = run.scaled.orderBy("customer_id").toPandas()[clustering.Z_FEATURES].to_numpy()
+    fits = run.curve_fits()
+    curve = run.k_curve().set_index("k")
+    log_w = run._data_log_dispersion({k: f["centres"] for k, f in fits.items()})
+    for k, f in fits.items():
+        lab = dispersion.labels_for(x, f["centres"])
+        assert np.allclose(np.bincount(lab, minlength=k), f["sizes"])
+        assert abs(curve.loc[k, "silhouette"] - _brute_silhouette(x, lab)) < 1e-9
+        assert abs(log_w[k] - _brute_log_w(x, lab)) < 1e-9

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators import dispersion, kmeans
+from tillwise.operators import dispersion, kmeans, ranking
 from tillwise.operators.hull import convex_hulls
 
 FEATURES = ["r_score", "f_score", "m_score", "promo_txn_rate"]
@@ -132,32 +132,73 @@ class ClusterRun:
 
         return self._once("curve", run)
 
-    def _anchors(self, seed: int, cap: int) -> tuple[np.ndarray, np.ndarray, bool]:
-        """All distinct points with weights when there are at most `cap`, else a seeded
-        uniform sample of `cap` customers (weight 1 each)."""
-        distinct = self.points.limit(cap + 1).collect()
-        if len(distinct) <= cap:
-            x = np.array([[r[c] for c in kmeans.coords(D)] for r in distinct], dtype=float)
-            return x, np.array([r["w"] for r in distinct], dtype=float), True
-        return self._candidates(seed, cap), np.ones(cap), False
+    def _anchor_blocks(self) -> tuple[DataFrame, int]:
+        """Distinct points numbered 0..m-1 in coordinate order and cut into blocks of at most
+        `anchor_cap`; checkpointed so every pass sees the same blocks."""
 
-    def _silhouettes(self, cap: int, seed: int) -> dict[int, float]:
+        def run():
+            numbered, m = ranking.ordered_prefix(self.points, kmeans.coords(D), out="_pos")
+            blocks = numbered.withColumn("_block", F.floor(F.col("_pos") / F.lit(self.anchor_cap)).cast("long"))
+            return blocks.checkpoint(eager=True), int(m)
+
+        return self._once("blocks", run)
+
+    def _each_anchor_block(self):
+        """Yield (coordinates, weights) of every block of distinct points in turn. Each block
+        is broadcast to one pass over all points, so the exact all-pairs sums cost
+        ceil(m / anchor_cap) passes while no task or the driver holds more than one block."""
+        blocks, m = self._anchor_blocks()
+        xs = kmeans.coords(D)
+        for b in range(math.ceil(m / self.anchor_cap)):
+            rows = blocks.where(F.col("_block") == b).select(*xs, "w").collect()
+            yield (
+                np.array([[r[x] for x in xs] for r in rows], dtype=float),
+                np.array([r["w"] for r in rows], dtype=float),
+            )
+
+    def _silhouettes(self) -> dict[int, float]:
+        """Exact mean silhouette over every customer for each curve fit."""
         fits = self.curve_fits()
-        ax, aw, _ = self._anchors(seed, cap)
         centres = {(0, k): f["centres"] for k, f in fits.items()}
-        sums = dispersion.anchor_sums(self.points, D, centres, {0: ax}, own_only=False).toPandas()
+        total = {k: 0.0 for k in fits}
+        weight = 0.0
+        for ax, aw in self._each_anchor_block():
+            sums = dispersion.anchor_sums(self.points, D, centres, {0: ax}, own_only=False).toPandas()
+            for k, f in fits.items():
+                part = sums[sums["k"] == k]
+                mat = np.zeros((len(ax), k))
+                mat[part["aid"].to_numpy(), part["c"].to_numpy()] = part["s"].to_numpy()
+                lab = dispersion.labels_for(ax, f["centres"])
+                total[k] += dispersion.mean_silhouette(mat, aw, f["sizes"], lab) * aw.sum()
+            weight += aw.sum()
+        return {k: (v / weight if weight > 0 else 0.0) for k, v in total.items()}
+
+    def _data_log_dispersion(self, centres: dict[int, np.ndarray]) -> dict[int, float]:
+        """Exact log W of the data for each K: every distinct point is an anchor once, so the
+        weighted distance sums of anchors to their own cluster add up to the cluster's sum of
+        pairwise distances, and the anchors' weights to its size."""
+        keyed = {(0, k): c for k, c in centres.items()}
+        pair_sum = {k: np.zeros(len(c)) for k, c in centres.items()}
+        size = {k: np.zeros(len(c)) for k, c in centres.items()}
+        for ax, aw in self._each_anchor_block():
+            own = dispersion.anchor_sums(self.points, D, keyed, {0: ax}, own_only=True).toPandas()
+            for k, c in centres.items():
+                part = own[own["k"] == k]
+                s = np.zeros(len(ax))
+                s[part["aid"].to_numpy()] = part["s"].to_numpy()
+                lab = dispersion.labels_for(ax, c)
+                pair_sum[k] += np.bincount(lab, weights=aw * s, minlength=len(c))
+                size[k] += np.bincount(lab, weights=aw, minlength=len(c))
         out = {}
-        for k, f in fits.items():
-            part = sums[sums["k"] == k]
-            mat = np.zeros((len(ax), k))
-            mat[part["aid"].to_numpy(), part["c"].to_numpy()] = part["s"].to_numpy()
-            lab = dispersion.labels_for(ax, f["centres"])
-            out[k] = dispersion.mean_silhouette(mat, aw, f["sizes"], lab)
+        for k in centres:
+            with np.errstate(divide="ignore", invalid="ignore"):
+                w = float(np.where(size[k] > 0, pair_sum[k] / (2.0 * np.where(size[k] > 0, size[k], 1.0)), 0.0).sum())
+            out[k] = math.log(w) if w > 0 else float("-inf")
         return out
 
     def k_curve(self) -> pd.DataFrame:
         def run():
-            fits, sil = self.curve_fits(), self._silhouettes(self.anchor_cap, SEEDS["curve"])
+            fits, sil = self.curve_fits(), self._silhouettes()
             return pd.DataFrame({"k": CURVE_KS, "wss": [fits[k]["cost"] for k in CURVE_KS], "silhouette": [sil[k] for k in CURVE_KS]})
 
         return self._once("k_curve", run)
@@ -218,9 +259,7 @@ class ClusterRun:
             ref_fits = kmeans.best_fits(kmeans.lloyd_many(ref.drop("pos"), D, starts, max_iter=30, tol=1e-4))
             data_fits = {1: self._single_cluster_fit(), **self.curve_fits()}
             log_w = {}
-            # data: anchors are the distinct points when few enough
-            ax, aw, _ = self._anchors(SEEDS["gap"], self.anchor_cap)
-            log_w[0] = self._log_dispersion(self.points, {0: (ax, aw)}, {(0, k): f["centres"] for k, f in data_fits.items()})
+            log_w[0] = self._data_log_dispersion({k: f["centres"] for k, f in data_fits.items()})
             cap = min(self.gap_anchor_cap, self.n)
             anchor_rows = ref.where(F.col("pos") < cap).select("g", *kmeans.coords(D)).collect()
             anchors: dict[int, list] = {}
@@ -228,7 +267,7 @@ class ClusterRun:
                 anchors.setdefault(r["g"], []).append([r[x] for x in kmeans.coords(D)])
             anchors_np = {g: (np.array(v, dtype=float), np.ones(len(v))) for g, v in anchors.items()}
             centres = {(g, k): f["centres"] for (g, k), f in ref_fits.items()}
-            log_w.update(self._log_dispersion(ref.drop("pos"), anchors_np, centres, by_group=True))
+            log_w.update(self._reference_log_dispersion(ref.drop("pos"), anchors_np, centres))
             rows = []
             for k in GAP_KS:
                 refs = np.array([log_w[(g, k)] for g in range(1, self.gap_refs + 1) if (g, k) in log_w])
@@ -244,8 +283,8 @@ class ClusterRun:
         centre = np.array([[r[x] / r["n"] for x in kmeans.coords(D)]])
         return {"centres": centre, "sizes": np.array([r["n"]]), "cost": float("nan"), "valid": True}
 
-    def _log_dispersion(self, points: DataFrame, anchors: dict, centres: dict, by_group: bool = False):
-        """log W per (group, K) from anchor distance sums."""
+    def _reference_log_dispersion(self, points: DataFrame, anchors: dict, centres: dict) -> dict:
+        """log W per (reference set, K), estimated from each set's anchor distance sums."""
         own = dispersion.anchor_sums(points, D, centres, {g: a[0] for g, a in anchors.items()}, own_only=True).toPandas()
         totals = dispersion.centroid_distance_sums(points, D, centres).toPandas()
         attrs = []
@@ -258,10 +297,7 @@ class ClusterRun:
             attrs.append(pd.DataFrame({"g": g, "k": k, "aid": np.arange(len(ax)), "wa": aw, "ra": ra}))
         own = own.merge(pd.concat(attrs), on=["g", "k", "aid"])
         w = dispersion.dispersions(own, totals)
-        out = {(int(g), int(k)): (math.log(v) if v > 0 else float("-inf")) for (g, k), v in w.items()}
-        if by_group:
-            return out
-        return {k: v for (g, k), v in out.items()}
+        return {(int(g), int(k)): (math.log(v) if v > 0 else float("-inf")) for (g, k), v in w.items()}
 
     # --- decision and final fit -----------------------------------------------------
 
