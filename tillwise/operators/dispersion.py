@@ -70,13 +70,12 @@ def anchor_sums(
                     dist = _pairwise(x, a) * w[:, None]
                     for k in ks_of[g]:
                         lab = labels_for(x, cents[(g, k)])
+                        onehot = np.zeros((len(x), k))
+                        onehot[np.arange(len(x)), lab] = 1.0
+                        part = dist.T @ onehot
                         if own_only:
-                            mask = lab[:, None] == alab[(g, k)][None, :]
-                            part = (dist * mask).sum(0)[:, None]
-                        else:
-                            onehot = np.zeros((len(x), k))
-                            onehot[np.arange(len(x)), lab] = 1.0
-                            part = dist.T @ onehot
+                            own_c = alab[(g, k)]
+                            part = part[np.arange(len(own_c)), own_c][:, None]
                         cur = acc.get((g, k))
                         acc[(g, k)] = part if cur is None else cur + part
         rows = []
