@@ -2,9 +2,9 @@
 
 Silhouettes and the gap statistic need, for a point a, the sum of Euclidean distances
 from a to the members of each cluster. Computing that for every pair of points is
-quadratic. Here a bounded set of anchors (all distinct points when they are few, else
-a seeded sample) is broadcast, and every task streams its share of the points against
-it, emitting one partial sum per (group, K, anchor, cluster). The number of rows that
+quadratic. Here a bounded set of anchors (one block of the distinct points, or a seeded
+sample of a reference set) is broadcast, and every task streams its share of the points
+against it, emitting one partial sum per (group, K, anchor, cluster). The number of rows that
 leave a task depends on the anchors and clusters only, never on the data size.
 """
 
