@@ -56,6 +56,7 @@ CASES = [
     ("churn_by_promo_tier", churn_sql.CHURN_BY_PROMO_TIER_SQL, ["promo_segment"]),
     ("churn_by_loyalty_level", churn_sql.CHURN_BY_LOYALTY_LEVEL_SQL, ["loyalty_level"]),
     ("category_revenue_by_segment", segments_sql.CATEGORY_REVENUE_BY_SEGMENT_SQL, ["segment", "category"]),
+    ("purchase_interval_by_segment", segments_sql.PURCHASE_INTERVAL_BY_SEGMENT_SQL, ["segment"]),
     ("quarterly_segments", segments_sql.QUARTERLY_SEGMENTS_SQL, ["customer_id", "quarter_index"]),
     ("segment_migration", segments_sql.SEGMENT_MIGRATION_SQL, ["quarter_index", "from_segment", "to_segment"]),
     ("customer_income", hypothesis_sql.CUSTOMER_INCOME_SQL, ["customer_id"]),

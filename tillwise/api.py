@@ -207,6 +207,10 @@ def category_revenue_by_segment(spark: SparkSession, source_dir: str) -> DataFra
     return segments.category_revenue_by_segment(segments.category_totals(_purchases(spark, source_dir, ["category"])))
 
 
+def purchase_interval_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.purchase_interval_by_segment(_purchases(spark, source_dir))
+
+
 def quarterly_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return segments.quarterly_segments(_purchases(spark, source_dir))
 

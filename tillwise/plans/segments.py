@@ -144,3 +144,40 @@ def segment_migration(quarterly: DataFrame) -> DataFrame:
         "customers",
         F.bround(F.try_divide(F.col("customers") * 100.0, start_total), 2).alias("pct_of_from"),
     )
+
+
+def purchase_interval_by_segment(purchases: DataFrame) -> DataFrame:
+    """Per RFM segment: customers, customers who bought on at least two days, their share,
+    and the mean over those customers of their average days between purchase days.
+
+    The average gap between consecutive purchase days telescopes to
+    (last day - first day) / (purchase days - 1), so no per-customer window is needed:
+    purchases collapse to one row per (customer, day) by partial aggregation, and a customer
+    with a large share of all purchases adds at most one row per day to the shuffle.
+    """
+    days = (
+        rfm_base(purchases)
+        .groupBy("customer_id", F.to_date("transaction_ts").alias("day"))
+        .agg(F.count(F.lit(1)).alias("purchases"), F.sum("revenue").alias("revenue"))
+    )
+    per_customer = days.groupBy("customer_id").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_purchase"),
+        F.count(F.lit(1)).alias("purchase_days"),
+        F.sum("purchases").alias("frequency"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("monetary"),
+    ).checkpoint(eager=True)
+    scores = rfm_scores(rfm_from_totals(per_customer.select("customer_id", "last_purchase", "frequency", "monetary")))
+    interval = F.when(
+        F.col("purchase_days") >= 2,
+        F.datediff("last_purchase", "first_day") / (F.col("purchase_days") - 1),
+    )
+    joined = per_customer.join(scores.select("customer_id", "segment"), "customer_id").select(
+        "segment", interval.alias("interval")
+    )
+    return joined.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count("interval").alias("repeat_customers"),
+        F.bround(F.count("interval") * 100.0 / F.count(F.lit(1)), 2).alias("pct_repeat"),
+        F.bround(F.avg("interval"), 2).alias("mean_days_between"),
+    )

@@ -50,3 +50,15 @@ g AS (SELECT quarter_index, quarter, from_segment, to_segment, count(*) AS custo
 SELECT quarter, quarter_index, from_segment, to_segment, customers,
   round_even(100.0 * customers / sum(customers) OVER (PARTITION BY quarter_index, from_segment), 2) AS pct_of_from
 FROM g"""
+
+PURCHASE_INTERVAL_BY_SEGMENT_SQL = f"""WITH {PURCHASES_CTE},
+{rfm_body()},
+days AS (SELECT customer_id, min(CAST(transaction_ts AS DATE)) AS first_day, max(CAST(transaction_ts AS DATE)) AS last_day,
+           count(DISTINCT CAST(transaction_ts AS DATE)) AS n_days FROM base GROUP BY 1),
+c AS (SELECT s.segment,
+        CASE WHEN d.n_days >= 2 THEN date_diff('day', d.first_day, d.last_day) / (d.n_days - 1) END AS gap_days
+      FROM scores s JOIN days d ON s.customer_id = d.customer_id)
+SELECT segment, count(*) AS customers, count(gap_days) AS repeat_customers,
+  round_even(100.0 * count(gap_days) / count(*), 2) AS pct_repeat,
+  round_even(avg(gap_days), 2) AS mean_days_between
+FROM c GROUP BY 1"""
