@@ -133,7 +133,7 @@ def pack_documents(
         end = np.array([end_id], dtype="<u4").tobytes()
         docs, ids, held = [], [], 0
         for batch in batches:
-            for doc, x in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+            for doc, x in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
                 docs.append(doc)
                 ids.append(x + end)
                 held += len(x) // 4 + 1

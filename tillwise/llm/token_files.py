@@ -70,7 +70,7 @@ def write_token_file(
         end = np.array([end_id], dtype="<u4").tobytes()
         docs, ids, held, before, number = [], [], 0, 0, 0
         for batch in batches:
-            coded = encoder.encode(batch.column(1).to_pylist())
+            coded = encoder.encode(batch.column(1))
             for doc, x in zip(batch.column(0).to_pylist(), coded):
                 docs.append(doc)
                 ids.append(x + end)

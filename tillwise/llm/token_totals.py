@@ -27,7 +27,7 @@ def with_token_counts(documents: DataFrame, tokenizer_file: str, text_col: str =
     ship_package(documents.sparkSession)
 
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array([len(x) // 4 for x in word_encoder(tokenizer_file).encode(texts.to_pylist())], pa.int64())
+        return pa.array([len(x) // 4 for x in word_encoder(tokenizer_file).encode(texts)], pa.int64())
 
     return documents.withColumn(out, F.arrow_udf(count, "long").asNondeterministic()(F.col(text_col)))
 
