@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.chat_format import conversation_digests, format_conversations, text_part
+from tillwise.llm.languages import learn_languages, predicted_language
 from tillwise.llm.line_quality import with_quality_rules
 from tillwise.llm.packing import pack_documents
+from tillwise.llm.simhash import near_duplicates
 from tillwise.llm.token_files import read_token_file, write_token_file
 from tillwise.llm.token_totals import commit_changes, read_totals, with_token_counts
 from tillwise.session import checkpoint_root, run_dir
@@ -68,3 +70,17 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens, a row per piece."""
     packed = pack_documents(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"))
     return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate component of every document."""
+    return near_duplicates(table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from two thirds of the labelled ones."""
+    documents = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = learn_languages(documents.where(~held_out))
+    predicted = documents.select("doc_id", held_out.alias("held_out"), predicted_language(model, F.col("text")).alias("p"))
+    return predicted.select("doc_id", "held_out", "p.*")
