@@ -11,9 +11,11 @@ from tillwise.llm.chat_format import conversation_digests, format_conversations,
 from tillwise.llm.languages import learn_languages, predicted_language
 from tillwise.llm.line_quality import with_quality_rules
 from tillwise.llm.packing import pack_documents
+from tillwise.llm.pieces import with_decoded, with_pieces
 from tillwise.llm.simhash import near_duplicates
 from tillwise.llm.token_files import read_token_file, write_token_file
 from tillwise.llm.token_totals import commit_changes, read_totals, with_token_counts
+from tillwise.llm.vector_graph import nearest_neighbours
 from tillwise.session import checkpoint_root, run_dir
 
 
@@ -84,3 +86,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = learn_languages(documents.where(~held_out))
     predicted = documents.select("doc_id", held_out.alias("held_out"), predicted_language(model, F.col("text")).alias("p"))
     return predicted.select("doc_id", "held_out", "p.*")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors for every twentieth vector."""
+    return nearest_neighbours(table(spark, folder, "embeddings"), "vec_id % 20 = 0")
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document to SentencePiece ids, decode them, and compare with the text."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    decoded = with_decoded(with_pieces(documents, model := tokenizer("piece_bpe_32k.model")), model)
+    return decoded.select(
+        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"),
+    )
