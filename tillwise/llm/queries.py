@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.chat_format import conversation_digests, format_conversations, text_part
 from tillwise.llm.languages import learn_languages, predicted_language
 from tillwise.llm.line_quality import with_quality_rules
+from tillwise.llm.maxent import score_texts
 from tillwise.llm.packing import pack_documents
 from tillwise.llm.pieces import with_decoded, with_pieces
 from tillwise.llm.simhash import near_duplicates
@@ -101,3 +102,9 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("pieces").cast("long").alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"),
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"),
     )
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of all documents, learned from nine tenths of them."""
+    scored = score_texts(table(spark, folder, "documents"), "crc32(cast(cast(doc_id as string) as binary)) % 10 <> 0")
+    return scored.withColumn("held_out", ~F.col("training")).drop("training")
