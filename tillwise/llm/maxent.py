@@ -206,12 +206,13 @@ def fit_weights(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
                     gradient_steps(own, squares, words.prior, features(symbols[t.word], t.bounds), classes[t.word])
                     seen += len(t.word)
             if seen:
-                yield pa.RecordBatch.from_pylist([{"weights": own.tobytes(), "tokens": seen}])
+                # Half precision is enough for an average, and halves what travels.
+                yield pa.RecordBatch.from_pylist([{"weights": own.astype(np.float16).tobytes(), "tokens": seen}])
 
         found = texts.mapInArrow(steps, "weights binary, tokens long").toArrow()
         total, tokens = np.zeros_like(weights), 0
         for row in found.to_pylist():
-            total += np.frombuffer(row["weights"], dtype=np.float32).reshape(weights.shape) * row["tokens"]
+            total += np.frombuffer(row["weights"], dtype=np.float16).reshape(weights.shape) * np.float32(row["tokens"])
             tokens += row["tokens"]
         weights = total / max(tokens, 1)
     return weights
