@@ -18,12 +18,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.token_ids import MAX_WORDS, ROWS, WordTable
+from tillwise.llm.token_ids import WordTable
 from tillwise.session import ship_package
 
 SPACE = "\u2581"
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
+# Distinct words kept per Python worker, texts cut at a time, and letters searched at a time.
+MAX_WORDS = 500_000
+ROWS = 1_000
+LETTERS = 1 << 17
+
 # What a character without a piece costs beside the lowest score of all pieces.
 UNKNOWN_COST = 10.0
 
@@ -95,7 +100,7 @@ class PieceEncoder(WordTable):
         order = np.argsort(lengths, kind="stable")
         for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
             length = int(lengths[group[0]]) if len(group) else 0
-            step = max(1, (1 << 20) // max(1, length))
+            step = max(1, LETTERS // max(1, length))
             for part in (group[i : i + step] for i in range(0, len(group) if length else 0, step)):
                 joined = "".join(texts[i] for i in part).encode("utf-32-le", "surrogatepass")
                 start, piece = self.best_pieces(np.frombuffer(joined, dtype="<u4").reshape(-1, length).astype(np.uint64))
