@@ -58,8 +58,10 @@ def place_lengths(counts: dict[int, int], capacity: int, min_piece: int = MIN_PI
         size = -size
         free = -packs[0][0] if packs else 0
         if free < size and left > gaps:
-            first, many, free = sequences, n, capacity
-            sequences += n
+            # Only as many new sequences as it takes until the gaps can hold the rest.
+            first, free = sequences, capacity
+            many = min(n, -(-(left - gaps) // capacity))
+            sequences += many
         else:
             _, first, many = heapq.heappop(packs)
             gaps -= free * many
