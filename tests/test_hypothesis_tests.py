@@ -17,6 +17,14 @@ def test_distribution_tails():
     assert abs(dist.t_upper(-1.0, 5) - (1 - dist.t_upper(1.0, 5))) < 1e-12
 
 
+@pytest.mark.parametrize("sign, p_value", [(1, 0.0), (-1, 1.0)])
+def test_spearman_of_a_perfect_order(spark, sign, p_value):
+    rows = [(i, float(i), float(sign * i)) for i in range(8)]
+    sp = hypothesis.spearman_income(spark.createDataFrame(rows, "customer_id long, customer_income double, monetary double")).first()
+    assert abs(sp.rho - sign) < 1e-12 and sp.p_value == pytest.approx(p_value, abs=1e-12)
+    assert sp.statistic * sign > 1e6
+
+
 @pytest.fixture(scope="module")
 def income(spark, data_dir):
     from tillwise import api

@@ -105,12 +105,14 @@ def spearman_income(income: DataFrame) -> DataFrame:
     n, rho = row["n"], row["rho"]
     stat = None
     if rho is not None and n > 2:
-        stat = math.inf if abs(rho) >= 1 else rho * math.sqrt((n - 2) / (1 - rho * rho))
-    p = t_upper(stat, n - 2) if stat is not None else None
+        stat = math.copysign(math.inf, rho) if abs(rho) >= 1 else rho * math.sqrt((n - 2) / (1 - rho * rho))
+    p = None
+    if stat is not None:
+        p = t_upper(stat, n - 2) if math.isfinite(stat) else float(stat < 0)
     return _one_row(
         income.sparkSession,
         "n bigint, rho double, statistic double, p_value double",
-        {"n": n, "rho": rho, "statistic": _nan_to_none(stat), "p_value": p},
+        {"n": n, "rho": rho, "statistic": stat, "p_value": p},
     )
 
 
