@@ -126,12 +126,16 @@ class PieceEncoder(WordTable):
 
     def decode(self, ids: pa.Array) -> list[str]:
         """Texts of arrays of ids."""
+        return [text for i in range(0, len(ids), ROWS) for text in self._decode(ids.slice(i, ROWS))]
+
+    def _decode(self, ids: pa.Array) -> Iterator[str]:
         shown = self.shown.take(ids.flatten())
         bounds = np.frombuffer(shown.buffers()[1], dtype=np.int64)[: len(shown) + 1]
         at = bounds[ids.offsets.to_numpy() - ids.offsets[0].as_py()].tolist()
         data = memoryview(shown.buffers()[2] or b"")
-        # The first space is the one that encoding puts before every text.
-        return [bytes(data[a:b]).decode("utf-8", "surrogatepass").removeprefix(" ") for a, b in zip(at, at[1:])]
+        for a, b in zip(at, at[1:]):
+            # The first space is the one that encoding puts before every text.
+            yield bytes(data[a:b]).decode("utf-8", "surrogatepass").removeprefix(" ")
 
 
 @functools.lru_cache(maxsize=1)
