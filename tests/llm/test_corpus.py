@@ -91,6 +91,14 @@ def test_scores_against_counts(spark):
         assert r.base_score == pytest.approx(base) and math.isfinite(r.score) and r.score < 0
 
 
+def test_scores_of_unseen_texts_use_the_order_of_words(spark):
+    ordered = [(i, "red green blue " * (40 + i), None, None, "x") for i in range(60)]
+    found = score_texts(spark.createDataFrame(ordered, DOCS), "doc_id % 10 <> 0").where("not training").collect()
+    assert len(found) == 6
+    # Three words that are equally frequent, but each is certain after the one before it.
+    assert all(r.score > 0.5 * r.base_score for r in found)
+
+
 def test_nearest_neighbours_of_copies_and_odd_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(400, 16)).astype(np.float32)

@@ -2,8 +2,8 @@
 
 The probability of a word has two factors: its class given the words before it, and the word
 given its class. The first is a softmax over classes whose features (the word before, the two
-before, and words further back with a gap) are hashed to a weight table; it is trained by
-gradient steps in parallel tasks whose weights are averaged after every round. The second, and
+before, and words further back with a gap) are hashed to a weight table; it is trained on every
+training text by gradient steps in parallel tasks whose weights are averaged after every round. The second, and
 a plain unigram score to compare with, come from word counts over all training texts.
 
 Word counts grow with the corpus and never leave Spark whole: a bounded number of frequent
@@ -35,10 +35,9 @@ ENDING_CLASSES = 32
 CLASSES = SINGLE_CLASSES + ENDING_CLASSES
 
 WEIGHT_ROWS = 1 << 15
-# The weights are fitted on about this many training documents, in so many tasks and rounds.
-FIT_DOCUMENTS = 8_000
-FIT_TASKS = 8
-FIT_ROUNDS = 3
+# Training texts are dealt over so many rounds; the tasks' weights are averaged after each, in blocks.
+FIT_ROUNDS = 2
+WEIGHT_BLOCKS = 64
 RATE = 0.3
 STEP_TOKENS = 4096
 
@@ -173,6 +172,18 @@ def class_scores(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray) -> np
     return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
 
+def sums_by_row(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct table rows, sorted, and the sum of the values at each."""
+    order = np.argsort(rows.astype(np.uint16), kind="stable")
+    used, first, n = np.unique(rows[order], return_index=True, return_counts=True)
+    total = values[order[first]]
+    # Most rows occur once; only the others need adding up.
+    often = n > 1
+    if often.any():
+        total[often] = np.add.reduceat(values[order[np.repeat(often, n)]], np.cumsum(n[often]) - n[often], axis=0)
+    return used, total
+
+
 def gradient_steps(weights: np.ndarray, squares: np.ndarray, prior: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
     """One pass of gradient steps over tokens, scaled per table row by its past gradients."""
     for i in range(0, len(classes), STEP_TOKENS):
@@ -180,20 +191,23 @@ def gradient_steps(weights: np.ndarray, squares: np.ndarray, prior: np.ndarray,
         slope = np.exp(class_scores(weights, prior, part))
         slope[np.arange(len(wanted)), wanted] -= 1
         for r in part:
-            order = np.argsort(r, kind="stable")
-            used, first = np.unique(r[order], return_index=True)
-            total = np.add.reduceat(slope[order], first, axis=0)
-            squares[used] += (total**2).mean(axis=1)
-            weights[used] -= RATE * total / np.sqrt(squares[used] * CLASSES + 1)[:, None]
+            used, total = sums_by_row(slope, r)
+            squares[used] += np.einsum("ij,ij->i", total, total)
+            total *= (RATE / np.sqrt(squares[used] + 1))[:, None]
+            weights[used] -= total
 
 
 def fit_weights(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Weights fitted on the given texts, averaged over tasks after each round."""
+    """Weights fitted on all rows of `text`, each in the round that its column `round` names.
+
+    Every core of the cluster takes one share of a round's texts and starts from the weights of
+    the round before; Spark averages the tasks' weights by the tokens they saw.
+    """
     spark = texts.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
-    texts = texts.repartition(FIT_TASKS).checkpoint()
     weights = np.zeros((WEIGHT_ROWS, CLASSES), dtype=np.float32)
-    for _ in range(FIT_ROUNDS):
+
+    for number in range(FIT_ROUNDS):
         sent = spark.sparkContext.broadcast(weights)
 
         def steps(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
@@ -207,17 +221,40 @@ def fit_weights(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
                     seen += len(t.word)
             if seen:
                 # Half precision is enough for an average, and halves what travels.
-                yield pa.RecordBatch.from_pylist([{"weights": own.astype(np.float16).tobytes(), "tokens": seen}])
+                yield weight_blocks(dict(enumerate(np.split(own, WEIGHT_BLOCKS))), seen, np.float16)
 
-        found = texts.mapInArrow(steps, "weights binary, tokens long").toArrow()
-        total, tokens = np.zeros_like(weights), 0
+        share = texts.where(F.col("round") == number).select("text").coalesce(spark.sparkContext.defaultParallelism)
+        fitted = share.mapInArrow(steps, "block int, weights binary, tokens long")
+        found = fitted.repartition("block").mapInArrow(averaged_blocks, fitted.schema).toArrow()
         for row in found.to_pylist():
-            total += np.frombuffer(row["weights"], dtype=np.float16).reshape(weights.shape) * np.float32(row["tokens"])
-            tokens += row["tokens"]
-        weights = total / max(tokens, 1)
+            weights.reshape(WEIGHT_BLOCKS, -1)[row["block"]] = np.frombuffer(row["weights"], dtype=np.float32)
     return weights
 
 
+def weight_blocks(blocks: dict[int, np.ndarray], tokens: int, kind: type) -> pa.RecordBatch:
+    """Blocks of a weight table as rows."""
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(list(blocks), pa.int32()), pa.array([b.astype(kind).tobytes() for b in blocks.values()], pa.binary()),
+            pa.array([tokens] * len(blocks), pa.int64()),
+        ],
+        names=["block", "weights", "tokens"],
+    )
+
+
+def averaged_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of each block of weights, weighted by tokens."""
+    total: dict[int, np.ndarray] = {}
+    tokens: dict[int, int] = {}
+    for batch in batches:
+        for row in batch.to_pylist():
+            block, n = row["block"], row["tokens"]
+            total[block] = total.get(block, 0) + np.frombuffer(row["weights"], dtype=np.float16).astype(np.float64) * n
+            tokens[block] = tokens.get(block, 0) + n
+    if total:
+        yield weight_blocks({b: t / tokens[b] for b, t in total.items()}, 0, np.float32)
+
+
 def frequent_words(counts: DataFrame, limit: int = FREQUENT_WORDS) -> pa.Table:
     """The most frequent words with all that are as frequent, at most `limit`, sorted."""
     level = F.floor(F.log2("n") * 16)
@@ -234,8 +271,7 @@ def frequent_words(counts: DataFrame, limit: int = FREQUENT_WORDS) -> pa.Table:
 
 
 def score_texts(
-    documents: DataFrame, is_training: str, doc_col: str = "doc_id", text_col: str = "text",
-    fit_documents: int = FIT_DOCUMENTS,
+    documents: DataFrame, is_training: str, doc_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Score every text with a model learned from the rows that meet the SQL condition
     `is_training`.
@@ -255,9 +291,8 @@ def score_texts(
     counts = word_counts(training.select("text")).checkpoint()
     endings = [tuple(r) for r in counts.groupBy("ending").agg(F.count("*"), F.sum("n")).collect()]
     vocabulary = Vocabulary(frequent_words(counts), endings)
-    share = min(1.0, fit_documents / max(1, training.count()))
-    chosen = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    weights = fit_weights(chosen.select("text"), vocabulary)
+    rounds = F.pmod(F.xxhash64("doc_id"), F.lit(FIT_ROUNDS))
+    weights = fit_weights(training.select("text", rounds.alias("round")), vocabulary)
     sent = spark.sparkContext.broadcast((vocabulary, weights))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
