@@ -160,35 +160,42 @@ def features(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     back = [np.where(place >= k, np.roll(symbols, k) + 1, 0).astype(np.uint64) for k in (1, 2, 3)]
     mixed = [back[0], back[0] * np.uint64(7919) + back[1], back[1], back[2], back[0] * np.uint64(7919) + back[2]]
     salted = [(m + np.uint64(i << 40)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(49) for i, m in enumerate(mixed)]
-    return np.stack(salted).astype(np.int64)
+    return np.stack([s.astype(np.uint16) for s in salted])
 
 
 def class_scores(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Log probability of every class for tokens with these feature rows."""
-    scores = np.tile(prior, (rows.shape[1], 1))
-    for r in rows:
-        scores += weights[r]
+    """Score of every class for tokens with these feature rows: a log probability, but for a
+    constant per token; the best class has 0."""
+    scores = weights.take(rows[0], axis=0)
+    scores += prior
+    for r in rows[1:]:
+        scores += weights.take(r, axis=0)
     scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    return scores
 
 
 def sums_by_row(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct table rows, sorted, and the sum of the values at each."""
-    order = np.argsort(rows.astype(np.uint16), kind="stable")
-    used, first, n = np.unique(rows[order], return_index=True, return_counts=True)
-    total = values[order[first]]
+    order = np.argsort(rows, kind="stable")
+    ordered = rows[order]
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    n = np.diff(first, append=len(rows))
+    total = values.take(order[first], axis=0)
     # Most rows occur once; only the others need adding up.
     often = n > 1
     if often.any():
-        total[often] = np.add.reduceat(values[order[np.repeat(often, n)]], np.cumsum(n[often]) - n[often], axis=0)
-    return used, total
+        repeated = values.take(order[np.repeat(often, n)], axis=0)
+        total[often] = np.add.reduceat(repeated, np.cumsum(n[often]) - n[often], axis=0)
+    return ordered[first], total
 
 
 def gradient_steps(weights: np.ndarray, squares: np.ndarray, prior: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
     """One pass of gradient steps over tokens, scaled per table row by its past gradients."""
     for i in range(0, len(classes), STEP_TOKENS):
         part, wanted = rows[:, i : i + STEP_TOKENS], classes[i : i + STEP_TOKENS]
-        slope = np.exp(class_scores(weights, prior, part))
+        slope = class_scores(weights, prior, part)
+        np.exp(slope, out=slope)
+        slope /= slope.sum(axis=1, keepdims=True)
         slope[np.arange(len(wanted)), wanted] -= 1
         for r in part:
             used, total = sums_by_row(slope, r)
@@ -214,8 +221,8 @@ def fit_weights(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
             own, words, seen = sent.value.copy(), shared.value, 0
             squares = np.zeros(WEIGHT_ROWS, dtype=np.float32)
             for batch in batches:
-                for i in range(0, batch.num_rows, 200):
-                    t = tokenised(batch.column(0).slice(i, 200))
+                for i in range(0, batch.num_rows, ROWS):
+                    t = tokenised(batch.column(0).slice(i, ROWS))
                     _, classes, symbols = words.look_up(t)
                     gradient_steps(own, squares, words.prior, features(symbols[t.word], t.bounds), classes[t.word])
                     seen += len(t.word)
@@ -334,8 +341,9 @@ def scored_batch(words: Vocabulary, weights: np.ndarray, batch: pa.RecordBatch)
     classed = np.empty(len(word))
     for i in range(0, len(word), STEP_TOKENS):
         part = wanted[i : i + STEP_TOKENS]
-        log = class_scores(weights, words.prior, rows[:, i : i + STEP_TOKENS])
-        classed[i : i + STEP_TOKENS] = log[np.arange(len(part)), part] / np.log(10) - words.log_mass[part]
+        scores = class_scores(weights, words.prior, rows[:, i : i + STEP_TOKENS])
+        log = scores[np.arange(len(part)), part] - np.log(np.exp(scores).sum(axis=1))
+        classed[i : i + STEP_TOKENS] = log / np.log(10) - words.log_mass[part]
     rare = np.flatnonzero(count[word] < 0)
     text = np.repeat(np.arange(batch.num_rows), np.diff(t.bounds))[rare]
     pair, n = np.unique(text * len(t.hashes) + word[rare], return_counts=True)
