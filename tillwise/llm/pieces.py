@@ -126,16 +126,12 @@ class PieceEncoder(WordTable):
 
     def decode(self, ids: pa.Array) -> list[str]:
         """Texts of arrays of ids."""
-        return [text for i in range(0, len(ids), ROWS) for text in self._decode(ids.slice(i, ROWS))]
-
-    def _decode(self, ids: pa.Array) -> Iterator[str]:
         shown = self.shown.take(ids.flatten())
         bounds = np.frombuffer(shown.buffers()[1], dtype=np.int64)[: len(shown) + 1]
         at = bounds[ids.offsets.to_numpy() - ids.offsets[0].as_py()].tolist()
         data = memoryview(shown.buffers()[2] or b"")
-        for a, b in zip(at, at[1:]):
-            # The first space is the one that encoding puts before every text.
-            yield bytes(data[a:b]).decode("utf-8", "surrogatepass").removeprefix(" ")
+        # The first space is the one that encoding puts before every text.
+        return [bytes(data[a:b]).decode("utf-8", "surrogatepass").removeprefix(" ") for a, b in zip(at, at[1:])]
 
 
 @functools.lru_cache(maxsize=1)
@@ -149,9 +145,12 @@ def with_pieces(documents: DataFrame, model_file: str, text_col: str = "text", o
     ship_package(documents.sparkSession)
 
     def encode(texts: pa.Array) -> pa.Array:
-        found = list(piece_encoder(model_file).encode(texts))
-        bounds = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(found), dtype="<i4")))
+        parts = [pa.array([], pa.list_(pa.int32()))]
+        for i in range(0, len(texts), ROWS):
+            found = list(piece_encoder(model_file).encode(texts.slice(i, ROWS)))
+            bounds = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])]).astype(np.int32)
+            parts.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(found), dtype="<i4"))))
+        return pa.concat_arrays(parts)
 
     return documents.withColumn(out, F.arrow_udf(encode, "array<int>").asNondeterministic()(F.col(text_col)))
 
@@ -161,7 +160,10 @@ def with_decoded(encoded: DataFrame, model_file: str, pieces_col: str = "pieces"
     ship_package(encoded.sparkSession)
 
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array(piece_encoder(model_file).decode(ids), pa.string())
+        encoder = piece_encoder(model_file)
+        # Python strings take several times the memory of Arrow's, so few are held at a time.
+        parts = [pa.array(encoder.decode(ids.slice(i, ROWS)), pa.string()) for i in range(0, len(ids), ROWS)]
+        return pa.concat_arrays([pa.array([], pa.string()), *parts])
 
     filled = F.coalesce(F.col(pieces_col), F.array().cast("array<int>"))
     return encoded.withColumn(out, F.arrow_udf(decode, "string").asNondeterministic()(filled))
