@@ -21,7 +21,8 @@ def _blobs(seed=0, n=60):
 def test_lloyd_reaches_a_fixed_point(spark):
     x = _blobs()
     pts = _points(spark, x).repartition(3)
-    starts = kmeans.kmeans_pp_starts(x, [2, 3], 5, seed=1)
+    found = kmeans.fit_summaries(pts, 2, [2, 3], 5, seed=1, parts=2)
+    starts = {(g, k, 0): centres for (g, k), centres in found.items()}
     best = kmeans.best_fits(kmeans.lloyd_many(pts, 2, starts))
     fit = best[(0, 3)]
     lab = dispersion.labels_for(x, fit["centres"])
@@ -67,19 +68,31 @@ def test_singleton_cluster_scores_zero():
     assert abs(s - (0.0 + 1.0 + 0.8) / 3) < 1e-12
 
 
-def test_dispersion_exact_with_all_points_as_anchors(spark):
+def test_dispersion_of_a_small_group_is_exact(spark):
     x = _blobs(4, 45)
     centres = np.array([[0, 0], [3, 0], [0, 3]], dtype=float)
-    lab = dispersion.labels_for(x, centres)
-    pts = _points(spark, x)
-    own = dispersion.anchor_sums(pts, 2, {(0, 3): centres}, {0: x}, own_only=True).toPandas()
-    totals = dispersion.centroid_distance_sums(pts, 2, {(0, 3): centres}).toPandas()
-    ra = np.sqrt(((x - centres[lab]) ** 2).sum(1))
-    own = own.merge(pd.DataFrame({"g": 0, "k": 3, "aid": np.arange(len(x)), "wa": 1.0, "ra": ra}), on=["g", "k", "aid"])
-    w = dispersion.dispersions(own, totals)[(0, 3)]
-    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(2))
-    expected = sum(d[np.ix_(lab == c, lab == c)].sum() / (2 * (lab == c).sum()) for c in range(3))
-    assert abs(w - expected) < 1e-9 * expected
+    found = dispersion.random_order_dispersions(_points(spark, x).coalesce(1), 2, {(0, 3): centres})
+    assert abs(np.log(found[(0, 3)]) - _brute_log_w(x, dispersion.labels_for(x, centres))) < 1e-9
+
+
+def test_gap_statistic_equals_a_direct_calculation(spark):
+    rng = np.random.default_rng(8)
+    n, sets = 3300, 8
+    x = np.column_stack([rng.integers(1, 6, n), rng.integers(1, 6, n), rng.integers(1, 6, n), rng.integers(0, 9, n) / 8]).astype(float)
+    features = spark.createDataFrame([(i, *map(float, row)) for i, row in enumerate(x)], ["customer_id", *clustering.FEATURES])
+    run = clustering.ClusterRun(spark, features, n_starts=10, gap_refs=sets, gap_starts=10)
+    got = run.gap_statistic().set_index("k")
+    z = (x - x.mean(0)) / x.std(0, ddof=1)
+    box = z @ np.linalg.eigh(np.cov(z.T))[1]
+    for k in (1, 3, 6):
+        logs = []
+        for _ in range(sets):
+            ref = rng.uniform(box.min(0), box.max(0), size=(n, 4))
+            centres, _ = kmeans.fit_summary(ref, np.ones(n), k, 10, seed=k)
+            logs.append(_brute_log_w(ref, dispersion.labels_for(ref, centres)))
+        error = np.std(logs, ddof=1) * np.sqrt(1 + 1 / sets)
+        assert abs(got.gap[k] + got.log_w[k] - np.mean(logs)) < 3 * error
+        assert 0.3 < got.se[k] / error < 3  # both come from a few sets only
 
 
 def test_hull_contains_every_point(spark):

@@ -2,8 +2,7 @@
 
 Silhouettes and the gap statistic need, for a point a, the sum of Euclidean distances
 from a to the members of each cluster. Computing that for every pair of points is
-quadratic. Here a bounded set of anchors (one block of the distinct points, or a seeded
-sample of a reference set) is broadcast, and every task streams its share of the points
+quadratic. Here a bounded set of anchors (one block of the distinct points) is broadcast, and every task streams its share of the points
 against it, emitting one partial sum per (group, K, anchor, cluster). The number of rows that
 leave a task depends on the anchors and clusters only, never on the data size.
 """
@@ -92,40 +91,47 @@ def anchor_sums(
     return out.groupBy("g", "k", "aid", "c").agg(F.sum("s").alias("s"))
 
 
-def centroid_distance_sums(points: DataFrame, d: int, centres: dict[tuple[int, int], np.ndarray]) -> DataFrame:
-    """Rows (g, k, c, w, r): total weight and weighted distance to the cluster centre."""
+def random_order_dispersions(
+    points: DataFrame, d: int, centres: dict[tuple[int, int], np.ndarray], block: int = 512
+) -> dict[tuple[int, int], float]:
+    """W per (group, K): sum over clusters of (sum of pairwise distances) / (2 * size), for groups
+    whose points are independent draws in the order of the rows.
+
+    All pairs within every block of consecutive points are measured. As any two points are
+    equally likely to share a block, the mean distance of these pairs in a cluster estimates that
+    of all its pairs without bias, and the work is linear in the points. A group within one
+    block of one batch is exact.
+    """
     ship_package(points.sparkSession)
     shared = points.sparkSession.sparkContext.broadcast(centres)
     xcols = coords(d)
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cents = shared.value
-        ks_of: dict[int, list[int]] = {}
-        for g, k in cents:
-            ks_of.setdefault(g, []).append(k)
-        acc: dict[tuple[int, int], list] = {}
+        fits: dict[int, list[tuple[int, np.ndarray]]] = {}
+        for (g, k), c in shared.value.items():
+            fits.setdefault(g, []).append((k, c))
+        total: dict[int, np.ndarray] = {}
         for pdf in batches:
             for g, sub in pdf.groupby("g", sort=False):
-                g = int(g)
-                x = sub[xcols].to_numpy(dtype=float)
-                w = sub["w"].to_numpy(dtype=float)
-                for k in ks_of.get(g, []):
-                    c = cents[(g, k)]
-                    lab = labels_for(x, c)
-                    r = np.sqrt(((x - c[lab]) ** 2).sum(1))
-                    ws = np.bincount(lab, weights=w, minlength=k)
-                    rs = np.bincount(lab, weights=w * r, minlength=k)
-                    cur = acc.get((g, k))
-                    if cur is None:
-                        acc[(g, k)] = [ws, rs]
-                    else:
-                        cur[0] += ws
-                        cur[1] += rs
-        rows = [(g, k, c, float(v[0][c]), float(v[1][c])) for (g, k), v in acc.items() for c in range(k)]
-        yield pd.DataFrame(rows, columns=["g", "k", "c", "w", "r"])
-
-    out = points.mapInPandas(partial, "g int, k int, c int, w double, r double")
-    return out.groupBy("g", "k", "c").agg(F.sum("w").alias("w"), F.sum("r").alias("r"))
+                xs = sub[xcols].to_numpy(dtype=float)
+                for lo in range(0, len(xs) if g in fits else 0, block):
+                    x = xs[lo : lo + block]
+                    member = np.concatenate([np.eye(k)[labels_for(x, c)] for k, c in fits[g]], axis=1)
+                    size = member.sum(0)
+                    apart = _pairwise(x, x)
+                    np.fill_diagonal(apart, 0.0)
+                    found = np.stack([size, size * (size - 1), ((apart @ member) * member).sum(0)])
+                    total[g] = total.get(g, 0.0) + found
+        rows = []
+        for g, found in total.items():
+            clusters = [(k, c) for k, _ in fits[g] for c in range(k)]
+            rows += [(g, k, c, *map(float, column)) for (k, c), column in zip(clusters, found.T)]
+        yield pd.DataFrame(rows, columns=["g", "k", "c", "n", "pairs", "s"])
+
+    sums = points.mapInPandas(partial, "g int, k int, c int, n double, pairs double, s double")
+    clusters = sums.groupBy("g", "k", "c").agg(F.sum("n").alias("n"), F.sum("pairs").alias("pairs"), F.sum("s").alias("s"))
+    w = F.when(F.col("pairs") > 0, F.col("s") / F.col("pairs") * (F.col("n") - 1) / 2).otherwise(0.0)
+    return {(r["g"], r["k"]): r["w"] for r in clusters.groupBy("g", "k").agg(F.sum(w).alias("w")).collect()}
 
 
 def mean_silhouette(sums: pd.DataFrame, anchor_w: np.ndarray, sizes: np.ndarray, anchor_lab: np.ndarray) -> float:
@@ -142,28 +148,3 @@ def mean_silhouette(sums: pd.DataFrame, anchor_w: np.ndarray, sizes: np.ndarray,
         m = np.maximum(a, b)
         s = np.where((own_n > 1) & (m > 0), (b - a) / np.where(m > 0, m, 1.0), 0.0)
     return float((s * anchor_w).sum() / anchor_w.sum())
-
-
-def dispersions(own: pd.DataFrame, totals: pd.DataFrame) -> pd.Series:
-    """W per (g, k): sum over clusters of (sum of pairwise distances) / (2 * size).
-
-    `own` has one row per anchor and labelling: g, k, aid, c (the anchor's cluster), s (its
-    distance sum to its cluster), wa (anchor weight), ra (anchor distance to the centre).
-    `totals` has g, k, c, w (cluster size), r (sum of member distances to the centre).
-    Per cluster the mean distance sum is the anchors' weighted mean, corrected by the
-    exactly known mean distance to the centre (regression estimator); when every point
-    is an anchor the correction vanishes and W is exact.
-    """
-    o = own.assign(ws=own.wa * own.s, wr=own.wa * own.ra, wrr=own.wa * own.ra * own.ra, wrs=own.wa * own.ra * own.s)
-    agg = o.groupby(["g", "k", "c"]).agg(
-        n_a=("s", "size"), sw=("wa", "sum"), ss=("ws", "sum"), sr=("wr", "sum"), srr=("wrr", "sum"), srs=("wrs", "sum")
-    )
-    agg = agg.join(totals.set_index(["g", "k", "c"])[["w", "r"]], how="left")
-    mean_s = agg.ss / agg.sw
-    mean_r = agg.sr / agg.sw
-    var_r = agg.srr / agg.sw - mean_r**2
-    cov = agg.srs / agg.sw - mean_r * mean_s
-    sampled = (agg.n_a >= 3) & ((agg.sw - agg.w).abs() > 1e-9) & (var_r > 1e-15)
-    beta = np.where(sampled, cov / var_r.where(var_r > 1e-15, 1.0), 0.0)
-    est = mean_s + beta * (agg.r / agg.w - mean_r)
-    return (est / 2.0).groupby(level=["g", "k"]).sum()

@@ -107,16 +107,10 @@ def assignment_stats(points: DataFrame, d: int, centres: dict[Key, np.ndarray])
 
 
 def lloyd_many(
-    points: DataFrame, d: int, starts: dict[Key, np.ndarray], max_iter: int = 60, tol: float = 1e-9
+    points: DataFrame, d: int, starts: dict[Key, np.ndarray], max_iter: int = 300, tol: float = 1e-9
 ) -> dict[Key, dict]:
-    """Run Lloyd's algorithm for every start. Returns per fit: centres, sizes, cost, and
-    `valid` (every cluster kept at least one point), `converged`.
-
-    A start that is still moving while its cost is already 1% above the best converged
-    start of the same (group, K) (after 20 iterations: not below it) is stopped: Lloyd's
-    cost only decreases, and such a start is very unlikely to end below a fixed point
-    already found.
-    """
+    """Run Lloyd's algorithm for every start until its centres stand still. Returns per fit:
+    centres, sizes, cost, and `valid` (every cluster kept at least one point), `converged`."""
     state = {key: {"centres": np.asarray(c, dtype=float), "done": False} for key, c in starts.items()}
     for it in range(max_iter + 1):
         active = {key: st["centres"] for key, st in state.items() if not st["done"]}
@@ -134,17 +128,72 @@ def lloyd_many(
                 st.update(done=True, converged=False)
             else:
                 st["centres"] = new
-        best_done: dict[tuple[int, int], float] = {}
-        for (g, k, _), st in state.items():
-            if st["done"] and st.get("converged") and st.get("valid"):
-                best_done[(g, k)] = min(best_done.get((g, k), np.inf), st["cost"])
-        slack = 1.01 if it < 20 else 1.0
-        for (g, k, _), st in state.items():
-            if not st["done"] and st.get("cost", np.inf) >= slack * best_done.get((g, k), np.inf):
-                st.update(done=True, converged=False, valid=False)
     return state
 
 
+def fit_summary(x: np.ndarray, w: np.ndarray, k: int, n_starts: int, seed: int) -> tuple[np.ndarray, float] | None:
+    """Centres and cost of the best of `n_starts` k-means++ starts over weighted points, each run
+    until no point changes its cluster; None with fewer than `k` distinct points."""
+    rng = np.random.default_rng(seed)
+
+    def drawn(p: np.ndarray) -> np.ndarray:
+        total = np.cumsum(p, axis=1)
+        return np.minimum((total <= rng.random((n_starts, 1)) * total[:, -1:]).sum(1), len(x) - 1)
+
+    chosen = x[drawn(np.broadcast_to(w, (n_starts, len(x))))][:, None]
+    near = np.full((n_starts, len(x)), np.inf)
+    for _ in range(k - 1):
+        near = np.minimum(near, ((x[None] - chosen[:, -1:]) ** 2).sum(2))
+        if not near.any(axis=1).all():
+            return None
+        chosen = np.concatenate([chosen, x[drawn(w * near)][:, None]], axis=1)
+    best, best_cost = None, np.inf
+    active, labels = chosen, np.full((n_starts, len(x)), -1)
+    while len(active):
+        least, found = np.full((len(active), len(x)), np.inf), np.zeros((len(active), len(x)), dtype=np.int64)
+        for c in range(k):
+            apart = (active[:, c] ** 2).sum(1)[:, None] - 2.0 * active[:, c] @ x.T
+            nearer = apart < least
+            found[nearer] = c
+            np.minimum(least, apart, out=least)
+        still = (found == labels).all(axis=1)
+        cost = (least + (x * x).sum(1)) @ w
+        if still.any() and cost[still].min() < best_cost:
+            best_cost = float(cost[still].min())
+            best = active[still][cost[still].argmin()]
+        active, labels = active[~still], found[~still]
+        at = (labels + k * np.arange(len(active))[:, None]).ravel()
+        size = np.bincount(at, np.tile(w, len(active)), len(active) * k)
+        sums = [np.bincount(at, np.tile(w * column, len(active)), len(active) * k) for column in x.T]
+        means = np.stack(sums, axis=1) / np.maximum(size, 1e-300)[:, None]
+        active = np.where((size > 0)[:, None], means, active.reshape(-1, x.shape[1])).reshape(active.shape)
+    return best, best_cost
+
+
+def fit_summaries(points: DataFrame, d: int, ks: list[int], n_starts: int, seed: int, parts: int = 1) -> dict[tuple[int, int], np.ndarray]:
+    """Centres of the best fit per (group, K). Each group must be a summary of bounded size, as
+    one task holds it; the `n_starts` starts of a fit are dealt over `parts` tasks."""
+    ship_package(points.sparkSession)
+    xcols = coords(d)
+    share = -(-n_starts // parts)
+
+    def fit(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        g, k, part = map(int, key)
+        pdf = pdf.sort_values(xcols)
+        found = fit_summary(pdf[xcols].to_numpy(), pdf["w"].to_numpy(), k, share, seed + 1000 * g + 100 * part + k)
+        rows = [] if found is None else [(g, k, found[1], found[0].ravel().tolist())]
+        return pd.DataFrame(rows, columns=["g", "k", "cost", "centres"])
+
+    tasks = points.select("g", *xcols, "w", F.explode(F.array(*map(F.lit, ks))).alias("k"))
+    tasks = tasks.select("*", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    spread = 4 * points.sparkSession.sparkContext.defaultParallelism
+    fitted = tasks.repartition(spread, "g", "k", "part").groupBy("g", "k", "part").applyInPandas(
+        fit, "g int, k int, cost double, centres array<double>"
+    )
+    best = fitted.groupBy("g", "k").agg(F.min_by("centres", "cost").alias("centres")).collect()
+    return {(r["g"], r["k"]): np.array(r["centres"]).reshape(r["k"], d) for r in best}
+
+
 def best_fits(fits: dict[Key, dict]) -> dict[tuple[int, int], dict]:
     """Lowest-cost valid fit per (group, K)."""
     best: dict[tuple[int, int], dict] = {}
@@ -165,59 +214,3 @@ def nearest_centre(centres: np.ndarray, cols: list[Column]) -> Column:
         best_i = F.when(dd < best_d, F.lit(i)).otherwise(best_i)
         best_d = F.least(best_d, dd)
     return best_i
-
-
-def random_starts(
-    candidates: np.ndarray, ks: list[int], n_starts: int, seed: int, group: int = 0
-) -> dict[Key, np.ndarray]:
-    """For each K and start, K distinct points drawn from `candidates` (rows of a random
-    sample of customers, so frequent points are drawn more often)."""
-    rng = np.random.default_rng(seed)
-    starts = {}
-    for k in ks:
-        for s in range(n_starts):
-            order = rng.permutation(len(candidates))
-            chosen, seen = [], set()
-            for i in order:
-                t = tuple(np.round(candidates[i], 12))
-                if t not in seen:
-                    seen.add(t)
-                    chosen.append(candidates[i])
-                if len(chosen) == k:
-                    break
-            if len(chosen) == k:
-                starts[(group, k, s)] = np.array(chosen)
-    return starts
-
-
-def kmeans_pp_starts(
-    candidates: np.ndarray, ks: list[int], n_starts: int, seed: int, group: int = 0
-) -> dict[Key, np.ndarray]:
-    """k-means++ seeds for each K and start, drawn from a bounded sample of points.
-
-    The sample is a uniform draw of customers, so frequent feature vectors are proportionally
-    likely; each further centre is drawn with probability proportional to the squared
-    distance to the nearest centre already chosen.
-    """
-    rng = np.random.default_rng(seed)
-    uniq, counts = np.unique(np.round(candidates, 12), axis=0, return_counts=True)
-    weights = counts.astype(float)
-    starts = {}
-    for k in ks:
-        if len(uniq) < k:
-            continue
-        for s in range(n_starts):
-            first = rng.choice(len(uniq), p=weights / weights.sum())
-            chosen = [first]
-            d2 = ((uniq - uniq[first]) ** 2).sum(1)
-            while len(chosen) < k:
-                p = weights * d2
-                if p.sum() <= 0:
-                    rest = [i for i in range(len(uniq)) if i not in chosen]
-                    nxt = int(rng.choice(rest))
-                else:
-                    nxt = int(rng.choice(len(uniq), p=p / p.sum()))
-                chosen.append(nxt)
-                d2 = np.minimum(d2, ((uniq - uniq[nxt]) ** 2).sum(1))
-            starts[(group, k, s)] = uniq[chosen].copy()
-    return starts

@@ -24,9 +24,11 @@ Z_FEATURES = [f"{f}_z" for f in FEATURES]
 D = len(FEATURES)
 CURVE_KS = list(range(2, 11))
 GAP_KS = list(range(1, 11))
-SEEDS = {"curve": 42, "gap": 123, "final": 99}
-# Customers sampled (uniformly, bounded) to seed the k-means starts.
-SEED_SAMPLE = 2000
+SEEDS = {"curve": 42, "gap": 123}
+# Steps of the promotion rate in the summary of customers that k-means starts run on.
+RATE_STEPS = 100
+# Steps per axis of the grid that summarises a reference set for its k-means fits.
+GRID = 8
 
 
 def cluster_features(scores: DataFrame, tiers: DataFrame) -> DataFrame:
@@ -94,9 +96,8 @@ class ClusterRun:
         features: DataFrame,
         n_starts: int = 50,
         gap_refs: int = 50,
-        gap_starts: int = 5,
+        gap_starts: int = 25,
         anchor_cap: int = 5000,
-        gap_anchor_cap: int = 3000,
     ):
         self.spark = spark
         self.features = features.checkpoint(eager=True)
@@ -107,7 +108,6 @@ class ClusterRun:
         self.gap_refs = gap_refs
         self.gap_starts = gap_starts
         self.anchor_cap = anchor_cap
-        self.gap_anchor_cap = gap_anchor_cap
         self._memo: dict = {}
 
     def _once(self, key, fn):
@@ -122,13 +122,21 @@ class ClusterRun:
         return np.array([[r[z] for z in Z_FEATURES] for r in rows], dtype=float)
 
     def curve_fits(self) -> dict[int, dict]:
-        """Best of `n_starts` random starts for each K in 2..10 (one Spark job per iteration for all)."""
+        """Best of `n_starts` starts for each K in 2..10.
+
+        The starts run on a summary of all customers: the mean promotion rate of each step of its
+        range, per combination of the three scores. The best one of each K then goes on over the
+        exact feature vectors until its centres stand still."""
 
         def run():
-            cand = self._candidates(SEEDS["curve"], SEED_SAMPLE)
-            starts = kmeans.kmeans_pp_starts(cand, CURVE_KS, self.n_starts, SEEDS["curve"])
-            fits = kmeans.best_fits(kmeans.lloyd_many(self.points, D, starts))
-            return {k: fits[(0, k)] for (g, k) in fits}
+            *scores, rate = kmeans.coords(D)
+            side = self.points.agg(F.max(rate) - F.min(rate)).first()[0] or 1.0
+            step = F.floor(F.col(rate) * F.lit(RATE_STEPS / side)).alias("step")
+            mean = F.sum(F.col("w") * F.col(rate)) / F.sum("w")
+            summary = self.points.groupBy("g", *scores, step).agg(mean.alias(rate), F.sum("w").alias("w"))
+            found = kmeans.fit_summaries(summary, D, CURVE_KS, self.n_starts, SEEDS["curve"], parts=5)
+            starts = {(g, k, 0): centres for (g, k), centres in found.items()}
+            return {k: fit for (_, k), fit in kmeans.best_fits(kmeans.lloyd_many(self.points, D, starts)).items()}
 
         return self._once("curve", run)
 
@@ -222,58 +230,40 @@ class ClusterRun:
 
     # --- gap statistic --------------------------------------------------------------
 
-    def _reference_points(self, vecs: np.ndarray) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    def _reference_points(self, vecs: np.ndarray) -> tuple[DataFrame, list[float]]:
         """`gap_refs` sets of n points drawn uniformly in the data's bounding box along its
-        principal axes, rotated back; checkpointed so every iteration sees the same points."""
+        principal axes, and the box's sides. Distances do not change with a rotation, so the
+        points stay in the box's own coordinates. Every coordinate is a hash of the point's number
+        and the axis: draws are independent and the same whenever they are computed."""
         xs = kmeans.coords(D)
         proj = [sum(F.col(x) * F.lit(float(vecs[i, j])) for i, x in enumerate(xs)) for j in range(D)]
-        box = self.points.agg(*[F.min(p) for p in proj], *[F.max(p) for p in proj]).collect()[0]
-        lo, hi = np.array(box[:D], dtype=float), np.array(box[D:], dtype=float)
-        n, b = self.n, self.gap_refs
-        parts = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        base = self.spark.range(0, n * b, numPartitions=parts)
-        u = [F.lit(float(lo[j])) + F.rand(SEEDS["gap"] + 17 * j) * F.lit(float(hi[j] - lo[j])) for j in range(D)]
-        rotated = [sum(u[j] * F.lit(float(vecs[i, j])) for j in range(D)) for i in range(D)]
-        ref = base.select(
-            (F.expr(f"id div {n}") + 1).cast("int").alias("g"),
-            (F.col("id") % F.lit(n)).alias("pos"),
-            *[rotated[i].alias(x) for i, x in enumerate(xs)],
-            F.lit(1.0).alias("w"),
-        ).repartition(parts, "g")
-        return ref.checkpoint(eager=True), lo, hi
+        box = self.points.agg(*[F.max(p) - F.min(p) for p in proj]).collect()[0]
+        sides = [float(side) for side in box]
+        drawn = [F.shiftrightunsigned(F.xxhash64("id", F.lit(SEEDS["gap"] + j)), 11) * F.lit(2.0**-53) for j in range(D)]
+        return self.spark.range(self.n * self.gap_refs).select(
+            (F.expr(f"id div {self.n}") + 1).cast("int").alias("g"),
+            *[(u * F.lit(side)).alias(x) for u, side, x in zip(drawn, sides, xs)],
+        ), sides
 
     def gap_statistic(self) -> pd.DataFrame:
         def run():
             _, _, vecs = _principal_axes(self.points)
-            ref, lo, hi = self._reference_points(vecs)
-            seed_rows = ref.where(F.col("pos") < SEED_SAMPLE // 4).select("g", *kmeans.coords(D)).collect()
-            by_set: dict[int, list] = {}
-            for r in seed_rows:
-                by_set.setdefault(r["g"], []).append([r[x] for x in kmeans.coords(D)])
-            starts = {}
-            for g, rows in by_set.items():
-                starts.update(
-                    kmeans.kmeans_pp_starts(np.array(rows), GAP_KS, self.gap_starts, SEEDS["gap"] + g, group=g)
-                )
-            # Reference sets only feed a dispersion average; a looser stop is enough there.
-            ref_fits = kmeans.best_fits(kmeans.lloyd_many(ref.drop("pos"), D, starts, max_iter=30, tol=1e-4))
+            ref, sides = self._reference_points(vecs)
+            # Means and counts on a grid over the box: at most GRID ** D rows a set, whatever its size.
+            xs = kmeans.coords(D)
+            cells = [F.floor(F.col(x) * F.lit(GRID / side if side else 0.0)).alias(f"c{x}") for x, side in zip(xs, sides)]
+            grid = ref.groupBy("g", *cells).agg(*[F.avg(x).alias(x) for x in xs], F.count("*").cast("double").alias("w"))
+            centres = kmeans.fit_summaries(grid, D, GAP_KS, self.gap_starts, SEEDS["gap"])
+            found = dispersion.random_order_dispersions(ref, D, centres)
             data_fits = {1: self._single_cluster_fit(), **self.curve_fits()}
-            log_w = {}
-            log_w[0] = self._data_log_dispersion({k: f["centres"] for k, f in data_fits.items()})
-            cap = min(self.gap_anchor_cap, self.n)
-            anchor_rows = ref.where(F.col("pos") < cap).select("g", *kmeans.coords(D)).collect()
-            anchors: dict[int, list] = {}
-            for r in anchor_rows:
-                anchors.setdefault(r["g"], []).append([r[x] for x in kmeans.coords(D)])
-            anchors_np = {g: (np.array(v, dtype=float), np.ones(len(v))) for g, v in anchors.items()}
-            centres = {(g, k): f["centres"] for (g, k), f in ref_fits.items()}
-            log_w.update(self._reference_log_dispersion(ref.drop("pos"), anchors_np, centres))
+            data = self._data_log_dispersion({k: f["centres"] for k, f in data_fits.items()})
             rows = []
             for k in GAP_KS:
-                refs = np.array([log_w[(g, k)] for g in range(1, self.gap_refs + 1) if (g, k) in log_w])
-                data = log_w[0][k]
+                refs = np.array([math.log(w) for (_, of), w in sorted(found.items()) if of == k and w > 0])
+                if k not in data or not len(refs):
+                    continue
                 sd = refs.std(ddof=1) if len(refs) > 1 else float("nan")
-                rows.append((k, data, refs.mean() - data, sd * math.sqrt(1 + 1 / len(refs))))
+                rows.append((k, data[k], refs.mean() - data[k], sd * math.sqrt(1 + 1 / len(refs))))
             return pd.DataFrame(rows, columns=["k", "log_w", "gap", "se"])
 
         return self._once("gap", run)
@@ -283,22 +273,6 @@ class ClusterRun:
         centre = np.array([[r[x] / r["n"] for x in kmeans.coords(D)]])
         return {"centres": centre, "sizes": np.array([r["n"]]), "cost": float("nan"), "valid": True}
 
-    def _reference_log_dispersion(self, points: DataFrame, anchors: dict, centres: dict) -> dict:
-        """log W per (reference set, K), estimated from each set's anchor distance sums."""
-        own = dispersion.anchor_sums(points, D, centres, {g: a[0] for g, a in anchors.items()}, own_only=True).toPandas()
-        totals = dispersion.centroid_distance_sums(points, D, centres).toPandas()
-        attrs = []
-        for (g, k), c in centres.items():
-            if g not in anchors:
-                continue
-            ax, aw = anchors[g]
-            lab = dispersion.labels_for(ax, c)
-            ra = np.sqrt(((ax - c[lab]) ** 2).sum(1))
-            attrs.append(pd.DataFrame({"g": g, "k": k, "aid": np.arange(len(ax)), "wa": aw, "ra": ra}))
-        own = own.merge(pd.concat(attrs), on=["g", "k", "aid"])
-        w = dispersion.dispersions(own, totals)
-        return {(int(g), int(k)): (math.log(v) if v > 0 else float("-inf")) for (g, k), v in w.items()}
-
     # --- decision and final fit -----------------------------------------------------
 
     def k_decision(self) -> dict:
@@ -308,15 +282,11 @@ class ClusterRun:
         return self._once("decision", run)
 
     def final_fit(self) -> dict:
-        """Best fit at the chosen K: the best curve start when K is on the curve, else a new fit."""
+        """Best fit at the chosen K."""
 
         def run():
             k = self.k_decision()["final_k"]
-            fit = self.curve_fits().get(k)
-            if fit is None:
-                cand = self._candidates(SEEDS["final"], SEED_SAMPLE)
-                starts = kmeans.kmeans_pp_starts(cand, [k], self.n_starts, SEEDS["final"])
-                fit = kmeans.best_fits(kmeans.lloyd_many(self.points, D, starts))[(0, k)]
+            fit = self.curve_fits()[k] if k > 1 else self._single_cluster_fit()
             # Number clusters 1..K by decreasing size, then by centre coordinates.
             order = sorted(range(k), key=lambda c: (-fit["sizes"][c], *fit["centres"][c]))
             return {**fit, "centres": fit["centres"][order], "sizes": fit["sizes"][order], "k": k}
