@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import dispersion, kmeans
 from tillwise.operators.hull import convex_hulls, monotone_chain
-from tillwise.plans import clustering
+from tillwise.plans import churn, clustering, promo
 
 
 def _points(spark, x, w=None, g=0):
@@ -156,3 +156,16 @@ def test_blocked_silhouette_and_dispersion_are_exact(spark):
         assert np.allclose(np.bincount(lab, minlength=k), f["sizes"])
         assert abs(curve.loc[k, "silhouette"] - _brute_silhouette(x, lab)) < 1e-9
         assert abs(log_w[k] - _brute_log_w(x, lab)) < 1e-9
+
+
+def test_churn_by_cluster(spark):
+    clusters = spark.createDataFrame([(1, 1), (2, 1), (3, 2), (4, 2)], "customer_id long, cluster int")
+    rfm = spark.createDataFrame([(1, 91, 10.0), (2, 90, 5.0), (3, 200, 1.0), (4, 300, 2.0)], "customer_id long, recency_days int, monetary double")
+    got = [tuple(r) for r in churn.churn_by_cluster(clusters, rfm).orderBy("cluster").collect()]
+    assert got == [(1, 2, 1, 50.0, 100 / 3, 15.0), (2, 2, 2, 100.0, 200 / 3, 3.0)]
+
+
+def test_promotion_totals_survive_an_extreme_amount(spark):
+    rows = [("BOGO", 0.1), ("BOGO", 0.2), ("None", 1e35), ("None", 1.0)]
+    found = promo.promo_summary(spark.createDataFrame(rows, "promotion_type string, revenue double"))
+    assert {r.promotion_type: r.total_revenue for r in found.collect()} == {"BOGO": 0.3, "None": 1e35}

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.plans import churn, cleaning, clustering, customers, hypothesis, jobs, promo, resend, rfm, segments, stores
-from tillwise.session import run_dir
+from tillwise.session import run_dir, saved
 from tillwise.sources import landing
 from tillwise.streaming import purchases as live
 
@@ -228,7 +228,7 @@ def customer_income(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _income(spark: SparkSession, source_dir: str) -> DataFrame:
     """The income table, checkpointed: the tests below make several passes over it."""
-    return customer_income(spark, source_dir).checkpoint(eager=True)
+    return saved(customer_income(spark, source_dir))
 
 
 def income_quartile_groups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -427,6 +427,11 @@ def cluster_majority_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     return clustering.cluster_majority_segment(run.customer_clusters(), rfm_scores(spark, source_dir))
 
 
+def churn_by_cluster(spark: SparkSession, source_dir: str) -> DataFrame:
+    clusters = customer_clusters(spark, source_dir)
+    return churn.churn_by_cluster(clusters, rfm.customer_rfm(_purchases(spark, source_dir)))
+
+
 def clustering_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.clustering_run(spark, source_dir, run_dir(spark, "clustering", source_dir))
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import maybe_broadcast
-from tillwise.session import checkpoint_root
+from tillwise.session import checkpoint_root, saved
 
 PART = "_rk_part"
 LOCAL = "_rk_local"
@@ -52,7 +52,7 @@ def ordered_prefix(
         w_col = F.lit(1).cast("long")
     else:
         w_col = F.col(weight)
-    ranged = ranged.checkpoint(eager=True)
+    ranged = saved(ranged)
     if weight is not None:
         within = Window.partitionBy(PART).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
         ranged = ranged.withColumn(LOCAL, F.coalesce(F.sum(w_col).over(within), F.lit(0)))

@@ -103,3 +103,17 @@ def churn_breakdown(flags: DataFrame, attributes: DataFrame, key: str, default:
         (F.col("churned") * 100.0 / F.col("n")).alias("churn_rate"),
         F.try_divide(F.col("churned") * 100.0, F.when(total > 0, total)).alias("churn_pct"),
     )
+
+
+def churn_by_cluster(clusters: DataFrame, rfm: DataFrame) -> DataFrame:
+    """Customers, churn under the fixed threshold and revenue per cluster label."""
+    per_cluster = clusters.select("customer_id", "cluster").join(rfm, "customer_id").groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("recency_days") > FIXED_DAYS).alias("churned"),
+        F.sum("monetary").alias("total_revenue"),
+    )
+    everyone = F.sum("churned").over(Window.partitionBy())  # one row per cluster
+    return per_cluster.select(
+        "cluster", "n", "churned", (F.col("churned") * 100.0 / F.col("n")).alias("churn_rate"),
+        F.try_divide(F.col("churned") * 100.0, everyone).alias("churn_pct"), "total_revenue",
+    )

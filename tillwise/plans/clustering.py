@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import dispersion, kmeans, ranking
 from tillwise.operators.hull import convex_hulls
+from tillwise.session import saved
 
 FEATURES = ["r_score", "f_score", "m_score", "promo_txn_rate"]
 Z_FEATURES = [f"{f}_z" for f in FEATURES]
@@ -100,9 +101,9 @@ class ClusterRun:
         anchor_cap: int = 5000,
     ):
         self.spark = spark
-        self.features = features.checkpoint(eager=True)
-        self.scaled = scale_features(self.features).checkpoint(eager=True)
-        self.points = weighted_points(self.scaled).checkpoint(eager=True)
+        self.features = saved(features)
+        self.scaled = saved(scale_features(self.features))
+        self.points = saved(weighted_points(self.scaled))
         self.n = self.scaled.count()
         self.n_starts = n_starts
         self.gap_refs = gap_refs
@@ -147,7 +148,7 @@ class ClusterRun:
         def run():
             numbered, m = ranking.ordered_prefix(self.points, kmeans.coords(D), out="_pos")
             blocks = numbered.withColumn("_block", F.floor(F.col("_pos") / F.lit(self.anchor_cap)).cast("long"))
-            return blocks.checkpoint(eager=True), int(m)
+            return saved(blocks), int(m)
 
         return self._once("blocks", run)
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import text
+from tillwise.session import saved
 
 UNKNOWN_AGE = "Unknown age"
 EN_DASH = "–"
@@ -55,7 +56,7 @@ def customer_attributes(purchases: DataFrame) -> DataFrame:
         F.mode("store_location", deterministic=True).alias("store_location"),
     )
     # One row per customer, read twice (highest decade, then every row): materialise it once.
-    with_decade = per_customer.withColumn("_decade", age_decade(F.col("age"))).checkpoint(eager=True)
+    with_decade = saved(per_customer.withColumn("_decade", age_decade(F.col("age"))))
     top = F.lit(with_decade.agg(F.max("_decade")).collect()[0][0]).cast("int")
     label = F.concat(
         (F.col("_decade") * 10).cast("string"), F.lit(EN_DASH), (F.col("_decade") * 10 + 9).cast("string")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.ranking import with_many_tiles
 from tillwise.plans.customers import share_pct
+from tillwise.session import saved
 
 SEGMENTS = ["Loyal", "New Customers", "Promising", "Hibernating", "Mixed"]
 
@@ -38,7 +39,7 @@ def rfm_from_totals(per_customer: DataFrame) -> DataFrame:
     """The customer RFM table from one row per customer with last_purchase, frequency and
     monetary; recency counts from the day after the newest last_purchase."""
     # One row per customer, read twice (newest day, then every row): materialise it once.
-    per_customer = per_customer.checkpoint(eager=True)
+    per_customer = saved(per_customer)
     newest = per_customer.agg(F.max("last_purchase")).collect()[0][0]
     analysis_date = F.date_add(F.lit(newest), 1)
     return per_customer.select(

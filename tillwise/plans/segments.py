@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.ranking import with_many_tiles
 from tillwise.plans.rfm import rfm_base, rfm_from_totals, rfm_scores, segment_of
+from tillwise.session import saved
 
 UNKNOWN_CATEGORY = "Unknown"
 FIRST_PERIOD = "First purchase"
@@ -32,7 +33,7 @@ def category_revenue_by_segment(totals: DataFrame) -> DataFrame:
     (per-customer sums of the category rows), so the purchases are read and deduplicated
     once; the join is between one row per customer and a few rows per customer.
     """
-    totals = totals.checkpoint(eager=True)
+    totals = saved(totals)
     per_customer = totals.groupBy("customer_id").agg(
         F.max("last_purchase").alias("last_purchase"),
         F.sum("purchases").alias("frequency"),
@@ -99,7 +100,7 @@ def quarterly_segments(purchases: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.col("_n"), F.lit(0))).over(upto).alias("frequency"),
         F.sum(F.coalesce(F.col("_rev"), F.lit(0.0))).over(upto).alias("monetary"),
     )
-    snap = snap.checkpoint(eager=True)
+    snap = saved(snap)
     tiles = {"_r_tile": "recency_days", "f_score": "frequency", "m_score": "monetary"}
     scored = with_many_tiles(snap, tiles, ["customer_id", "quarter_index"], ["customer_id"], 5, groups=["quarter_index"])
     r, f, m = (6 - F.col("_r_tile")).cast("int"), F.col("f_score"), F.col("m_score")

@@ -8,7 +8,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "tillwise.output.dir"
 
@@ -43,11 +43,16 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
         configured = tempfile.mkdtemp(prefix="tillwise-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return configured
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """The rows computed now and kept in the checkpoint folder, for tables that are read again."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_root(spark: SparkSession) -> str:
     """Where runs write their tables: `tillwise.output.dir`, else beside the checkpoints."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
