@@ -161,13 +161,14 @@ def purchase_interval_by_segment(purchases: DataFrame) -> DataFrame:
         .groupBy("customer_id", F.to_date("transaction_ts").alias("day"))
         .agg(F.count(F.lit(1)).alias("purchases"), F.sum("revenue").alias("revenue"))
     )
-    per_customer = days.groupBy("customer_id").agg(
+    totals = days.groupBy("customer_id").agg(
         F.min("day").alias("first_day"),
         F.max("day").alias("last_purchase"),
         F.count(F.lit(1)).alias("purchase_days"),
         F.sum("purchases").alias("frequency"),
         F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("monetary"),
-    ).checkpoint(eager=True)
+    )
+    per_customer = saved(totals)
     scores = rfm_scores(rfm_from_totals(per_customer.select("customer_id", "last_purchase", "frequency", "monetary")))
     interval = F.when(
         F.col("purchase_days") >= 2,
