@@ -77,6 +77,16 @@ def test_quality_rules(spark):
     assert {r._quality.clean_text for r in found if r.doc_id < 30} == {words(i) for i in range(30)}
 
 
+def test_shared_lines_of_a_large_host_are_removed(spark):
+    words = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n))
+    # 25 of 400 documents have the notice; it is most of the text in five of them.
+    notice = words("notice", 60)
+    rows = [(i, f"{words(i, 20 if i < 5 else 90)}\n{notice}" if i < 25 else words(i, 60), None, "host", "x") for i in range(400)]
+    found = with_quality_rules(spark.createDataFrame(rows, DOCS)).select("doc_id", "_quality.*").collect()
+    assert {r.doc_id: r.clean_text for r in found if r.clean_text} == {i: words(i, 20 if i < 5 else 90) for i in range(25)}
+    assert {r.doc_id for r in found if not r.kept} == set(range(5)) and len(found) == 400
+
+
 def test_scores_against_counts(spark):
     # Capitals, blanks of all kinds, and texts without words.
     texts = ["The cat\tsat", "the cat ran. The end", None, "", "  unseen\x0bWords É ", "the the the"]

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from tillwise.operators.joins import maybe_broadcast
 from tillwise.session import checkpoint_root, ship_package
 
-# A line is common in a host if more documents than both of these have it.
+# A line is common in a host, however large that is, if more documents than this have it.
 COMMON_DOCUMENTS = 20
-COMMON_SHARE = 0.1
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -43,22 +42,18 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(F.regexp_replace(line, r"\s+", " "))))
 
 
-def common_lines(documents: DataFrame, host: Column, text: Column, min_documents: int, min_share: float) -> DataFrame:
-    """Per `host`, the hashes (`common`) of lines that more than `min_documents` of its
-    documents and more than the share `min_share` of them have. Exact copies of a text count
-    as one document. A host has at most (lines per document / `min_share`) such lines.
+def common_lines(documents: DataFrame, host: Column, text: Column, min_documents: int) -> DataFrame:
+    """The numbers (`removed`) of each text's lines that more than `min_documents` texts of its
+    `host` have; a text without such lines has no row. Exact copies of a text count as one and
+    share a row, which `copy`, the hash of the text, names.
     """
     texts = documents.select(host.alias("host"), F.xxhash64(text).alias("copy"), text.alias("text"))
-    sizes = texts.groupBy("host", "copy").agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("one").alias("documents"))
-    lines = texts.select("host", "copy", F.explode(F.split("text", "\n")).alias("line")).where(r"line rlike '\\S'")
-    seen = lines.select("host", "copy", line_hash(F.col("line")).alias("line")).distinct()
+    lines = texts.select("host", "copy", F.posexplode(F.split("text", "\n")).alias("number", "line")).where(r"line rlike '\\S'")
+    lines = lines.withColumn("line", line_hash(F.col("line")))
+    seen = lines.select("host", "copy", "line").distinct()
     counts = seen.groupBy("host", "line").agg(F.count("copy").alias("n")).where(F.col("n") > min_documents)
-    return (
-        counts.join(maybe_broadcast(sizes), "host")
-        .where(F.col("n") > min_share * F.col("documents"))
-        .groupBy("host")
-        .agg(F.collect_list("line").alias("common"))
-    )
+    common = maybe_broadcast(counts.select("host", "line").checkpoint())
+    return lines.join(common, ["host", "line"]).groupBy("host", "copy").agg(F.collect_set("number").alias("removed"))
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -96,7 +91,7 @@ def text_rules(text: str | None, removed: list[int] | None, max_removed: int = M
 
 def with_quality_rules(
     documents: DataFrame, host_col: str = "source", text_col: str = "text", out: str = "_quality",
-    min_documents: int = COMMON_DOCUMENTS, min_share: float = COMMON_SHARE,
+    min_documents: int = COMMON_DOCUMENTS,
 ) -> DataFrame:
     """Add the struct `out` to every row: word and line counts, `base_failed`, `kept`, and
     `clean_text` (the text without common lines; null if it has none).
@@ -107,17 +102,15 @@ def with_quality_rules(
     checkpoint_root(documents.sparkSession)
     ship_package(documents.sparkSession)
     host, text = F.coalesce(F.col(host_col).cast("string"), F.lit("")), F.col(text_col)
-    common = common_lines(documents, host, text, min_documents, min_share).checkpoint()
-    common = common.select(F.col("host").alias("_host"), F.col("common").alias("_common"))
+    common = common_lines(documents, host, text, min_documents).checkpoint()
+    common = common.select(F.col("host").alias("_host"), F.col("copy").alias("_copy"), F.col("removed").alias("_removed"))
 
     def rules(texts: pa.Array, removed: pa.Array) -> pa.Array:
         return pa.array([text_rules(t, r) for t, r in zip(texts.to_pylist(), removed.to_pylist())], type=ARROW_RULES)
 
     # Not deterministic to the planner, so that a filter on the result does not run it twice.
     checked = F.arrow_udf(rules, RULES).asNondeterministic()
-    lines = F.transform(
-        F.split(text, "\n"), lambda line, i: F.when(F.array_contains("_common", line_hash(line)), i)
-    )
-    removed = F.when(F.col("_common").isNotNull(), F.filter(lines, lambda i: i.isNotNull()))
-    joined = documents.withColumn("_host", host).join(maybe_broadcast(common), "_host", "left")
-    return joined.withColumn(out, checked(text, removed)).drop("_host", "_common")
+    # Hashing the numbers spares a sort of the texts where both sides are shuffled.
+    keyed = documents.withColumn("_host", host).withColumn("_copy", F.xxhash64(text))
+    joined = keyed.join(maybe_broadcast(common.hint("shuffle_hash")), ["_host", "_copy"], "left")
+    return joined.withColumn(out, checked(text, F.col("_removed"))).drop("_host", "_copy", "_removed")
