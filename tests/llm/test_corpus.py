@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillwise.llm import simhash
+from tillwise.llm import line_quality, simhash
 from tillwise.llm.chat_format import conversation_digests, format_conversations, loss_text, parsed_turns
 from tillwise.llm.languages import learn_languages, predicted_language
 from tillwise.llm.line_quality import text_rules, with_quality_rules
@@ -77,7 +77,10 @@ def test_quality_rules(spark):
     assert {r._quality.clean_text for r in found if r.doc_id < 30} == {words(i) for i in range(30)}
 
 
-def test_shared_lines_of_a_large_host_are_removed(spark):
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_shared_lines_of_a_large_host_are_removed(spark, monkeypatch, shuffled):
+    if shuffled:
+        monkeypatch.setattr(line_quality, "maybe_broadcast", lambda side: side)
     words = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n))
     # 25 of 400 documents have the notice; it is most of the text in five of them.
     notice = words("notice", 60)

@@ -10,6 +10,7 @@ import pytest
 from tillwise.llm import elias_fano
 from tillwise.llm.packing import pack_documents, pack_lengths
 from tillwise.llm.pieces import PieceEncoder
+from tillwise.llm.queries import corpus_token_totals
 from tillwise.llm.token_files import read_token_file, write_token_file
 from tillwise.llm.token_ids import WordEncoder
 from tillwise.llm.token_totals import commit_changes, read_totals
@@ -109,3 +110,14 @@ def test_totals_count_a_repeated_batch_once(spark):
     for batch, rows in (("1", added), ("1", added), ("2", changed), ("2", changed), ("1", added)):
         commit_changes(rows, rollup, batch)
     assert [tuple(r) for r in read_totals(spark, rollup).collect()] == [("a", "en", "v1", 1, 7)]
+
+
+def test_totals_cover_documents_labelled_toxic(spark):
+    folder = tempfile.mkdtemp()
+    rows = [(1, "one two", "en", "a"), (2, "three", "en", "a"), (3, "four", "de", "b")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, 0), (2, 1), (3, 1)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    found = {(r.source, r.lang): (r.documents, r.tokens) for r in corpus_token_totals(spark, folder).collect()}
+    ids = WordEncoder(tokenizer("word_bpe_49k.json")).encode(pa.array([r[1] for r in rows]))
+    n = [len(x) // 4 for x in ids]
+    assert found == {("a", "en"): (2, n[0] + n[1]), ("b", "de"): (1, n[2])}

@@ -37,10 +37,11 @@ def document_token_offsets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Token totals of the usable corpus per source and language.
+    """Token totals of all documents per source and language.
 
     All documents enter with an estimate of a token per four characters; exact counts then
-    revise the estimates, and documents labelled toxic are withdrawn.
+    revise the estimates. Documents labelled toxic are withdrawn and entered again, so the totals
+    cover them too.
     """
     checkpoint_root(spark)
     documents = table(spark, folder, "documents").withColumn("tokenizer", F.lit("word_bpe_49k"))
@@ -53,7 +54,8 @@ def corpus_token_totals(spark: SparkSession, folder: str) -> DataFrame:
     commit_changes(counts.withColumn("change", F.lit("revise")), rollup, "exact counts")
     toxic = table(spark, folder, "labels").where("toxic = 1").select("doc_id").distinct()
     withdrawn = counts.join(toxic, "doc_id", "left_semi").withColumn("old_tokens", F.col("n_tokens"))
-    commit_changes(withdrawn.withColumn("change", F.lit("delete")), rollup, "toxic documents")
+    commit_changes(withdrawn.withColumn("change", F.lit("delete")), rollup, "toxic documents withdrawn")
+    commit_changes(withdrawn.withColumn("change", F.lit("insert")), rollup, "toxic documents entered again")
     return read_totals(spark, rollup)
 
 
