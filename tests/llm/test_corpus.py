@@ -112,6 +112,19 @@ def test_scores_of_unseen_texts_use_the_order_of_words(spark):
     assert all(r.score > 0.5 * r.base_score for r in found)
 
 
+def test_scores_tell_words_of_one_ending_apart_by_context(spark):
+    # Each of forty words is always followed by its own word with the same ending.
+    pairs = [(f"red{k}", f"x{k}ing") for k in range(40)]
+    # More frequent words stand before them.
+    others = " ".join(f"other{k}" for k in range(40)) + " "
+    text = lambda i: others * 5 + " ".join(" ".join(pairs[(i * 7 + k * k) % 40]) for k in range(60))
+    swapped = " ".join(f"{pairs[k][0]} {pairs[(k + 1) % 40][1]}" for k in range(40))
+    rows = [(i, text(i), None, None, "x") for i in range(1, 300)]
+    rows += [(1000, " ".join(map(" ".join, pairs)), None, None, "x"), (1001, swapped, None, None, "x")]
+    right, wrong = score_texts(spark.createDataFrame(rows, DOCS), "doc_id < 1000").where("not training").orderBy("doc_id").collect()
+    assert right.base_score == pytest.approx(wrong.base_score) and right.score > wrong.score + 20
+
+
 def test_nearest_neighbours_of_copies_and_odd_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(400, 16)).astype(np.float32)

@@ -1,18 +1,21 @@
 """Language-model scoring with a hashed maximum-entropy model.
 
-The probability of a word has two factors: its class given the words before it, and the word
-given its class. The first is a softmax over classes whose features (the word before, the two
-before, and words further back with a gap) are hashed to a weight table; it is trained on every
-training text by gradient steps in parallel tasks whose weights are averaged after every round. The second, and
-a plain unigram score to compare with, come from word counts over all training texts.
+Words are the leaves of a binary tree: first come decisions between groups of words with the same
+ending, then between words. Every decision is a logistic model of its own whose features (the word
+before, the two before, and words further back with a gap) are hashed to a weight table, so the
+context bears on the word itself. The weights start from what the word counts say and are trained on
+every training text by gradient steps in parallel tasks; their weights are averaged after every
+round. A plain unigram score to compare with comes from the counts alone.
 
 Word counts grow with the corpus and never leave Spark whole: a bounded number of frequent
-words is known to every task, all other words are joined.
+words is known to every task and has leaves of its own; all other words are joined and share leaves
+by their hash, where counts tell them apart.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -27,19 +30,24 @@ from tillwise.session import checkpoint_root, ship_package
 
 # Frequent words that every task knows; the rest is joined.
 FREQUENT_WORDS = 1 << 19
-# The most frequent words are features of their own, the rest by their last letters.
-FEATURE_WORDS = 2048
-# Classes of single words; all other words are classed by their last letters.
-SINGLE_CLASSES = 32
-ENDING_CLASSES = 32
-CLASSES = SINGLE_CLASSES + ENDING_CLASSES
-
-WEIGHT_ROWS = 1 << 15
+# A word is a feature of its own if it is among the most frequent, one for so many training tokens;
+# the rest are features by their last letters.
+TOKENS_PER_FEATURE_WORD = 512
+# Groups of words by their last letters.
+ENDINGS = 32
+# Words that are not frequent share a leaf with about so many others, up to this number of leaves.
+WORDS_PER_LEAF = 4
+SHARED_LEAVES = 1 << 19
+# The weight table has a cell for about so many training tokens. Every task holds it whole, which
+# bounds it.
+TOKENS_PER_CELL = 8
+LEAST_BITS, MOST_BITS = 16, 24
+
 # Training texts are dealt over so many rounds; the tasks' weights are averaged after each, in blocks.
 FIT_ROUNDS = 2
 WEIGHT_BLOCKS = 64
-RATE = 0.3
-STEP_TOKENS = 4096
+RATE = 0.05
+STEP_TOKENS = 1024
 
 SMOOTHING = 0.1
 # Texts tokenised at a time.
@@ -76,7 +84,7 @@ def tokenised(texts: pa.Array) -> Tokens:
     coded = flat.dictionary_encode()
     words = [w.encode("utf-8", "surrogatepass") for w in coded.dictionary.to_pylist()]
     hashes = np.array([xxhash.xxh64_intdigest(w or b" ") for w in words], dtype=np.uint64)
-    endings = np.array([zlib.crc32(w.rstrip(b".,;:!?")[-2:]) % ENDING_CLASSES for w in words], dtype=np.int64)
+    endings = np.array([zlib.crc32(w.rstrip(b".,;:!?")[-2:]) % ENDINGS for w in words], dtype=np.int64)
     kept = ~blank
     counts = np.bincount(text[kept], minlength=len(texts))
     return Tokens(hashes, endings, coded.indices.to_numpy()[kept], np.concatenate([[0], np.cumsum(counts)]))
@@ -115,93 +123,128 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return counted.groupBy("hash").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
 
 
+class Tree:
+    """A binary tree over leaves with these masses: heavy leaves are near the root, and leaves of
+    a group are together. `odds` are a node's log odds for its second child by mass alone."""
+
+    def __init__(self, mass: np.ndarray, group: np.ndarray):
+        weight, first, second = mass.tolist(), [], []
+
+        def joined(nodes: list[int]) -> int:
+            """Join nodes, lightest first, until one is left."""
+            waiting, made = deque(nodes), deque()
+
+            def lightest() -> int:
+                old = not made or (waiting and weight[waiting[0]] <= weight[made[0]])
+                return (waiting if old else made).popleft()
+
+            while len(waiting) + len(made) > 1:
+                a, b = lightest(), lightest()
+                first.append(a)
+                second.append(b)
+                made.append(len(weight))
+                weight.append(weight[a] + weight[b])
+            return lightest()
+
+        order = np.lexsort((mass, group))
+        groups = np.split(order, np.flatnonzero(np.diff(group[order])) + 1)
+        self.root = joined(sorted((joined(g.tolist()) for g in groups), key=weight.__getitem__))
+        masses, nodes = np.array(weight), np.arange(len(mass), len(weight))
+        self.parent = np.zeros(len(weight), dtype=np.int32)
+        self.side = np.ones(len(weight), dtype=np.float32)
+        self.odds = np.zeros(len(weight), dtype=np.float32)
+        self.parent[first], self.parent[second], self.side[first] = nodes, nodes, -1
+        self.odds[nodes] = np.log(masses[second] / masses[first])
+
+    def decisions(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All decisions on the way to these leaves: place of the leaf, node, and side taken."""
+        places, at, found = np.arange(len(leaves)), leaves, []
+        while len(at):
+            above = self.parent.take(at)
+            found.append((places, above, self.side.take(at)))
+            more = above != self.root
+            places, at = places[more], above[more]
+        return tuple(np.concatenate(x) for x in zip(*found))
+
+
 class Vocabulary:
-    """Frequent words, most frequent first, and what the corpus counts say about classes."""
+    """Frequent words, most frequent first, and the tree of all words.
+
+    `shared` has the number of words and of tokens for every leaf that words share by ending and
+    hash, the frequent words included.
+    """
 
-    def __init__(self, frequent: pa.Table, endings: list[tuple[int, int, int]]):
-        hashes = frequent["hash"].to_numpy().view(np.uint64)
+    def __init__(self, frequent: pa.Table, shared: np.ndarray):
+        hashes, n = frequent["hash"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
         order = np.argsort(hashes)
-        self.hashes, self.counts = hashes[order], frequent["n"].to_numpy()[order]
-        self.rank = order
-        words, tokens = np.zeros((2, ENDING_CLASSES))
-        for ending, n, total in endings:
-            words[ending], tokens[ending] = n, total
-        self.total, self.distinct = int(tokens.sum()), int(words.sum())
-        # Single words leave the class of their ending; a class of endings also has an unknown word.
-        ending = frequent["ending"].to_numpy()[:SINGLE_CLASSES]
-        single = frequent["n"].to_numpy()[:SINGLE_CLASSES]
-        np.subtract.at(words, ending, 1)
-        np.subtract.at(tokens, ending, single)
-        mass = np.zeros(CLASSES)
-        mass[: len(single)] = single + SMOOTHING
-        mass[SINGLE_CLASSES:] = tokens + SMOOTHING * (words + 1)
-        mass[len(single) : SINGLE_CLASSES] = 1e-9
+        self.hashes, self.counts, self.rank = hashes[order], n[order], order
+        self.distinct, self.total = (int(x) for x in shared.sum(axis=1))
+        self.per_ending = shared.shape[1] // ENDINGS
+        self.feature_words = max(2048, self.total // TOKENS_PER_FEATURE_WORD)
+        self.bits = min(MOST_BITS, max(LEAST_BITS, (self.total // TOKENS_PER_CELL).bit_length()))
+        # Frequent words leave the shared leaves; each of these also has an unknown word.
+        ending = frequent["ending"].to_numpy()
+        own = self.shared_leaf(hashes, ending)
+        words, tokens = shared - [np.bincount(own, minlength=shared.shape[1]), np.bincount(own, n, shared.shape[1])]
+        mass = np.concatenate([n + SMOOTHING, tokens + SMOOTHING * (words + 1)])
         self.log_mass = np.log10(mass)
-        self.prior = np.log(mass / mass.sum()).astype(np.float32)
+        self.tree = Tree(mass, np.concatenate([ending, np.repeat(np.arange(ENDINGS), self.per_ending)]))
+        self.cells = hashed(np.arange(len(self.tree.parent), dtype=np.uint64) + np.uint64(1 << 50), self.bits)
+
+    def shared_leaf(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        return endings * self.per_ending + (hashes % np.uint64(self.per_ending)).astype(np.int64)
 
     def look_up(self, t: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per distinct word: its count (-1: not frequent), class, and feature symbol."""
+        """Per distinct word: its count (-1: not frequent), leaf, and feature symbol."""
+        leaf = len(self.hashes) + self.shared_leaf(t.hashes, t.endings)
         if not len(self.hashes):
-            return np.full(len(t.hashes), -1), SINGLE_CLASSES + t.endings, FEATURE_WORDS + t.endings
+            return np.full(len(t.hashes), -1), leaf, t.endings
         at = np.minimum(np.searchsorted(self.hashes, t.hashes), len(self.hashes) - 1)
-        known = self.hashes[at] == t.hashes
-        rank = np.where(known, self.rank[at], len(self.hashes) + FEATURE_WORDS)
+        known, rank = self.hashes[at] == t.hashes, self.rank[at]
         return (
             np.where(known, self.counts[at], -1),
-            np.where(rank < SINGLE_CLASSES, rank, SINGLE_CLASSES + t.endings),
-            np.where(rank < FEATURE_WORDS, rank, FEATURE_WORDS + t.endings),
+            np.where(known, rank, leaf),
+            np.where(known & (rank < self.feature_words), ENDINGS + rank, t.endings),
         )
 
 
-def features(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Rows of the weight table for every token: the word before, the two before, the second
-    and the third before alone, and the first with the third. Texts do not see each other."""
+def hashed(values: np.ndarray, bits: int) -> np.ndarray:
+    """Cells of a table with 2 ** `bits` cells."""
+    mixed = (values ^ (values >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return ((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x94D049BB133111EB) >> np.uint64(64 - bits)).astype(np.int32)
+
+
+def features(symbols: np.ndarray, bounds: np.ndarray, bits: int) -> np.ndarray:
+    """Hashed features of every token: the word before, the two before, the second and the
+    third before alone, and the first with the third. Texts do not see each other."""
     place = np.arange(len(symbols)) - np.repeat(bounds[:-1], np.diff(bounds))
     back = [np.where(place >= k, np.roll(symbols, k) + 1, 0).astype(np.uint64) for k in (1, 2, 3)]
-    mixed = [back[0], back[0] * np.uint64(7919) + back[1], back[1], back[2], back[0] * np.uint64(7919) + back[2]]
-    salted = [(m + np.uint64(i << 40)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(49) for i, m in enumerate(mixed)]
-    return np.stack([s.astype(np.uint16) for s in salted])
-
-
-def class_scores(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Score of every class for tokens with these feature rows: a log probability, but for a
-    constant per token; the best class has 0."""
-    scores = weights.take(rows[0], axis=0)
-    scores += prior
-    for r in rows[1:]:
-        scores += weights.take(r, axis=0)
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores
-
-
-def sums_by_row(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct table rows, sorted, and the sum of the values at each."""
-    order = np.argsort(rows, kind="stable")
-    ordered = rows[order]
-    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-    n = np.diff(first, append=len(rows))
-    total = values.take(order[first], axis=0)
-    # Most rows occur once; only the others need adding up.
-    often = n > 1
-    if often.any():
-        repeated = values.take(order[np.repeat(often, n)], axis=0)
-        total[often] = np.add.reduceat(repeated, np.cumsum(n[often]) - n[often], axis=0)
-    return ordered[first], total
-
-
-def gradient_steps(weights: np.ndarray, squares: np.ndarray, prior: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
-    """One pass of gradient steps over tokens, scaled per table row by its past gradients."""
-    for i in range(0, len(classes), STEP_TOKENS):
-        part, wanted = rows[:, i : i + STEP_TOKENS], classes[i : i + STEP_TOKENS]
-        slope = class_scores(weights, prior, part)
-        np.exp(slope, out=slope)
-        slope /= slope.sum(axis=1, keepdims=True)
-        slope[np.arange(len(wanted)), wanted] -= 1
-        for r in part:
-            used, total = sums_by_row(slope, r)
-            squares[used] += np.einsum("ij,ij->i", total, total)
-            total *= (RATE / np.sqrt(squares[used] + 1))[:, None]
-            weights[used] -= total
+    pair = back[0] << np.uint64(21)
+    mixed = [back[0], pair + back[1], back[1], back[2], pair + back[2]]
+    return np.stack([hashed(m + np.uint64(i << 45), bits) for i, m in enumerate(mixed)])
+
+
+def decided(words: Vocabulary, weights: np.ndarray, rows: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All decisions for tokens with these features and leaves: the token's place, the side, the
+    log odds of that side, and the cells of the weights that bear on it."""
+    places, nodes, sides = words.tree.decisions(leaves)
+    odds, own = words.tree.odds.take(nodes), words.cells.take(nodes)
+    cells = [(r.take(places) ^ own).astype(np.int64) for r in rows]
+    for c in cells:
+        odds += weights.take(c)
+    return places, sides, odds * sides, cells
+
+
+def gradient_steps(words: Vocabulary, weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, leaves: np.ndarray) -> None:
+    """One pass of gradient steps over tokens, scaled per weight by its past gradients."""
+    for i in range(0, len(leaves), STEP_TOKENS):
+        _, sides, odds, cells = decided(words, weights, rows[:, i : i + STEP_TOKENS], leaves[i : i + STEP_TOKENS])
+        slope = sides / (1 + np.exp(np.minimum(odds, 80)))
+        square = slope * slope
+        slope *= np.float32(RATE)
+        for c in cells:
+            np.add.at(squares, c, square)
+            np.add.at(weights, c, slope / np.sqrt(squares.take(c)))
 
 
 def fit_weights(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
@@ -212,19 +255,19 @@ def fit_weights(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """
     spark = texts.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
-    weights = np.zeros((WEIGHT_ROWS, CLASSES), dtype=np.float32)
+    weights = np.zeros(1 << vocabulary.bits, dtype=np.float32)
 
     for number in range(FIT_ROUNDS):
         sent = spark.sparkContext.broadcast(weights)
 
         def steps(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             own, words, seen = sent.value.copy(), shared.value, 0
-            squares = np.zeros(WEIGHT_ROWS, dtype=np.float32)
+            squares = np.ones(len(own), dtype=np.float32)
             for batch in batches:
                 for i in range(0, batch.num_rows, ROWS):
                     t = tokenised(batch.column(0).slice(i, ROWS))
-                    _, classes, symbols = words.look_up(t)
-                    gradient_steps(own, squares, words.prior, features(symbols[t.word], t.bounds), classes[t.word])
+                    _, leaves, symbols = words.look_up(t)
+                    gradient_steps(words, own, squares, features(symbols[t.word], t.bounds, words.bits), leaves[t.word])
                     seen += len(t.word)
             if seen:
                 # Half precision is enough for an average, and halves what travels.
@@ -277,6 +320,16 @@ def frequent_words(counts: DataFrame, limit: int = FREQUENT_WORDS) -> pa.Table:
     return table.sort_by([("n", "descending"), ("hash", "ascending")])
 
 
+def shared_leaves(counts: DataFrame) -> np.ndarray:
+    """Words and tokens of every leaf that words share by ending and hash."""
+    per_ending = 1 << (min(SHARED_LEAVES, counts.count() // WORDS_PER_LEAF) // ENDINGS).bit_length()
+    leaf = F.col("ending") * per_ending + F.pmod("hash", F.lit(per_ending))
+    found = counts.groupBy(leaf.alias("leaf")).agg(F.count("*").alias("words"), F.sum("n").alias("tokens")).toArrow()
+    shared = np.zeros((2, ENDINGS * per_ending))
+    shared[:, found["leaf"].to_numpy()] = found["words"].to_numpy(), found["tokens"].to_numpy()
+    return shared
+
+
 def score_texts(
     documents: DataFrame, is_training: str, doc_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -296,8 +349,7 @@ def score_texts(
     )
     training = rows.where("training")
     counts = word_counts(training.select("text")).checkpoint()
-    endings = [tuple(r) for r in counts.groupBy("ending").agg(F.count("*"), F.sum("n")).collect()]
-    vocabulary = Vocabulary(frequent_words(counts), endings)
+    vocabulary = Vocabulary(frequent_words(counts), shared_leaves(counts))
     rounds = F.pmod(F.xxhash64("doc_id"), F.lit(FIT_ROUNDS))
     weights = fit_weights(training.select("text", rounds.alias("round")), vocabulary)
     sent = spark.sparkContext.broadcast((vocabulary, weights))
@@ -311,7 +363,7 @@ def score_texts(
 
     scored = rows.mapInArrow(
         score,
-        "doc_id long, training boolean, n_tokens long, n_known long, counted double, classed double, "
+        "doc_id long, training boolean, n_tokens long, n_known long, counted double, placed double, "
         "rare array<struct<hash:long,n:int>>",
     )
     scored = scored.withColumn("row", F.monotonically_increasing_id()).checkpoint()
@@ -327,23 +379,23 @@ def score_texts(
     return scored.drop("rare").join(known, "row", "left").select(
         "doc_id", "training", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), (counted - F.col("n_tokens") * norm).alias("base_score"),
-        (counted + F.col("classed")).alias("score"),
+        (counted + F.col("placed")).alias("score"),
     )
 
 
 def scored_batch(words: Vocabulary, weights: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
     """Scores of some texts as far as the frequent words tell, and their other words."""
     t = tokenised(batch.column(2))
-    count, classes, symbols = words.look_up(t)
+    count, leaves, symbols = words.look_up(t)
     word, first = t.word, t.bounds[:-1]
     term = np.log10(np.maximum(count, 0) + SMOOTHING)
-    rows, wanted = features(symbols[word], t.bounds), classes[word]
-    classed = np.empty(len(word))
+    rows, wanted = features(symbols[word], t.bounds, words.bits), leaves[word]
+    placed = np.empty(len(word))
     for i in range(0, len(word), STEP_TOKENS):
         part = wanted[i : i + STEP_TOKENS]
-        scores = class_scores(weights, words.prior, rows[:, i : i + STEP_TOKENS])
-        log = scores[np.arange(len(part)), part] - np.log(np.exp(scores).sum(axis=1))
-        classed[i : i + STEP_TOKENS] = log / np.log(10) - words.log_mass[part]
+        places, _, odds, _ = decided(words, weights, rows[:, i : i + STEP_TOKENS], part)
+        log = -np.bincount(places, np.logaddexp(0, -odds), len(part))
+        placed[i : i + STEP_TOKENS] = log / np.log(10) - words.log_mass[part]
     rare = np.flatnonzero(count[word] < 0)
     text = np.repeat(np.arange(batch.num_rows), np.diff(t.bounds))[rare]
     pair, n = np.unique(text * len(t.hashes) + word[rare], return_counts=True)
@@ -355,7 +407,7 @@ def scored_batch(words: Vocabulary, weights: np.ndarray, batch: pa.RecordBatch)
         [
             batch.column(0).cast(pa.int64()), batch.column(1), pa.array(np.diff(t.bounds)),
             pa.array(np.add.reduceat((count[word] > 0).astype(np.int64), first)), pa.array(np.add.reduceat(term[word], first)),
-            pa.array(np.add.reduceat(classed, first)), pa.ListArray.from_arrays(pa.array(at), pairs),
+            pa.array(np.add.reduceat(placed, first)), pa.ListArray.from_arrays(pa.array(at), pairs),
         ],
-        names=["doc_id", "training", "n_tokens", "n_known", "counted", "classed", "rare"],
+        names=["doc_id", "training", "n_tokens", "n_known", "counted", "placed", "rare"],
     )
