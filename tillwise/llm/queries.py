@@ -14,8 +14,10 @@ from tillwise.llm.maxent import score_texts
 from tillwise.llm.packing import pack_documents
 from tillwise.llm.pieces import with_decoded, with_pieces
 from tillwise.llm.simhash import near_duplicates
+from tillwise.llm.table_kmeans import cluster_vectors
 from tillwise.llm.token_files import read_token_file, write_token_file
 from tillwise.llm.token_totals import commit_changes, read_totals, with_token_counts
+from tillwise.llm.toxicity import learn_toxicity, toxicity
 from tillwise.llm.vector_graph import nearest_neighbours
 from tillwise.session import checkpoint_root, run_dir
 
@@ -110,3 +112,18 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model scores of all documents, learned from nine tenths of them."""
     scored = score_texts(table(spark, folder, "documents"), "crc32(cast(cast(doc_id as string) as binary)) % 10 <> 0")
     return scored.withColumn("held_out", ~F.col("training")).drop("training")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    documents = table(spark, folder, "documents")
+    model = learn_toxicity(documents, table(spark, folder, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 40 clusters of all embeddings after five rounds."""
+    found = cluster_vectors(table(spark, folder, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)).drop("centroid")
