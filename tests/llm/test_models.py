@@ -115,7 +115,7 @@ def test_toxicity_of_unseen_texts_and_misspelt_words(spark):
     model = learn_toxicity(documents, labels.where("doc_id is null or doc_id < 450"))
     scored = documents.where("doc_id >= 450").select("doc_id", toxicity(model, F.col("text")).alias("s")).collect()
     assert all((r.s >= 0.5) == (r.doc_id % 5 == 0) for r in scored) and len(scored) == 150
-    odd = [text(1, ["GRUMPFKOPFF"]), text(1, ["zwackell!"]), text(1, []), None, "", "12 !", "lo " * 800_000 + "grumpfkopf"]
+    odd = [text(1, ["GRUMPFKOPFF"]), text(1, ["zwackell!"]), text(1, []), None, "", "12 !", " ".join([text(1, [])] * 3000 + ["grumpfkopf"])]
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(odd)], "n int, text string")
     scores = [r.s for r in frame.select("n", toxicity(model, F.col("text")).alias("s")).orderBy("n").collect()]
     assert [s >= 0.5 for s in scores] == [True, True, False, False, False, False, True]
