@@ -253,8 +253,11 @@ def learn_toxicity(
         model = fitted(texts, np.array(toxic, dtype=float))
         yield pa.RecordBatch.from_pylist([{"odds": model.odds.tobytes(), "slope": float(model.slope), "offset": float(model.offset)}])
 
-    (row,) = sample.mapInArrow(fit, "odds binary, slope double, offset double").collect()
-    return ToxicityModel(np.frombuffer(row["odds"], dtype=np.float32), row["slope"], row["offset"])
+    found = sample.mapInArrow(fit, "odds binary, slope double, offset double").collect()
+    if not found:
+        # Spark runs no task over an empty sample.
+        return fitted([], np.zeros(0))
+    return ToxicityModel(np.frombuffer(found[0]["odds"], dtype=np.float32), found[0]["slope"], found[0]["offset"])
 
 
 def toxicity(model: ToxicityModel, text: Column) -> Column:
