@@ -14,6 +14,7 @@ from tillwise.plans import (
     hypothesis_sql,
     marts_sql,
     promo_sql,
+    retention_sql,
     rfm_sql,
     segments_sql,
     stores_sql,
@@ -59,6 +60,10 @@ CASES = [
     ("purchase_interval_by_segment", segments_sql.PURCHASE_INTERVAL_BY_SEGMENT_SQL, ["segment"]),
     ("quarterly_segments", segments_sql.QUARTERLY_SEGMENTS_SQL, ["customer_id", "quarter_index"]),
     ("segment_migration", segments_sql.SEGMENT_MIGRATION_SQL, ["quarter_index", "from_segment", "to_segment"]),
+    ("cohort_retention", retention_sql.COHORT_RETENTION_SQL, ["cohort_month", "months_since"]),
+    ("promotion_uplift_by_segment", retention_sql.PROMOTION_UPLIFT_SQL, ["segment", "promotion_type"]),
+    ("product_affinity", retention_sql.PRODUCT_AFFINITY_SQL, ["product_a", "product_b"]),
+    ("corrected_segmentation_job", retention_sql.CORRECTED_SEGMENTATION_SQL, ["customer_id"]),
     ("customer_income", hypothesis_sql.CUSTOMER_INCOME_SQL, ["customer_id"]),
     ("income_quartile_groups", hypothesis_sql.INCOME_QUARTILE_GROUPS_SQL, ["customer_id"]),
     ("winsorised_monetary", hypothesis_sql.WINSORISED_MONETARY_SQL, ["customer_id"]),

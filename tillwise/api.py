@@ -1,8 +1,9 @@
 """Named results over a folder of landed tables.
 
 Each function takes a SparkSession and the folder holding `txn_log.parquet`
-(and, where named, `txn_resend.parquet`, `store_ref.parquet`) and returns a lazy
-DataFrame. Jobs that also write tables live in `tillwise.plans.jobs`.
+(and, where named, `txn_resend.parquet`, `store_ref.parquet`) and returns a
+DataFrame. Those that also write tables put them into the lasting folder of their input
+(`tillwise.session.tables_dir`), where the next call replaces them; jobs live in `tillwise.plans.jobs`.
 """
 
 from __future__ import annotations
@@ -10,10 +11,28 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tillwise.plans import churn, cleaning, clustering, customers, hypothesis, jobs, promo, resend, rfm, segments, stores
-from tillwise.session import run_dir, saved
+from pyspark.sql import functions as F
+
+from tillwise.plans import (
+    affinity,
+    churn,
+    cleaning,
+    clustering,
+    customers,
+    hypothesis,
+    jobs,
+    promo,
+    report,
+    resend,
+    retention,
+    rfm,
+    segments,
+    stores,
+)
+from tillwise.session import run_dir, saved, tables_dir
 from tillwise.sources import landing
+from tillwise.sources.csv_exports import read_csv_exports
+from tillwise.sources.tables import replace_table
 from tillwise.streaming import purchases as live
 
 
@@ -25,7 +44,13 @@ def _purchases(spark: SparkSession, source_dir: str, extra: list[str] = ()) -> D
 
 
 def clean_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _purchases(spark, source_dir)
+    """Write the cleaned purchase table, the quarantine list and the load report; return the purchases."""
+    return jobs.write_clean_purchases(spark, source_dir, tables_dir(spark, source_dir), replace=True)
+
+
+def load_csv_exports(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Like `clean_purchases`, for a folder of CSV exports."""
+    return jobs.write_cleaned_log(spark, read_csv_exports(spark, csv_dir), tables_dir(spark, csv_dir), replace=True)
 
 
 def normalise_gender(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,7 +78,8 @@ def load_validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantined_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaning.quarantined_purchases(landing.read_txn_log(spark, source_dir))
+    found = cleaning.quarantined_purchases(landing.read_txn_log(spark, source_dir))
+    return replace_table(found, tables_dir(spark, source_dir), "quarantined_purchases")
 
 
 def load_audit_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -215,6 +241,18 @@ def quarterly_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return segments.quarterly_segments(_purchases(spark, source_dir))
 
 
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return retention.cohort_retention(_purchases(spark, source_dir))
+
+
+def promotion_uplift_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return retention.promotion_uplift(_purchases(spark, source_dir), rfm_scores(spark, source_dir))
+
+
+def product_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return affinity.product_affinity(landing.read_txn_log(spark, source_dir))
+
+
 def segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     return segments.segment_migration(quarterly_segments(spark, source_dir))
 
@@ -286,13 +324,35 @@ def hypothesis_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.hypothesis_run(spark, source_dir, run_dir(spark, "hypothesis", source_dir))
 
 
+def full_analysis_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.full_analysis_run(spark, source_dir, _lasting(spark, source_dir, "full_analysis"))
+
+
+def churn_prediction_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.churn_prediction_run(_purchases(spark, source_dir), _lasting(spark, source_dir, "churn_prediction"))
+
+
+def corrected_segmentation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    log, feed = landing.read_txn_log(spark, source_dir), landing.read_txn_resend(spark, source_dir)
+    return jobs.corrected_segmentation_run(log, feed, tables_dir(spark, source_dir))
+
+
+def _lasting(spark: SparkSession, source_dir: str, name: str) -> str:
+    """A folder of its own among the lasting tables of an input."""
+    return os.path.join(tables_dir(spark, source_dir), name)
+
+
 def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    return jobs.dashboard_refresh(spark, source_dir, run_dir(spark, "dashboard", source_dir))
+    return jobs.dashboard_refresh(spark, source_dir, _lasting(spark, source_dir, "dashboard"))
+
+
+def dashboard_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.dashboard_totals(spark, source_dir, _lasting(spark, source_dir, "dashboard"))
 
 
 def _mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     table = jobs.DashboardTables(_purchases(spark, source_dir)).build(name)
-    return jobs.write_mart(spark, table, run_dir(spark, "dashboard", source_dir), name)
+    return replace_table(table, _lasting(spark, source_dir, "dashboard"), name)
 
 
 def mart_age_group(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -335,14 +395,34 @@ def mart_revenue_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     return _mart(spark, source_dir, "mart_revenue_labels")
 
 
+def analysis_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All headline summaries in reading order, from one read of the log."""
+    purchases = saved(_purchases(spark, source_dir))
+    attributes, tiers = saved(customers.customer_attributes(purchases)), saved(promo.customer_promo_tier(purchases))
+    scores = saved(rfm.rfm_scores(rfm.customer_rfm(purchases)))
+    flags = scores.select("customer_id", (F.col("recency_days") > churn.FIXED_DAYS).alias("churn_flag"))
+    return report.analysis_report(
+        {
+            "gender_summary": customers.gender_summary(attributes),
+            "age_bin_summary": customers.age_bin_summary(attributes),
+            "store_revenue": stores.store_revenue(purchases),
+            "rfm_segment_summary": rfm.rfm_segment_summary(scores),
+            "promo_summary": promo.promo_summary(purchases),
+            "promo_tier_summary": promo.promo_tier_summary(tiers),
+            "churn_by_segment": churn.churn_by_segment(scores),
+            "churn_by_store": churn.churn_breakdown(flags, attributes, "store_location", "Unknown"),
+            "churn_by_gender": churn.churn_breakdown(flags, attributes, "gender", "Other/Unknown"),
+            "churn_by_age_bin": churn.churn_breakdown(flags, attributes, "age_bin", customers.UNKNOWN_AGE, extra=["bin_order"]),
+        }
+    )
+
+
 # --- resend feed --------------------------------------------------------------------
 
 
 def merge_resend_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
-    path = run_dir(spark, "purchase_table", source_dir)
-    return resend.merged_purchases(
-        spark, landing.read_txn_log(spark, source_dir), landing.read_txn_resend(spark, source_dir), path
-    )
+    log, feed = landing.read_txn_log(spark, source_dir), landing.read_txn_resend(spark, source_dir)
+    return resend.merged_purchases(log, feed, tables_dir(spark, source_dir))
 
 
 def voided_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -409,6 +489,10 @@ def cluster_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
     return clustering.cluster_centroids(customer_pca(spark, source_dir))
 
 
+def named_cluster_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clustering.named_cluster_centroids(customer_pca(spark, source_dir), rfm_scores(spark, source_dir))
+
+
 def cluster_hulls(spark: SparkSession, source_dir: str) -> DataFrame:
     return clustering.cluster_hulls(customer_pca(spark, source_dir))
 
@@ -443,22 +527,22 @@ _LOG_FILES = "txn_log*.parquet"
 
 
 def stream_ingest_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the ingest stream over the landed log files, then read the purchase table."""
-    base = run_dir(spark, "stream_ingest", source_dir)
+    """Run the ingest stream over log files that landed since the last call, then read the purchase table."""
+    base = _lasting(spark, source_dir, "stream_ingest")
     table = os.path.join(base, "purchases")
     live.ingest_purchases(spark, source_dir, table, os.path.join(base, "_checkpoint"), _LOG_FILES)
     return live.read_ingested(spark, table)
 
 
 def stream_daily_store_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    base = run_dir(spark, "stream_store_day", source_dir)
+    base = _lasting(spark, source_dir, "stream_store_day")
     updates = os.path.join(base, "updates")
     live.update_daily_store_revenue(spark, source_dir, updates, os.path.join(base, "_checkpoint"), _LOG_FILES)
     return live.latest_rows(spark, updates, ["store_location", "day"], ["purchases", "revenue"])
 
 
 def stream_customer_recency(spark: SparkSession, source_dir: str) -> DataFrame:
-    base = run_dir(spark, "stream_customer", source_dir)
+    base = _lasting(spark, source_dir, "stream_customer")
     updates = os.path.join(base, "updates")
     live.update_customer_recency(spark, source_dir, updates, os.path.join(base, "_checkpoint"), _LOG_FILES)
     return live.latest_rows(spark, updates, ["customer_id"], ["last_purchase", "purchases", "revenue"])

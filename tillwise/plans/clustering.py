@@ -346,6 +346,12 @@ def cluster_centroids(pca: DataFrame) -> DataFrame:
     return per.select("cluster", F.concat(F.lit("Cluster "), F.col("cluster").cast("string")).alias("label"), "size", "pc1", "pc2")
 
 
+def named_cluster_centroids(pca: DataFrame, scores: DataFrame) -> DataFrame:
+    """Cluster centres named by the segment most common among their customers."""
+    names = cluster_majority_segment(pca, scores).select("cluster", "segment")
+    return cluster_centroids(pca).join(names, "cluster").select("cluster", "segment", "size", "pc1", "pc2")
+
+
 def cluster_hulls(pca: DataFrame) -> DataFrame:
     return convex_hulls(pca, "cluster", "pc1", "pc2", min_points=3)
 

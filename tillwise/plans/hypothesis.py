@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.functions.distributions import f_upper, normal_upper, t_two_sided, t_upper
+from tillwise.functions.money import money_total
 from tillwise.operators.ranking import group_quantiles, quantiles, value_ranks
 from tillwise.plans.rfm import rfm_base
 
@@ -35,7 +36,7 @@ def customer_income(purchases: DataFrame) -> DataFrame:
     """
     base = rfm_base(purchases)
     spend = base.groupBy("customer_id").agg(
-        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("monetary"), F.count(F.lit(1)).alias("frequency")
+        money_total().alias("monetary"), F.count(F.lit(1)).alias("frequency")
     )
     finite_income = base.where(~F.isnan("customer_income") & (F.abs("customer_income") < float("inf")))
     medians = group_quantiles(finite_income, ["customer_id"], "customer_income", [0.5], ["customer_income"])

@@ -7,22 +7,40 @@ from the raw log) and makes every result of the run come from the same snapshot.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.plans import churn, cleaning, clustering, customers, hypothesis, marts, promo, rfm
+from tillwise.plans import (
+    churn,
+    churn_model,
+    cleaning,
+    clustering,
+    customers,
+    hypothesis,
+    marts,
+    promo,
+    resend,
+    retention,
+    rfm,
+    stores,
+)
+from tillwise.session import saved
 from tillwise.sources import landing
-from tillwise.sources.tables import read_table, write_table, write_tables
+from tillwise.sources.tables import read_table, replace_table, write_table, write_tables
 
 PURCHASES = "purchases"
 
 
-def write_clean_purchases(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+def write_clean_purchases(spark: SparkSession, source_dir: str, out_dir: str, replace: bool = False) -> DataFrame:
     """Clean the log, write the purchase table, the quarantine list and the load report;
     return the written purchase table."""
-    log = landing.read_txn_log(spark, source_dir)
+    return write_cleaned_log(spark, landing.read_txn_log(spark, source_dir), out_dir, replace)
+
+
+def write_cleaned_log(spark: SparkSession, log: DataFrame, out_dir: str, replace: bool = False) -> DataFrame:
+    """`write_clean_purchases` for a log that is read already."""
     write_tables(
         {
             PURCHASES: cleaning.clean_purchases(log),
@@ -30,6 +48,7 @@ def write_clean_purchases(spark: SparkSession, source_dir: str, out_dir: str) ->
             "load_validation_report": cleaning.load_validation_report(log),
         },
         out_dir,
+        replace=replace,
     )
     return read_table(spark, out_dir, PURCHASES)
 
@@ -153,15 +172,111 @@ def dashboard_tables(purchases: DataFrame) -> dict[str, DataFrame]:
 
 
 def dashboard_refresh(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
-    """Rebuild every dashboard table from the raw log; returns (table, rows) per table written."""
-    purchases = write_clean_purchases(spark, source_dir, out_dir)
-    rows = write_tables(dashboard_tables(purchases), out_dir, lambda name: read_table(spark, out_dir, name).count())
+    """Rebuild every dashboard table from the raw log, in place of earlier ones; returns (table, rows)
+    per table written."""
+    purchases = write_clean_purchases(spark, source_dir, out_dir, replace=True)
+    count = lambda name: read_table(spark, out_dir, name).count()
+    rows = write_tables(dashboard_tables(purchases), out_dir, count, replace=True)
     return spark.createDataFrame(list(rows.items()), "table string, rows bigint")
 
 
-def write_mart(spark: SparkSession, df: DataFrame, out_dir: str, name: str) -> DataFrame:
-    """Write one dashboard table into a run folder and return it as written."""
-    return _write_and_read(spark, df, out_dir, name)
+# Published dashboard tables, each with the column that counts its customers or transactions.
+COUNT_COLUMNS = {
+    "mart_age_group": "age_bin_customers_number",
+    "mart_gender": "gender_customers_number",
+    "mart_promotion": "total_transactions",
+    "mart_store_promotion": "total_transactions",
+    "mart_promo_segment": "promotion_number_of_customers",
+    "mart_rfm_segment": "rfm_number_of_customers",
+    "mart_segment_churn": "number_of_customers",
+    "mart_store_churn": "number_of_customers",
+    "mart_age_churn": "number_of_customers",
+}
+
+
+def dashboard_totals(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+    """Publish the dashboard tables, then read them back: rows and total count of each."""
+    dashboard_refresh(spark, source_dir, out_dir)
+    totals = [
+        read_table(spark, out_dir, name).agg(
+            F.lit(name).alias("mart"), F.count("*").alias("rows"), F.coalesce(F.sum(count), F.lit(0)).cast("long").alias("total")
+        )
+        for name, count in COUNT_COLUMNS.items()
+    ]
+    return reduce(DataFrame.unionByName, totals)
+
+
+def churn_prediction_run(purchases: DataFrame, out_dir: str) -> DataFrame:
+    """Write today's churn probabilities and the model's quality; return the tested probabilities."""
+    tested, today = churn_model.churn_predictions(purchases)
+    tested = replace_table(tested, out_dir, "tested_churn_probabilities")
+    replace_table(today, out_dir, "churn_probabilities")
+    quality = [(s, churn_model.ranking_quality(tested, s)) for s in ("churn_probability", "days_since_last")]
+    replace_table(tested.sparkSession.createDataFrame(quality, "score string, ranking_quality double"), out_dir, "churn_model_quality")
+    return tested
+
+
+def corrected_segmentation_run(log: DataFrame, resend_feed: DataFrame, out_dir: str) -> DataFrame:
+    """Score customers before and after corrections; write and return both states side by side."""
+    corrected = resend.latest_candidates(log, resend_feed).where(~F.col("is_void"))
+    before = retention.scored_state(cleaning.clean_purchases(log))
+    return replace_table(retention.changed_customers(before, retention.scored_state(corrected)), out_dir, "corrected_customers")
+
+
+def full_analysis_run(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+    """Every analysis over one state of the log; returns the customer table.
+
+    The purchase table is written first and everything else derives from it; all tables that
+    name clusters use the labels of one clustering run. Earlier tables in `out_dir` are replaced.
+    """
+    purchases = write_clean_purchases(spark, source_dir, out_dir, replace=True)
+    attributes, tiers = saved(customers.customer_attributes(purchases)), saved(promo.customer_promo_tier(purchases))
+    customer_table = saved(rfm.customer_rfm(purchases))
+    scores, flags = saved(rfm.rfm_scores(customer_table)), churn.churn_flags(customer_table)
+    income = saved(hypothesis.customer_income(purchases))
+    run = clustering.ClusterRun(spark, clustering.cluster_features(scores, tiers))
+    labelled = saved(run.customer_clusters())
+    pca = saved(run.customer_pca(labelled))
+
+    mean_flags = churn.churn_flags_mean(customer_table).select("customer_id", "churn_flag", "days_over_churn", "est_churn_date")
+    everyone = (
+        scores.select("customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score", "segment")
+        .join(tiers.select("customer_id", "promo_txn_rate", "promo_segment"), "customer_id", "left")
+        .join(mean_flags, "customer_id", "left")
+        .join(attributes.select("customer_id", "gender", "age_bin", "store_location"), "customer_id", "left")
+        .join(income.select("customer_id", "customer_income"), "customer_id", "left")
+        .join(labelled.select("customer_id", "cluster"), "customer_id", "left")
+    )
+    breakdown = lambda key, default, *extra: churn.churn_breakdown(flags, attributes, key, default, extra=list(extra))
+    results = {
+        "customers": everyone,
+        "gender_summary": customers.gender_summary(attributes),
+        "age_bin_summary": customers.age_bin_summary(attributes),
+        "store_revenue": stores.store_revenue(purchases),
+        "promo_summary": promo.promo_summary(purchases),
+        "promo_by_store": promo.promo_by_store(purchases),
+        "promo_tier_summary": promo.promo_tier_summary(tiers),
+        "rfm_segment_summary": rfm.rfm_segment_summary(scores),
+        "churn_overall": churn.churn_overall(scores),
+        "churn_by_segment": churn.churn_by_segment(scores),
+        "churn_by_store": breakdown("store_location", "Unknown"),
+        "churn_by_gender": breakdown("gender", "Other/Unknown"),
+        "churn_by_age_bin": breakdown("age_bin", customers.UNKNOWN_AGE, "bin_order"),
+        "churn_by_promo_tier": churn.churn_breakdown(flags, tiers, "promo_segment", None),
+        "churn_by_cluster": churn.churn_by_cluster(labelled, customer_table),
+        "hypothesis_tidy": hypothesis.hypothesis_tidy(income),
+        "k_curve": spark.createDataFrame(run.k_curve()),
+        "gap_statistic": spark.createDataFrame(run.gap_statistic()),
+        "k_decision": spark.createDataFrame([run.k_decision()]),
+        "customer_pca": pca,
+        "pca_variance": run.pca_variance(),
+        "cluster_profile_raw": clustering.cluster_profile_raw(labelled),
+        "cluster_profile_z": clustering.cluster_profile_z(labelled, run.scaled),
+        "cluster_centroids": clustering.named_cluster_centroids(pca, scores),
+        "cluster_hulls": clustering.cluster_hulls(pca),
+    }
+    write_tables(results, out_dir, replace=True)
+    return read_table(spark, out_dir, "customers")
 
 
 def clustering_run(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:

@@ -30,11 +30,16 @@ def mart_gender(genders: DataFrame) -> DataFrame:
     )
 
 
+def whole_dollars(total: str):
+    """A total in whole dollars; null if it exceeds a long, which only mistyped amounts reach."""
+    return F.bround(total, 0).try_cast("long")
+
+
 def mart_promotion(summary: DataFrame) -> DataFrame:
     return summary.select(
         "promotion_type",
         F.col("txns").alias("total_transactions"),
-        F.bround("total_revenue", 0).cast("long").alias("total_revenue"),
+        whole_dollars("total_revenue").alias("total_revenue"),
         F.col("pct_txns").alias("total_transactions_pct"),
         F.col("pct_revenue").alias("total_revenue_pct"),
     )
@@ -45,7 +50,7 @@ def mart_store_promotion(by_store: DataFrame) -> DataFrame:
         "store_location",
         "promotion_type",
         F.col("txns").alias("total_transactions"),
-        F.bround("total_revenue", 0).cast("long").alias("total_revenue"),
+        whole_dollars("total_revenue").alias("total_revenue"),
         F.col("pct_txns_in_store").alias("total_transactions_pct"),
         F.col("pct_revenue_in_store").alias("total_revenue_pct"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import text
+from tillwise.functions.money import money_total
 from tillwise.operators.ranking import with_tiles
 from tillwise.plans.customers import share_pct
 
@@ -15,18 +16,6 @@ LIGHT = "Light Promotion User"
 TERTILE_NAMES = {1: "Light", 2: "Medium", 3: "Heavy"}
 
 
-def money_total(revenue: str = "revenue") -> F.Column:
-    """Sum of revenue that does not depend on the order rows are added in: each value below
-    1e15 is taken to six decimals and added exactly, then shown as a double (0 when none).
-    Larger values, which only mistyped amounts reach, are added as doubles.
-
-    Shares and whole-dollar totals rounded from it are then the same on every run.
-    """
-    usual = F.abs(F.col(revenue)) < 1e15
-    exact = F.sum(F.when(usual, F.col(revenue)).cast("decimal(28,6)")).cast("double")
-    return F.coalesce(exact, F.lit(0.0)) + F.coalesce(F.sum(F.when(~usual, F.col(revenue))), F.lit(0.0))
-
-
 def promo_summary(purchases: DataFrame) -> DataFrame:
     """Purchases and revenue per cleaned promotion type, with shares of all purchases and revenue."""
     per_type = purchases.groupBy("promotion_type").agg(F.count(F.lit(1)).alias("txns"), money_total().alias("total_revenue"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.money import money_total
 from tillwise.operators.ranking import with_many_tiles
 from tillwise.plans.customers import share_pct
 from tillwise.session import saved
@@ -30,7 +31,7 @@ def customer_rfm(purchases: DataFrame, positive_only: bool = False) -> DataFrame
     per_customer = base.groupBy("customer_id").agg(
         F.max(F.to_date("transaction_ts")).alias("last_purchase"),
         F.count(F.lit(1)).alias("frequency"),
-        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("monetary"),
+        money_total().alias("monetary"),
     )
     return rfm_from_totals(per_customer)
 

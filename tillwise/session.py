@@ -61,15 +61,28 @@ def output_root(spark: SparkSession) -> str:
     return os.path.join(checkpoint_root(spark), "tillwise-tables")
 
 
+def input_tag(source_dir: str) -> str:
+    """Short name for an input folder."""
+    return hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+
+
+def tables_dir(spark: SparkSession, source_dir: str) -> str:
+    """The lasting folder of the tables derived from one input folder.
+
+    It is the same in every session with the same settings, so that a later session or a
+    dashboard finds the tables there; a new run replaces them.
+    """
+    return os.path.join(output_root(spark), "current", input_tag(source_dir))
+
+
 def run_dir(spark: SparkSession, job: str, source_dir: str) -> str:
     """A new output folder for one run of a job over one input folder.
 
     `<output root>/<job>/<input tag>/<run id>`: every run writes to a folder of its own,
     so a run never replaces or deletes what an earlier run wrote.
     """
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
     run_id = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
-    return os.path.join(output_root(spark), job, tag, run_id)
+    return os.path.join(output_root(spark), job, input_tag(source_dir), run_id)
 
 
 def ship_package(spark: SparkSession) -> None:
