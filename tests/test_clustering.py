@@ -169,3 +169,56 @@ def test_promotion_totals_survive_an_extreme_amount(spark):
     rows = [("BOGO", 0.1), ("BOGO", 0.2), ("None", 1e35), ("None", 1.0)]
     found = promo.promo_summary(spark.createDataFrame(rows, "promotion_type string, revenue double"))
     assert {r.promotion_type: r.total_revenue for r in found.collect()} == {"BOGO": 0.3, "None": 1e35}
+
+
+def _features(spark, x):
+    return spark.createDataFrame([(i, *map(float, row)) for i, row in enumerate(x)], "customer_id long, " + ", ".join(f"{f} double" for f in clustering.FEATURES))
+
+
+def test_k_curve_silhouettes_are_close_to_exact_ones(spark):
+    rng = np.random.default_rng(5)
+    x = np.column_stack([rng.integers(1, 6, (900, 3)), rng.random(900)])
+    run = clustering.ClusterRun(spark, _features(spark, x), n_starts=10, anchor_cap=300)
+    curve, fits = run.k_curve().set_index("k"), run.curve_fits()
+    z = (x - x.mean(0)) / x.std(0, ddof=1)
+    for k in (2, 5, 10):
+        lab = dispersion.labels_for(z, fits[k]["centres"])
+        assert abs(curve.silhouette[k] - _brute_silhouette(z, lab)) < 0.01
+        assert abs(curve.wss[k] - ((z - fits[k]["centres"][lab]) ** 2).sum()) < 1e-6
+
+
+def test_k_curve_with_few_or_no_customers(spark):
+    for n in (0, 1, 3, 6):
+        x = [[1 + i % 5, 1, 1 + i % 3, i / 10] for i in range(n)]
+        curve = clustering.ClusterRun(spark, _features(spark, x), n_starts=3).k_curve()
+        assert list(curve.k) == list(range(2, 11)) and np.isfinite(curve.to_numpy(dtype=float)).all()
+        assert all(w < 1e-9 for k, w in zip(curve.k, curve.wss) if k >= n)
+
+
+def test_cluster_tables_describe_the_same_customers(spark):
+    rng = np.random.default_rng(9)
+    x = np.vstack([np.column_stack([rng.integers(a, a + 2, (60, 3)), rng.random(60) / 5 + a / 8]) for a in (1, 4)])
+    run = clustering.ClusterRun(spark, _features(spark, x), n_starts=5, gap_refs=5, gap_starts=3)
+    clusters = run.customer_clusters()
+    scaled = run.scaled.toPandas().set_index("customer_id").sort_index()
+    label = clusters.toPandas().set_index("customer_id").cluster.sort_index().to_numpy()
+    assert np.allclose(scaled.to_numpy(), (x - x.mean(0)) / x.std(0, ddof=1))
+    pca = run.customer_pca(clusters).toPandas().set_index("customer_id").sort_index()
+    u, s, _ = np.linalg.svd(scaled.to_numpy(), full_matrices=False)
+    for j, name in enumerate(["pc1", "pc2"]):
+        assert np.allclose(np.abs(pca[name]), np.abs(u[:, j] * s[j]), atol=1e-6)
+    variance = {r.component: r.pct_variance for r in run.pca_variance().collect()}
+    assert variance == {j + 1: round(100 * s[j] ** 2 / (s**2).sum(), 1) for j in range(2)}
+    scores = spark.createDataFrame([(i, "Loyal" if i < 40 or i > 100 else "Mixed") for i in range(120)], "customer_id long, segment string")
+    raw = {r.cluster: r for r in clustering.cluster_profile_raw(clusters).collect()}
+    z = {r.cluster: r for r in clustering.cluster_profile_z(clusters, run.scaled).collect()}
+    named = {r.cluster: r for r in clustering.named_cluster_centroids(run.customer_pca(clusters), scores).collect()}
+    segment = np.array(["Loyal" if i < 40 or i > 100 else "Mixed" for i in range(120)])
+    for c in set(label):
+        own = label == c
+        assert raw[c]["size"] == named[c]["size"] == own.sum()
+        assert np.allclose([raw[c].r, raw[c].f, raw[c].m, raw[c].promo_txn], x[own].mean(0))
+        assert np.allclose([z[c].r, z[c].f, z[c].m, z[c].promo_txn], scaled.to_numpy()[own].mean(0))
+        assert np.allclose([named[c].pc1, named[c].pc2], [pca.pc1[own].mean(), pca.pc2[own].mean()])
+        names, n = np.unique(segment[own], return_counts=True)
+        assert named[c].segment == names[n.argmax()]

@@ -125,37 +125,56 @@ class ClusterRun:
     def curve_fits(self) -> dict[int, dict]:
         """Best of `n_starts` starts for each K in 2..10.
 
-        The starts run on a summary of all customers: the mean promotion rate of each step of its
-        range, per combination of the three scores. The best one of each K then goes on over the
-        exact feature vectors until its centres stand still."""
+        The starts run on the summary of all customers. The best one of each K then goes on over the
+        exact feature vectors until its centres stand still. A summary of fewer than K points gives the
+        K most frequent vectors as the start; with fewer than K vectors, each is a cluster of its own."""
+
+        def run():
+            found = kmeans.fit_summaries(self.summary(), D, CURVE_KS, self.n_starts, SEEDS["curve"], parts=5)
+            starts = {(0, k, 0): found[(0, k)] for k in CURVE_KS if (0, k) in found}
+            if len(starts) < len(CURVE_KS):
+                xs = kmeans.coords(D)
+                top = self.points.orderBy(F.desc("w"), *xs).limit(max(CURVE_KS)).select(*xs).collect()
+                if not top:
+                    return {}
+                vectors = np.array(top, dtype=float)
+                starts |= {(0, n, 0): vectors[:n] for n in range(1, len(top) + 1) if (0, n, 0) not in starts}
+            fits = {k: fit for (_, k, _), fit in kmeans.lloyd_many(self.points, D, starts).items()}
+            return {k: fits[min(k, max(fits))] for k in CURVE_KS}
+
+        return self._once("curve", run)
+
+    def _distinct_fits(self) -> dict[int, dict]:
+        """Curve fits by their number of clusters, which is below K if there are fewer vectors."""
+        return {len(f["centres"]): f for f in self.curve_fits().values()}
+
+    def summary(self) -> DataFrame:
+        """All customers as at most 125 * (RATE_STEPS + 1) weighted points, however many they are: the
+        mean promotion rate of each step of its range, per combination of the three scores."""
 
         def run():
             *scores, rate = kmeans.coords(D)
             side = self.points.agg(F.max(rate) - F.min(rate)).first()[0] or 1.0
             step = F.floor(F.col(rate) * F.lit(RATE_STEPS / side)).alias("step")
             mean = F.sum(F.col("w") * F.col(rate)) / F.sum("w")
-            summary = self.points.groupBy("g", *scores, step).agg(mean.alias(rate), F.sum("w").alias("w"))
-            found = kmeans.fit_summaries(summary, D, CURVE_KS, self.n_starts, SEEDS["curve"], parts=5)
-            starts = {(g, k, 0): centres for (g, k), centres in found.items()}
-            return {k: fit for (_, k), fit in kmeans.best_fits(kmeans.lloyd_many(self.points, D, starts)).items()}
+            return saved(self.points.groupBy("g", *scores, step).agg(mean.alias(rate), F.sum("w").alias("w")).drop("step"))
 
-        return self._once("curve", run)
+        return self._once("summary", run)
 
     def _anchor_blocks(self) -> tuple[DataFrame, int]:
-        """Distinct points numbered 0..m-1 in coordinate order and cut into blocks of at most
+        """Points of the summary numbered 0..m-1 in coordinate order and cut into blocks of at most
         `anchor_cap`; checkpointed so every pass sees the same blocks."""
 
         def run():
-            numbered, m = ranking.ordered_prefix(self.points, kmeans.coords(D), out="_pos")
+            numbered, m = ranking.ordered_prefix(self.summary(), kmeans.coords(D), out="_pos")
             blocks = numbered.withColumn("_block", F.floor(F.col("_pos") / F.lit(self.anchor_cap)).cast("long"))
             return saved(blocks), int(m)
 
         return self._once("blocks", run)
 
     def _each_anchor_block(self):
-        """Yield (coordinates, weights) of every block of distinct points in turn. Each block
-        is broadcast to one pass over all points, so the exact all-pairs sums cost
-        ceil(m / anchor_cap) passes while no task or the driver holds more than one block."""
+        """Yield (coordinates, weights) of every block of the summary in turn. Each block is
+        broadcast to one pass over the summary, whose size does not grow with the customers."""
         blocks, m = self._anchor_blocks()
         xs = kmeans.coords(D)
         for b in range(math.ceil(m / self.anchor_cap)):
@@ -166,31 +185,34 @@ class ClusterRun:
             )
 
     def _silhouettes(self) -> dict[int, float]:
-        """Exact mean silhouette over every customer for each curve fit."""
-        fits = self.curve_fits()
+        """Mean silhouette of each curve fit, every customer standing at its point of the summary."""
+        fits = self._distinct_fits()
         centres = {(0, k): f["centres"] for k, f in fits.items()}
-        total = {k: 0.0 for k in fits}
-        weight = 0.0
+        total, weight = {k: 0.0 for k in fits}, 0.0
+        sizes = {k: np.zeros(len(f["centres"])) for k, f in fits.items()}
+        for ax, aw in self._each_anchor_block():
+            for k, f in fits.items():
+                sizes[k] += np.bincount(dispersion.labels_for(ax, f["centres"]), aw, len(sizes[k]))
         for ax, aw in self._each_anchor_block():
-            sums = dispersion.anchor_sums(self.points, D, centres, {0: ax}, own_only=False).toPandas()
+            sums = dispersion.anchor_sums(self.summary(), D, centres, {0: ax}, own_only=False).toPandas()
             for k, f in fits.items():
                 part = sums[sums["k"] == k]
                 mat = np.zeros((len(ax), k))
                 mat[part["aid"].to_numpy(), part["c"].to_numpy()] = part["s"].to_numpy()
                 lab = dispersion.labels_for(ax, f["centres"])
-                total[k] += dispersion.mean_silhouette(mat, aw, f["sizes"], lab) * aw.sum()
+                total[k] += dispersion.mean_silhouette(mat, aw, sizes[k], lab) * aw.sum()
             weight += aw.sum()
         return {k: (v / weight if weight > 0 else 0.0) for k, v in total.items()}
 
     def _data_log_dispersion(self, centres: dict[int, np.ndarray]) -> dict[int, float]:
-        """Exact log W of the data for each K: every distinct point is an anchor once, so the
+        """log W of the summarised data for each K: every point is an anchor once, so the
         weighted distance sums of anchors to their own cluster add up to the cluster's sum of
         pairwise distances, and the anchors' weights to its size."""
         keyed = {(0, k): c for k, c in centres.items()}
         pair_sum = {k: np.zeros(len(c)) for k, c in centres.items()}
         size = {k: np.zeros(len(c)) for k, c in centres.items()}
         for ax, aw in self._each_anchor_block():
-            own = dispersion.anchor_sums(self.points, D, keyed, {0: ax}, own_only=True).toPandas()
+            own = dispersion.anchor_sums(self.summary(), D, keyed, {0: ax}, own_only=True).toPandas()
             for k, c in centres.items():
                 part = own[own["k"] == k]
                 s = np.zeros(len(ax))
@@ -207,25 +229,31 @@ class ClusterRun:
 
     def k_curve(self) -> pd.DataFrame:
         def run():
-            fits, sil = self.curve_fits(), self._silhouettes()
-            return pd.DataFrame({"k": CURVE_KS, "wss": [fits[k]["cost"] for k in CURVE_KS], "silhouette": [sil[k] for k in CURVE_KS]})
+            # Without customers every curve is flat.
+            fits, sil = self.curve_fits(), self._silhouettes() if self.n else {}
+            wss = [fits[k]["cost"] if fits else 0.0 for k in CURVE_KS]
+            silhouettes = [sil[len(fits[k]["centres"])] if fits else 0.0 for k in CURVE_KS]
+            return pd.DataFrame({"k": CURVE_KS, "wss": wss, "silhouette": silhouettes})
 
         return self._once("k_curve", run)
 
     def k_curve_sampled(self, sample_size: int = 3000) -> pd.DataFrame:
         def run():
-            fits = self.curve_fits()
+            if not self.n:
+                return self.k_curve()
+            curve, fits = self.curve_fits(), self._distinct_fits()
             cand = self._candidates(SEEDS["curve"] + 1, sample_size)
             centres = {(0, k): f["centres"] for k, f in fits.items()}
             sums = dispersion.anchor_sums(self.points, D, centres, {0: cand}, own_only=False).toPandas()
-            sil = []
-            for k in CURVE_KS:
+            sil = {}
+            for k, fit in fits.items():
                 part = sums[sums["k"] == k]
                 mat = np.zeros((len(cand), k))
                 mat[part["aid"].to_numpy(), part["c"].to_numpy()] = part["s"].to_numpy()
-                lab = dispersion.labels_for(cand, fits[k]["centres"])
-                sil.append(dispersion.mean_silhouette(mat, np.ones(len(cand)), fits[k]["sizes"], lab))
-            return pd.DataFrame({"k": CURVE_KS, "wss": [fits[k]["cost"] for k in CURVE_KS], "silhouette": sil})
+                lab = dispersion.labels_for(cand, fit["centres"])
+                sil[k] = dispersion.mean_silhouette(mat, np.ones(len(cand)), fit["sizes"], lab)
+            silhouettes = [sil[len(curve[k]["centres"])] for k in CURVE_KS]
+            return pd.DataFrame({"k": CURVE_KS, "wss": [curve[k]["cost"] for k in CURVE_KS], "silhouette": silhouettes})
 
         return self._once(("k_curve_sampled", sample_size), run)
 
@@ -256,7 +284,7 @@ class ClusterRun:
             grid = ref.groupBy("g", *cells).agg(*[F.avg(x).alias(x) for x in xs], F.count("*").cast("double").alias("w"))
             centres = kmeans.fit_summaries(grid, D, GAP_KS, self.gap_starts, SEEDS["gap"])
             found = dispersion.random_order_dispersions(ref, D, centres)
-            data_fits = {1: self._single_cluster_fit(), **self.curve_fits()}
+            data_fits = {**self._distinct_fits(), 1: self._single_cluster_fit()}
             data = self._data_log_dispersion({k: f["centres"] for k, f in data_fits.items()})
             rows = []
             for k in GAP_KS:
@@ -289,7 +317,7 @@ class ClusterRun:
             k = self.k_decision()["final_k"]
             fit = self.curve_fits()[k] if k > 1 else self._single_cluster_fit()
             # Number clusters 1..K by decreasing size, then by centre coordinates.
-            order = sorted(range(k), key=lambda c: (-fit["sizes"][c], *fit["centres"][c]))
+            order = sorted(range(len(fit["centres"])), key=lambda c: (-fit["sizes"][c], *fit["centres"][c]))
             return {**fit, "centres": fit["centres"][order], "sizes": fit["sizes"][order], "k": k}
 
         return self._once("final", run)
