@@ -93,7 +93,7 @@ def best_total(encoder, word):
 
 def test_pieces_have_the_best_score_and_restore_the_text():
     encoder = PieceEncoder(tokenizer("piece_bpe_32k.model"), max_words=30)
-    texts = [t for t in ODD if t and "\0" not in t] + ["", "thinking, of things", "  two  spaces "]
+    texts = [t for t in ODD if t and "\0" not in t] + ["", "thinking, of things", "  two  spaces ", "a\ue000 b\ue000c"]
     ids = [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(pa.array(texts))]
     assert encoder.decode(pa.array(ids, pa.list_(pa.int32()))) == texts
     for word in ("▁thinking", "▁things", "▁spaces", "▁of"):

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.llm.columns import free_name
 from tillwise.operators.joins import maybe_broadcast
 from tillwise.session import checkpoint_root, ship_package
 
@@ -103,7 +104,8 @@ def with_quality_rules(
     ship_package(documents.sparkSession)
     host, text = F.coalesce(F.col(host_col).cast("string"), F.lit("")), F.col(text_col)
     common = common_lines(documents, host, text, min_documents).checkpoint()
-    common = common.select(F.col("host").alias("_host"), F.col("copy").alias("_copy"), F.col("removed").alias("_removed"))
+    host_name, copy_name, removed_name = (free_name(documents, n) for n in ("_host", "_copy", "_removed"))
+    common = common.select(F.col("host").alias(host_name), F.col("copy").alias(copy_name), F.col("removed").alias(removed_name))
 
     def rules(texts: pa.Array, removed: pa.Array) -> pa.Array:
         return pa.array([text_rules(t, r) for t, r in zip(texts.to_pylist(), removed.to_pylist())], type=ARROW_RULES)
@@ -111,6 +113,6 @@ def with_quality_rules(
     # Not deterministic to the planner, so that a filter on the result does not run it twice.
     checked = F.arrow_udf(rules, RULES).asNondeterministic()
     # Hashing the numbers spares a sort of the texts where both sides are shuffled.
-    keyed = documents.withColumn("_host", host).withColumn("_copy", F.xxhash64(text))
-    joined = keyed.join(maybe_broadcast(common.hint("shuffle_hash")), ["_host", "_copy"], "left")
-    return joined.withColumn(out, checked(text, F.col("_removed"))).drop("_host", "_copy", "_removed")
+    keyed = documents.withColumn(host_name, host).withColumn(copy_name, F.xxhash64(text))
+    joined = keyed.join(maybe_broadcast(common.hint("shuffle_hash")), [host_name, copy_name], "left")
+    return joined.withColumn(out, checked(text, F.col(removed_name))).drop(host_name, copy_name, removed_name)

@@ -4,7 +4,8 @@ The vocabulary and its scores come from a SentencePiece model file; a text is cu
 pieces with the highest total score. New words of equal length advance together through the
 search: the hash of every substring that ends at a letter is looked up among the sorted
 hashes of the pieces, and the best way to reach the letter is kept as a back pointer.
-Characters without a piece are spelt in bytes. Decoding restores the text exactly.
+Characters without a piece are spelt in bytes. Decoding restores the text exactly, but for the
+sign U+2581, which SentencePiece itself writes for a space and reads back as one.
 """
 
 from __future__ import annotations
@@ -120,9 +121,9 @@ class PieceEncoder(WordTable):
         """Ids of each text as little-endian unsigned 32-bit integers; null is an empty text."""
         for i in range(0, len(texts), ROWS):
             normal = self.processor.normalize(pc.fill_null(texts.slice(i, ROWS), "").to_pylist())
-            # Words are cut off before their first space sign; a line feed cannot be part of a cut mark's word.
-            marked = pc.replace_substring_regex(pa.array(normal, pa.large_string()), f"([^{SPACE}]){SPACE}", f"\\1\ue000{SPACE}")
-            yield from self.joined(pc.split_pattern(marked, "\ue000"))
+            # Words are cut off before their first space sign. Normal texts hold no plain spaces, so one marks a cut.
+            marked = pc.replace_substring_regex(pa.array(normal, pa.large_string()), f"([^{SPACE}]){SPACE}", f"\\1 {SPACE}")
+            yield from self.joined(pc.split_pattern(marked, " "))
 
     def decode(self, ids: pa.Array) -> list[str]:
         """Texts of arrays of ids."""
