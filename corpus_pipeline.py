@@ -3,6 +3,9 @@
 Documents pass the quality rules, language identification and near-duplicate removal, and are
 packed. Every stage takes all documents that the stage before kept; `run` writes each stage's
 result as Parquet and reads it again for the next one.
+
+Documents without an id are left out at the start, as later stages could not tell them apart. Rows
+that repeat an id count as copies: one of them is kept.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.llm.columns import free_name
 from tillwise.llm.languages import UNKNOWN, learn_languages, predicted_language
 from tillwise.llm.line_quality import with_quality_rules
 from tillwise.llm.packing import pack_documents
@@ -25,22 +29,30 @@ MIN_LANGUAGE_SHARE = 0.4
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules, and common lines from the others."""
-    checked = with_quality_rules(docs).where("_quality.kept")
-    text = F.coalesce("_quality.clean_text", "text")
+    rules = free_name(docs, "_quality")
+    checked = with_quality_rules(docs.where("doc_id is not null"), out=rules).where(F.col(f"{rules}.kept"))
+    text = F.coalesce(f"{rules}.clean_text", "text")
     return checked.withColumn("n_chars", F.length(text).cast("long")).withColumn("text", text).select(docs.columns)
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language; name the language where the source did not."""
-    found = docs.withColumn("_language", predicted_language(learn_languages(docs), F.col("text")))
-    kept = found.where((F.col("_language.lang_pred") != UNKNOWN) & (F.col("_language.score") >= MIN_LANGUAGE_SHARE))
-    return kept.withColumn("lang", F.coalesce("lang", "_language.lang_pred")).select(docs.columns)
+    """Drop documents in no known language; name the language where the source did not.
+
+    If no document names its language there are none to tell apart, and all texts with a letter stay.
+    """
+    model = learn_languages(docs)
+    if not model.langs:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    name = free_name(docs, "_language")
+    found = docs.withColumn(name, predicted_language(model, F.col("text")))
+    kept = found.where((F.col(f"{name}.lang_pred") != UNKNOWN) & (F.col(f"{name}.score") >= MIN_LANGUAGE_SHARE))
+    return kept.withColumn("lang", F.coalesce("lang", f"{name}.lang_pred")).select(docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
+    """Keep the first document of every group of near duplicates, once."""
     first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
