@@ -5,10 +5,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tillwise.llm import line_quality, simhash
+from tillwise.llm import line_quality, maxent, simhash
 from tillwise.llm.chat_format import conversation_digests, format_conversations, loss_text, parsed_turns
 from tillwise.llm.languages import learn_languages, predicted_language
 from tillwise.llm.line_quality import text_rules, with_quality_rules
@@ -155,3 +156,23 @@ def test_chats_are_read_back_exactly(spark):
     assert first.l == "".join(r[3][0][1] or "" for r in rows[:8] if r[2] == "assistant")
     assert [(a.type, a.ref, a.n_tokens) for a in second.attachments] == [("image", "a.png", 256), ("audio", "b.wav", 7)]
     assert second.attachment_tokens == 263 and conversation_digests(made).count() == 2
+
+
+def test_probabilities_of_all_words_add_up_to_one():
+    rng = np.random.default_rng(7)
+    # 900 words, most of which share a place with others.
+    hashes = np.unique(rng.integers(0, 2**63, 900).astype(np.uint64))
+    ending, n = rng.integers(0, maxent.ENDINGS, len(hashes)), np.sort(rng.integers(1, 500, len(hashes)))[::-1]
+    shared = np.zeros((2, maxent.ENDINGS * maxent.PLACES))
+    at = maxent.shared_place(hashes, ending)
+    np.add.at(shared, (slice(None), at), [np.ones(len(n)), n])
+    words = maxent.Vocabulary(pa.table({"hash": hashes.view(np.int64), "ending": ending, "n": n}), shared)
+    weights = rng.normal(size=(2, 1 << maxent.ROW_BITS, maxent.PLACES)).astype(np.float32)
+    places = np.arange(maxent.GROUPS * maxent.PLACES)
+    context = np.repeat(rng.integers(0, 2**63, (5, 1)).astype(np.uint64), len(places), axis=1)
+    chance = np.exp(maxent.log_probabilities(words, weights, context, places))
+    assert chance.sum() == pytest.approx(1, abs=1e-5)
+    # The shares of the words at each place, and of one unknown word at each shared place.
+    own = np.where(np.arange(len(n)) < maxent.OWN_PLACES, np.arange(len(n)), maxent.OWN_PLACES + at)
+    share = np.bincount(own, n + 0.1, len(places)) + np.where(places < maxent.OWN_PLACES, 0, 0.1)
+    assert np.allclose(share / 10**words.log_mass, 1)

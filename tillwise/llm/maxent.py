@@ -1,21 +1,20 @@
 """Language-model scoring with a hashed maximum-entropy model.
 
-Words are the leaves of a binary tree: first come decisions between groups of words with the same
-ending, then between words. Every decision is a logistic model of its own whose features (the word
-before, the two before, and words further back with a gap) are hashed to a weight table, so the
-context bears on the word itself. The weights start from what the word counts say and are trained on
-every training text by gradient steps in parallel tasks; their weights are averaged after every
-round. A plain unigram score to compare with comes from the counts alone.
+Words stand in small groups. The probability of a word is that of its group times that of its place
+in the group, both given the words before it. Each factor is a softmax over a few outcomes whose
+features (the word before, the two before, and words further back with a gap) are hashed to a
+weight table. The weights are trained on every training text by gradient steps in parallel tasks and
+averaged after every round. The most frequent words have places of their own; other words
+share one, where their counts tell them apart. A plain unigram score to compare with comes from the
+counts alone.
 
 Word counts grow with the corpus and never leave Spark whole: a bounded number of frequent
-words is known to every task and has leaves of its own; all other words are joined and share leaves
-by their hash, where counts tell them apart.
+words is known to every task, all other words are joined.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,24 +30,23 @@ from tillwise.session import checkpoint_root, ship_package
 
 # Frequent words that every task knows; the rest is joined.
 FREQUENT_WORDS = 1 << 19
-# A word is a feature of its own if it is among the most frequent, one for so many training tokens;
-# the rest are features by their last letters.
-TOKENS_PER_FEATURE_WORD = 512
-# Groups of words by their last letters.
-ENDINGS = 32
-# Words that are not frequent share a leaf with about so many others, up to this number of leaves.
-WORDS_PER_LEAF = 4
-SHARED_LEAVES = 1 << 19
-# The weight table has a cell for about so many training tokens. Every task holds it whole, which
-# bounds it.
-TOKENS_PER_CELL = 8
-LEAST_BITS, MOST_BITS = 16, 24
-
+# The most frequent words are features of their own, the rest by their last letters.
+FEATURE_WORDS = 2048
+# Words stand in so many groups of so many places. The most frequent words fill the first groups; all
+# other words have a group by their last letters and share its places by their hash.
+GROUPS, PLACES = 32, 32
+ENDINGS = 16
+OWN_PLACES = (GROUPS - ENDINGS) * PLACES
+
+# Rows of either factor's weight table, 2 to this power.
+ROW_BITS = 15
 # Training texts are dealt over so many rounds; the tasks' weights are averaged after each, in blocks.
 FIT_ROUNDS = 2
+# Training tokens that one task learns from before its weights are averaged with the others'.
+TASK_TOKENS = 2_000_000
 WEIGHT_BLOCKS = 64
-RATE = 0.05
-STEP_TOKENS = 1024
+RATE = 0.3
+STEP_TOKENS = 4096
 
 SMOOTHING = 0.1
 # Texts tokenised at a time.
@@ -58,7 +57,7 @@ END = xxhash.xxh64_intdigest(b" ")
 
 
 class Tokens(NamedTuple):
-    """Tokens of some texts: distinct words by hash with their ending class, and for every
+    """Tokens of some texts: distinct words by hash with the class of their ending, and for every
     token its word; `bounds` are the texts' places among the tokens."""
 
     hashes: np.ndarray
@@ -123,55 +122,11 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return counted.groupBy("hash").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
 
 
-class Tree:
-    """A binary tree over leaves with these masses: heavy leaves are near the root, and leaves of
-    a group are together. `odds` are a node's log odds for its second child by mass alone."""
-
-    def __init__(self, mass: np.ndarray, group: np.ndarray):
-        weight, first, second = mass.tolist(), [], []
-
-        def joined(nodes: list[int]) -> int:
-            """Join nodes, lightest first, until one is left."""
-            waiting, made = deque(nodes), deque()
-
-            def lightest() -> int:
-                old = not made or (waiting and weight[waiting[0]] <= weight[made[0]])
-                return (waiting if old else made).popleft()
-
-            while len(waiting) + len(made) > 1:
-                a, b = lightest(), lightest()
-                first.append(a)
-                second.append(b)
-                made.append(len(weight))
-                weight.append(weight[a] + weight[b])
-            return lightest()
-
-        order = np.lexsort((mass, group))
-        groups = np.split(order, np.flatnonzero(np.diff(group[order])) + 1)
-        self.root = joined(sorted((joined(g.tolist()) for g in groups), key=weight.__getitem__))
-        masses, nodes = np.array(weight), np.arange(len(mass), len(weight))
-        self.parent = np.zeros(len(weight), dtype=np.int32)
-        self.side = np.ones(len(weight), dtype=np.float32)
-        self.odds = np.zeros(len(weight), dtype=np.float32)
-        self.parent[first], self.parent[second], self.side[first] = nodes, nodes, -1
-        self.odds[nodes] = np.log(masses[second] / masses[first])
-
-    def decisions(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All decisions on the way to these leaves: place of the leaf, node, and side taken."""
-        places, at, found = np.arange(len(leaves)), leaves, []
-        while len(at):
-            above = self.parent.take(at)
-            found.append((places, above, self.side.take(at)))
-            more = above != self.root
-            places, at = places[more], above[more]
-        return tuple(np.concatenate(x) for x in zip(*found))
-
-
 class Vocabulary:
-    """Frequent words, most frequent first, and the tree of all words.
+    """Frequent words, most frequent first, and what the corpus counts say about places.
 
-    `shared` has the number of words and of tokens for every leaf that words share by ending and
-    hash, the frequent words included.
+    `shared` has the number of words and of tokens for every place that words share by ending and
+    hash, the most frequent words included.
     """
 
     def __init__(self, frequent: pa.Table, shared: np.ndarray):
@@ -179,101 +134,140 @@ class Vocabulary:
         order = np.argsort(hashes)
         self.hashes, self.counts, self.rank = hashes[order], n[order], order
         self.distinct, self.total = (int(x) for x in shared.sum(axis=1))
-        self.per_ending = shared.shape[1] // ENDINGS
-        self.feature_words = max(2048, self.total // TOKENS_PER_FEATURE_WORD)
-        self.bits = min(MOST_BITS, max(LEAST_BITS, (self.total // TOKENS_PER_CELL).bit_length()))
-        # Frequent words leave the shared leaves; each of these also has an unknown word.
-        ending = frequent["ending"].to_numpy()
-        own = self.shared_leaf(hashes, ending)
-        words, tokens = shared - [np.bincount(own, minlength=shared.shape[1]), np.bincount(own, n, shared.shape[1])]
-        mass = np.concatenate([n + SMOOTHING, tokens + SMOOTHING * (words + 1)])
+        # Words with a place of their own leave the shared ones; each of these also has an unknown word.
+        own, single = shared_place(hashes, frequent["ending"].to_numpy())[:OWN_PLACES], n[:OWN_PLACES]
+        words, tokens = shared - [np.bincount(own, minlength=shared.shape[1]), np.bincount(own, single, shared.shape[1])]
+        mass = np.full(GROUPS * PLACES, 1e-9)
+        mass[: len(single)] = single + SMOOTHING
+        mass[OWN_PLACES:] = tokens + SMOOTHING * (words + 1)
         self.log_mass = np.log10(mass)
-        self.tree = Tree(mass, np.concatenate([ending, np.repeat(np.arange(ENDINGS), self.per_ending)]))
-        self.cells = hashed(np.arange(len(self.tree.parent), dtype=np.uint64) + np.uint64(1 << 50), self.bits)
-
-    def shared_leaf(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        return endings * self.per_ending + (hashes % np.uint64(self.per_ending)).astype(np.int64)
+        grouped = mass.reshape(GROUPS, PLACES)
+        self.group_prior = np.log(grouped.sum(axis=1) / mass.sum()).astype(np.float32)
+        self.place_prior = np.log(grouped / grouped.sum(axis=1, keepdims=True)).astype(np.float32)
 
     def look_up(self, t: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per distinct word: its count (-1: not frequent), leaf, and feature symbol."""
-        leaf = len(self.hashes) + self.shared_leaf(t.hashes, t.endings)
+        """Per distinct word: its count (-1: not frequent), place, and feature symbol."""
+        shared = OWN_PLACES + shared_place(t.hashes, t.endings)
         if not len(self.hashes):
-            return np.full(len(t.hashes), -1), leaf, t.endings
+            return np.full(len(t.hashes), -1), shared, FEATURE_WORDS + t.endings
         at = np.minimum(np.searchsorted(self.hashes, t.hashes), len(self.hashes) - 1)
-        known, rank = self.hashes[at] == t.hashes, self.rank[at]
+        known = self.hashes[at] == t.hashes
+        rank = np.where(known, self.rank[at], len(self.hashes) + FEATURE_WORDS)
         return (
             np.where(known, self.counts[at], -1),
-            np.where(known, rank, leaf),
-            np.where(known & (rank < self.feature_words), ENDINGS + rank, t.endings),
+            np.where(rank < OWN_PLACES, rank, shared),
+            np.where(rank < FEATURE_WORDS, rank, FEATURE_WORDS + t.endings),
         )
 
 
-def hashed(values: np.ndarray, bits: int) -> np.ndarray:
-    """Cells of a table with 2 ** `bits` cells."""
-    mixed = (values ^ (values >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return ((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x94D049BB133111EB) >> np.uint64(64 - bits)).astype(np.int32)
+def shared_place(hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+    return endings.astype(np.int64) * PLACES + (hashes % np.uint64(PLACES)).astype(np.int64)
 
 
-def features(symbols: np.ndarray, bounds: np.ndarray, bits: int) -> np.ndarray:
-    """Hashed features of every token: the word before, the two before, the second and the
-    third before alone, and the first with the third. Texts do not see each other."""
+def features(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Hashed features of every token: the word before, the two before, the second and the third
+    before alone, and the first with the third. Texts do not see each other."""
     place = np.arange(len(symbols)) - np.repeat(bounds[:-1], np.diff(bounds))
     back = [np.where(place >= k, np.roll(symbols, k) + 1, 0).astype(np.uint64) for k in (1, 2, 3)]
-    pair = back[0] << np.uint64(21)
-    mixed = [back[0], pair + back[1], back[1], back[2], pair + back[2]]
-    return np.stack([hashed(m + np.uint64(i << 45), bits) for i, m in enumerate(mixed)])
-
-
-def decided(words: Vocabulary, weights: np.ndarray, rows: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, ...]:
-    """All decisions for tokens with these features and leaves: the token's place, the side, the
-    log odds of that side, and the cells of the weights that bear on it."""
-    places, nodes, sides = words.tree.decisions(leaves)
-    odds, own = words.tree.odds.take(nodes), words.cells.take(nodes)
-    cells = [(r.take(places) ^ own).astype(np.int64) for r in rows]
-    for c in cells:
-        odds += weights.take(c)
-    return places, sides, odds * sides, cells
-
-
-def gradient_steps(words: Vocabulary, weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, leaves: np.ndarray) -> None:
-    """One pass of gradient steps over tokens, scaled per weight by its past gradients."""
-    for i in range(0, len(leaves), STEP_TOKENS):
-        _, sides, odds, cells = decided(words, weights, rows[:, i : i + STEP_TOKENS], leaves[i : i + STEP_TOKENS])
-        slope = sides / (1 + np.exp(np.minimum(odds, 80)))
-        square = slope * slope
-        slope *= np.float32(RATE)
-        for c in cells:
-            np.add.at(squares, c, square)
-            np.add.at(weights, c, slope / np.sqrt(squares.take(c)))
-
-
-def fit_weights(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    mixed = [back[0], back[0] * np.uint64(7919) + back[1], back[1], back[2], back[0] * np.uint64(7919) + back[2]]
+    return np.stack([(m + np.uint64(i << 40)) * np.uint64(0x9E3779B97F4A7C15) for i, m in enumerate(mixed)])
+
+
+def table_rows(hashed: np.ndarray, group: np.ndarray | None = None) -> np.ndarray:
+    """Rows of a weight table for hashed features; for places, also by the group they are in."""
+    if group is not None:
+        hashed = (hashed ^ (hashed >> np.uint64(32)) ^ (group.astype(np.uint64) << np.uint64(17))) * np.uint64(0xBF58476D1CE4E5B9)
+    return (hashed >> np.uint64(64 - ROW_BITS)).astype(np.uint16)
+
+
+def outcome_scores(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Score of every outcome for tokens with these table rows: a log probability, but for a
+    constant per token; the best outcome has 0."""
+    scores = weights.take(rows[0], axis=0)
+    scores += prior
+    for r in rows[1:]:
+        scores += weights.take(r, axis=0)
+    scores -= scores.max(axis=1, keepdims=True)
+    return scores
+
+
+def factors(words: Vocabulary, weights: np.ndarray, hashed: np.ndarray, places: np.ndarray) -> list[tuple]:
+    """Both factors of some tokens: weight table, prior, table rows, and outcome."""
+    group, place = places // PLACES, places % PLACES
+    return [
+        (weights[0], words.group_prior, table_rows(hashed), group),
+        (weights[1], words.place_prior.take(group, axis=0), table_rows(hashed, group), place),
+    ]
+
+
+def log_probabilities(words: Vocabulary, weights: np.ndarray, hashed: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the probability of every token's place."""
+    total = np.zeros(len(places))
+    for table, prior, rows, outcome in factors(words, weights, hashed, places):
+        scores = outcome_scores(table, prior, rows)
+        total += scores[np.arange(len(outcome)), outcome] - np.log(np.exp(scores).sum(axis=1))
+    return total
+
+
+def sums_by_row(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct table rows, sorted, and the sum of the values at each."""
+    order = np.argsort(rows, kind="stable")
+    ordered = rows[order]
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    n = np.diff(first, append=len(rows))
+    total = values.take(order[first], axis=0)
+    # Most rows occur once; only the others need adding up.
+    often = n > 1
+    if often.any():
+        repeated = values.take(order[np.repeat(often, n)], axis=0)
+        total[often] = np.add.reduceat(repeated, np.cumsum(n[often]) - n[often], axis=0)
+    return ordered[first], total
+
+
+def gradient_steps(words: Vocabulary, weights: np.ndarray, squares: np.ndarray, hashed: np.ndarray, places: np.ndarray) -> None:
+    """One pass of gradient steps over tokens, scaled per table row by its past gradients."""
+    for i in range(0, len(places), STEP_TOKENS):
+        both = factors(words, weights, hashed[:, i : i + STEP_TOKENS], places[i : i + STEP_TOKENS])
+        for past, (table, prior, rows, outcome) in zip(squares, both):
+            slope = outcome_scores(table, prior, rows)
+            np.exp(slope, out=slope)
+            slope /= slope.sum(axis=1, keepdims=True)
+            slope[np.arange(len(outcome)), outcome] -= 1
+            for r in rows:
+                used, total = sums_by_row(slope, r)
+                past[used] += np.einsum("ij,ij->i", total, total)
+                total *= (RATE / np.sqrt(past[used] + 1))[:, None]
+                table[used] -= total
+
+
+def fit_weights(texts: DataFrame, vocabulary: Vocabulary, shared: Broadcast) -> np.ndarray:
     """Weights fitted on all rows of `text`, each in the round that its column `round` names.
 
-    Every core of the cluster takes one share of a round's texts and starts from the weights of
-    the round before; Spark averages the tasks' weights by the tokens they saw.
+    A task takes about `TASK_TOKENS` of a round's tokens, whatever the cluster's size, and starts from the
+    weights of the round before; Spark averages the tasks' weights by the tokens they saw.
+    `shared` is the vocabulary as sent to all tasks.
     """
     spark = texts.sparkSession
-    shared = spark.sparkContext.broadcast(vocabulary)
-    weights = np.zeros(1 << vocabulary.bits, dtype=np.float32)
+    tasks = -(-vocabulary.total // (TASK_TOKENS * FIT_ROUNDS)) or 1
+    weights = np.zeros((2, 1 << ROW_BITS, PLACES), dtype=np.float32)
 
     for number in range(FIT_ROUNDS):
         sent = spark.sparkContext.broadcast(weights)
 
         def steps(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             own, words, seen = sent.value.copy(), shared.value, 0
-            squares = np.ones(len(own), dtype=np.float32)
+            squares = np.zeros(own.shape[:2], dtype=np.float32)
             for batch in batches:
                 for i in range(0, batch.num_rows, ROWS):
                     t = tokenised(batch.column(0).slice(i, ROWS))
-                    _, leaves, symbols = words.look_up(t)
-                    gradient_steps(words, own, squares, features(symbols[t.word], t.bounds, words.bits), leaves[t.word])
+                    _, places, symbols = words.look_up(t)
+                    gradient_steps(words, own, squares, features(symbols[t.word], t.bounds), places[t.word])
                     seen += len(t.word)
             if seen:
                 # Half precision is enough for an average, and halves what travels.
-                yield weight_blocks(dict(enumerate(np.split(own, WEIGHT_BLOCKS))), seen, np.float16)
+                yield weight_blocks(dict(enumerate(own.reshape(WEIGHT_BLOCKS, -1))), seen, np.float16)
 
-        share = texts.where(F.col("round") == number).select("text").coalesce(spark.sparkContext.defaultParallelism)
+        share = texts.where(F.col("round") == number).select("text").coalesce(tasks)
         fitted = share.mapInArrow(steps, "block int, weights binary, tokens long")
         found = fitted.repartition("block").mapInArrow(averaged_blocks, fitted.schema).toArrow()
         for row in found.to_pylist():
@@ -320,13 +314,12 @@ def frequent_words(counts: DataFrame, limit: int = FREQUENT_WORDS) -> pa.Table:
     return table.sort_by([("n", "descending"), ("hash", "ascending")])
 
 
-def shared_leaves(counts: DataFrame) -> np.ndarray:
-    """Words and tokens of every leaf that words share by ending and hash."""
-    per_ending = 1 << (min(SHARED_LEAVES, counts.count() // WORDS_PER_LEAF) // ENDINGS).bit_length()
-    leaf = F.col("ending") * per_ending + F.pmod("hash", F.lit(per_ending))
-    found = counts.groupBy(leaf.alias("leaf")).agg(F.count("*").alias("words"), F.sum("n").alias("tokens")).toArrow()
-    shared = np.zeros((2, ENDINGS * per_ending))
-    shared[:, found["leaf"].to_numpy()] = found["words"].to_numpy(), found["tokens"].to_numpy()
+def shared_places(counts: DataFrame) -> np.ndarray:
+    """Words and tokens of every place that words share by ending and hash."""
+    place = F.col("ending") * PLACES + F.col("hash").bitwiseAND(F.lit(PLACES - 1))
+    shared = np.zeros((2, ENDINGS * PLACES))
+    for at, words, tokens in counts.groupBy(place).agg(F.count("*"), F.sum("n")).collect():
+        shared[:, at] = words, tokens
     return shared
 
 
@@ -349,17 +342,18 @@ def score_texts(
     )
     training = rows.where("training")
     counts = word_counts(training.select("text")).checkpoint()
-    vocabulary = Vocabulary(frequent_words(counts), shared_leaves(counts))
+    vocabulary = Vocabulary(frequent_words(counts), shared_places(counts))
+    known_words = spark.sparkContext.broadcast(vocabulary)
     rounds = F.pmod(F.xxhash64("doc_id"), F.lit(FIT_ROUNDS))
-    weights = fit_weights(training.select("text", rounds.alias("round")), vocabulary)
-    sent = spark.sparkContext.broadcast((vocabulary, weights))
+    weights = fit_weights(training.select("text", rounds.alias("round")), vocabulary, known_words)
+    sent = spark.sparkContext.broadcast(weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, table = sent.value
+        words, weights = known_words.value, sent.value
         for batch in batches:
             for i in range(0, batch.num_rows, ROWS):
                 part = batch.slice(i, ROWS)
-                yield scored_batch(words, table, part)
+                yield scored_batch(words, weights, part)
 
     scored = rows.mapInArrow(
         score,
@@ -386,15 +380,14 @@ def score_texts(
 def scored_batch(words: Vocabulary, weights: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
     """Scores of some texts as far as the frequent words tell, and their other words."""
     t = tokenised(batch.column(2))
-    count, leaves, symbols = words.look_up(t)
+    count, places, symbols = words.look_up(t)
     word, first = t.word, t.bounds[:-1]
     term = np.log10(np.maximum(count, 0) + SMOOTHING)
-    rows, wanted = features(symbols[word], t.bounds, words.bits), leaves[word]
+    hashed, wanted = features(symbols[word], t.bounds), places[word]
     placed = np.empty(len(word))
     for i in range(0, len(word), STEP_TOKENS):
         part = wanted[i : i + STEP_TOKENS]
-        places, _, odds, _ = decided(words, weights, rows[:, i : i + STEP_TOKENS], part)
-        log = -np.bincount(places, np.logaddexp(0, -odds), len(part))
+        log = log_probabilities(words, weights, hashed[:, i : i + STEP_TOKENS], part)
         placed[i : i + STEP_TOKENS] = log / np.log(10) - words.log_mass[part]
     rare = np.flatnonzero(count[word] < 0)
     text = np.repeat(np.arange(batch.num_rows), np.diff(t.bounds))[rare]
