@@ -14,14 +14,12 @@ words is known to every task, all other words are joined.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +30,7 @@ from tillwise.session import checkpoint_root, ship_package
 FREQUENT_WORDS = 1 << 19
 # The most frequent words are features of their own, the rest by their last letters.
 FEATURE_WORDS = 2048
-# Words stand in so many groups of so many places. The most frequent words fill the first groups; all
+# Words stand in so many groups of so many places, powers of two and equal. The most frequent words fill the first groups; all
 # other words have a group by their last letters and share its places by their hash.
 GROUPS, PLACES = 32, 32
 ENDINGS = 16
@@ -49,11 +47,14 @@ RATE = 0.3
 STEP_TOKENS = 4096
 
 SMOOTHING = 0.1
+ONES = np.ones((PLACES, 1), dtype=np.float32)
 # Texts tokenised at a time.
 ROWS = 2_000
 
-# Hash of the token that ends every text; no word contains a space.
-END = xxhash.xxh64_intdigest(b" ")
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# A random number for every byte, for hashes of words; and whether it is punctuation.
+LETTERS = np.random.default_rng(0).integers(0, 2**64, 256, dtype=np.uint64)
+PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?"))
 
 
 class Tokens(NamedTuple):
@@ -81,14 +82,32 @@ def tokenised(texts: pa.Array) -> Tokens:
     blank = pc.equal(flat, "").to_numpy(zero_copy_only=False)
     blank[last] = False
     coded = flat.dictionary_encode()
-    words = [w.encode("utf-8", "surrogatepass") for w in coded.dictionary.to_pylist()]
-    hashes = np.array([xxhash.xxh64_intdigest(w or b" ") for w in words], dtype=np.uint64)
-    endings = np.array([zlib.crc32(w.rstrip(b".,;:!?")[-2:]) % ENDINGS for w in words], dtype=np.int64)
+    hashes, endings = word_hashes(coded.dictionary)
     kept = ~blank
     counts = np.bincount(text[kept], minlength=len(texts))
     return Tokens(hashes, endings, coded.indices.to_numpy()[kept], np.concatenate([[0], np.cumsum(counts)]))
 
 
+def word_hashes(words: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word (the empty one is the end of a text), and the class of its last two
+    bytes before any punctuation."""
+    bounds = np.frombuffer(words.buffers()[1], dtype=np.int64)[words.offset : words.offset + len(words) + 1]
+    data = np.frombuffer(words.buffers()[2] or b"", dtype=np.uint8)[bounds[0] : bounds[-1]]
+    first, end = bounds[:-1] - bounds[0], bounds[1:] - bounds[0]
+    size = end - first
+    place = np.arange(len(data)) - np.repeat(first, size)
+    powers = np.cumprod(np.full(size.max(initial=0) + 1, FACTOR))
+    # The sum up to a word's end less the one up to its start; sums wrap around alike.
+    sums = np.append(np.uint64(0), np.cumsum(LETTERS[data] * powers[place], dtype=np.uint64))
+    hashes = (sums[end] - sums[first] + size.astype(np.uint64)) * FACTOR
+    hashes ^= hashes >> np.uint64(32)
+    padded = np.concatenate([[0, 0], data])
+    while (marks := (end > first) & PUNCTUATION[padded[end + 1]]).any():
+        end = end - marks
+    last, before = np.where(end > first, padded[end + 1], 0), np.where(end > first + 1, padded[end], 0)
+    return hashes, (before * 31 + last * 17 + (last >> 4)) % ENDINGS
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """Counts of all tokens of the column `text`: `hash`, `ending`, `n`."""
 
@@ -187,7 +206,12 @@ def outcome_scores(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray) ->
     scores += prior
     for r in rows[1:]:
         scores += weights.take(r, axis=0)
-    scores -= scores.max(axis=1, keepdims=True)
+    # Halving is much faster than a maximum along short rows.
+    best = scores
+    while best.shape[1] > 1:
+        half = best.shape[1] // 2
+        best = np.maximum(best[:, :half], best[:, half:])
+    scores -= best
     return scores
 
 
@@ -205,7 +229,7 @@ def log_probabilities(words: Vocabulary, weights: np.ndarray, hashed: np.ndarray
     total = np.zeros(len(places))
     for table, prior, rows, outcome in factors(words, weights, hashed, places):
         scores = outcome_scores(table, prior, rows)
-        total += scores[np.arange(len(outcome)), outcome] - np.log(np.exp(scores).sum(axis=1))
+        total += scores[np.arange(len(outcome)), outcome] - np.log(np.exp(scores) @ ONES)[:, 0]
     return total
 
 
@@ -221,23 +245,30 @@ def sums_by_row(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.nd
     if often.any():
         repeated = values.take(order[np.repeat(often, n)], axis=0)
         total[often] = np.add.reduceat(repeated, np.cumsum(n[often]) - n[often], axis=0)
-    return ordered[first], total
+    return ordered[first].astype(np.intp), total
+
+
+def whole_rows(table: np.ndarray) -> np.ndarray:
+    """The rows of a table as single items, which are written faster than row by row."""
+    return table.view(f"V{table.shape[1] * table.itemsize}")[:, 0]
 
 
-def gradient_steps(words: Vocabulary, weights: np.ndarray, squares: np.ndarray, hashed: np.ndarray, places: np.ndarray) -> None:
+def gradient_steps(words: Vocabulary, weights: np.ndarray, pasts: np.ndarray, hashed: np.ndarray, places: np.ndarray) -> None:
     """One pass of gradient steps over tokens, scaled per table row by its past gradients."""
     for i in range(0, len(places), STEP_TOKENS):
         both = factors(words, weights, hashed[:, i : i + STEP_TOKENS], places[i : i + STEP_TOKENS])
-        for past, (table, prior, rows, outcome) in zip(squares, both):
+        for past, (table, prior, rows, outcome) in zip(pasts, both):
             slope = outcome_scores(table, prior, rows)
             np.exp(slope, out=slope)
-            slope /= slope.sum(axis=1, keepdims=True)
+            slope /= slope @ ONES
             slope[np.arange(len(outcome)), outcome] -= 1
             for r in rows:
                 used, total = sums_by_row(slope, r)
-                past[used] += np.einsum("ij,ij->i", total, total)
-                total *= (RATE / np.sqrt(past[used] + 1))[:, None]
-                table[used] -= total
+                squares = past[used] + np.einsum("ij,ij->i", total, total)
+                past[used] = squares
+                total *= (-RATE / np.sqrt(squares + 1))[:, None]
+                total += table.take(used, axis=0)
+                whole_rows(table)[used] = whole_rows(total)
 
 
 def fit_weights(texts: DataFrame, vocabulary: Vocabulary, shared: Broadcast) -> np.ndarray:
