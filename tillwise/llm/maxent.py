@@ -233,26 +233,30 @@ def log_probabilities(words: Vocabulary, weights: np.ndarray, hashed: np.ndarray
     return total
 
 
+def whole_rows(table: np.ndarray) -> np.ndarray:
+    """The rows of a table as single items, which are written faster than row by row."""
+    return table.view(f"V{table.shape[1] * table.itemsize}")[:, 0]
+
+
 def sums_by_row(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct table rows, sorted, and the sum of the values at each."""
     order = np.argsort(rows, kind="stable")
     ordered = rows[order]
-    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-    n = np.diff(first, append=len(rows))
+    new = np.empty(len(rows) + 1, dtype=bool)
+    new[0] = new[-1] = True
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:-1])
+    bounds = np.flatnonzero(new)
+    first, n = bounds[:-1], bounds[1:] - bounds[:-1]
     total = values.take(order[first], axis=0)
     # Most rows occur once; only the others need adding up.
-    often = n > 1
-    if often.any():
-        repeated = values.take(order[np.repeat(often, n)], axis=0)
-        total[often] = np.add.reduceat(repeated, np.cumsum(n[often]) - n[often], axis=0)
+    often = np.flatnonzero(n > 1)
+    if len(often):
+        repeated = values.take(order[~(new[:-1] & new[1:])], axis=0)
+        sums = np.add.reduceat(repeated, np.cumsum(n[often]) - n[often], axis=0)
+        whole_rows(total)[often] = whole_rows(sums)
     return ordered[first].astype(np.intp), total
 
 
-def whole_rows(table: np.ndarray) -> np.ndarray:
-    """The rows of a table as single items, which are written faster than row by row."""
-    return table.view(f"V{table.shape[1] * table.itemsize}")[:, 0]
-
-
 def gradient_steps(words: Vocabulary, weights: np.ndarray, pasts: np.ndarray, hashed: np.ndarray, places: np.ndarray) -> None:
     """One pass of gradient steps over tokens, scaled per table row by its past gradients."""
     for i in range(0, len(places), STEP_TOKENS):
