@@ -15,6 +15,7 @@ from tillwise.plans import (
     marts_sql,
     promo_sql,
     retention_sql,
+    revenue_sql,
     rfm_sql,
     segments_sql,
     stores_sql,
@@ -64,6 +65,9 @@ CASES = [
     ("promotion_uplift_by_segment", retention_sql.PROMOTION_UPLIFT_SQL, ["segment", "promotion_type"]),
     ("product_affinity", retention_sql.PRODUCT_AFFINITY_SQL, ["product_a", "product_b"]),
     ("corrected_segmentation_job", retention_sql.CORRECTED_SEGMENTATION_SQL, ["customer_id"]),
+    ("revenue_bridge", revenue_sql.REVENUE_BRIDGE_SQL, ["quarter", "customer_group"]),
+    ("revenue_as_reported", revenue_sql.REVENUE_AS_REPORTED_SQL, ["purchase_month", "as_of_month"]),
+    ("customer_cube", revenue_sql.CUSTOMER_CUBE_SQL, ["store_location", "gender", "age_bin", "segment", "promo_segment"]),
     ("customer_income", hypothesis_sql.CUSTOMER_INCOME_SQL, ["customer_id"]),
     ("income_quartile_groups", hypothesis_sql.INCOME_QUARTILE_GROUPS_SQL, ["customer_id"]),
     ("winsorised_monetary", hypothesis_sql.WINSORISED_MONETARY_SQL, ["customer_id"]),

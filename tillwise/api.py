@@ -18,6 +18,7 @@ from tillwise.plans import (
     churn,
     cleaning,
     clustering,
+    cube,
     customers,
     hypothesis,
     jobs,
@@ -25,6 +26,7 @@ from tillwise.plans import (
     report,
     resend,
     retention,
+    revenue,
     rfm,
     segments,
     stores,
@@ -253,6 +255,20 @@ def product_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
     return affinity.product_affinity(landing.read_txn_log(spark, source_dir))
 
 
+def revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.revenue_bridge(_purchases(spark, source_dir))
+
+
+def revenue_as_reported(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.revenue_as_reported(landing.read_txn_log(spark, source_dir), landing.read_txn_resend(spark, source_dir))
+
+
+def customer_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    purchases = saved(_purchases(spark, source_dir))
+    scores = rfm.rfm_scores(rfm.customer_rfm(purchases))
+    return cube.customer_cube(scores, customers.customer_attributes(purchases), promo.customer_promo_tier(purchases))
+
+
 def segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     return segments.segment_migration(quarterly_segments(spark, source_dir))
 
