@@ -348,6 +348,19 @@ def churn_prediction_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.churn_prediction_run(_purchases(spark, source_dir), _lasting(spark, source_dir, "churn_prediction"))
 
 
+def spend_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.spend_forecast_run(_purchases(spark, source_dir), _lasting(spark, source_dir, "spend_forecast"))
+
+
+def product_recommendation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    purchases = saved(_purchases(spark, source_dir, ["product_id", "category"]))
+    return jobs.product_recommendation_run(purchases, _lasting(spark, source_dir, "product_recommendation"))
+
+
+def cluster_migration_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.cluster_migration_run(_purchases(spark, source_dir), _lasting(spark, source_dir, "cluster_migration"))
+
+
 def corrected_segmentation_job(spark: SparkSession, source_dir: str) -> DataFrame:
     log, feed = landing.read_txn_log(spark, source_dir), landing.read_txn_resend(spark, source_dir)
     return jobs.corrected_segmentation_run(log, feed, tables_dir(spark, source_dir))

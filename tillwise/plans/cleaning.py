@@ -45,6 +45,7 @@ def cleaned_columns() -> dict:
         "gender": text.normalise_gender(F.col("customer_gender")),
         "promotion_type": text.normalise_promotion_type(F.col("promotion_type")),
         "loaded_at": F.col("loaded_at"),
+        "product_id": F.col("product_id"),
         "category": text.clean_label(F.col("category")),
         "loyalty_level": text.clean_label(F.col("customer_loyalty_level")),
     }
@@ -56,8 +57,8 @@ def cleaned(raw: DataFrame, names: list[str] = PURCHASE_COLUMNS) -> DataFrame:
     return raw.select(*[cols[n].alias(n) for n in names])
 
 
-# Cleaned columns that only some analyses read (product category, loyalty level at the till).
-EXTRA_COLUMNS = ["category", "loyalty_level"]
+# Cleaned columns that only some analyses read (product, its category, loyalty level at the till).
+EXTRA_COLUMNS = ["product_id", "category", "loyalty_level"]
 
 
 def clean_purchases(log: DataFrame, extra: list[str] = ()) -> DataFrame:

@@ -43,14 +43,19 @@ def cluster_features(scores: DataFrame, tiers: DataFrame) -> DataFrame:
     ).dropna(subset=FEATURES)
 
 
-def scale_features(features: DataFrame) -> DataFrame:
-    """z = (x - mean) / sample sd per feature; a constant feature gives 0."""
-    moments = features.agg(
-        *[F.avg(c).alias(f"m_{c}") for c in FEATURES], *[F.stddev_samp(c).alias(f"s_{c}") for c in FEATURES]
-    ).collect()[0]
+def feature_moments(features: DataFrame) -> DataFrame:
+    """One row per feature: its name, mean and sample standard deviation."""
+    moments = features.agg(*[F.struct(F.lit(c).alias("feature"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("sd")).alias(c) for c in FEATURES])
+    return moments.select(F.inline(F.array(*FEATURES)))
+
+
+def scale_features(features: DataFrame, moments: DataFrame | None = None) -> DataFrame:
+    """z = (x - mean) / sample sd per feature; a constant feature gives 0. Means and deviations are those
+    of `moments`, or of the features themselves."""
+    known = {r["feature"]: r for r in (moments or feature_moments(features)).collect()}
     cols = []
     for c in FEATURES:
-        m, s = moments[f"m_{c}"], moments[f"s_{c}"]
+        m, s = known[c]["mean"], known[c]["sd"]
         if m is None or s is None or s == 0 or math.isnan(s):
             cols.append(F.lit(0.0).alias(f"{c}_z"))
         else:
@@ -404,6 +409,24 @@ def cluster_profile_z(clusters: DataFrame, scaled: DataFrame) -> DataFrame:
     )
 
 
+def cluster_means(clusters: DataFrame, scaled: DataFrame) -> DataFrame:
+    """Mean scaled features of every cluster."""
+    joined = clusters.select("customer_id", "cluster").join(scaled, "customer_id")
+    return joined.groupBy("cluster").agg(*[F.avg(z).alias(z) for z in Z_FEATURES])
+
+
+def nearest_clusters(features: DataFrame, moments: DataFrame, means: DataFrame) -> DataFrame:
+    """The cluster of a kept model that each customer is nearest to: `customer_id`, `cluster` (null if
+    the model has none)."""
+    model = means.orderBy("cluster").collect()
+    scaled = scale_features(features, moments)
+    if not model:
+        return scaled.select("customer_id", F.lit(None).cast("int").alias("cluster"))
+    nearest = kmeans.nearest_centre(np.array([[r[z] for z in Z_FEATURES] for r in model]), [F.col(z) for z in Z_FEATURES])
+    number = F.element_at(F.array(*[F.lit(r["cluster"]) for r in model]), nearest + 1)
+    return scaled.select("customer_id", number.alias("cluster"))
+
+
 def cluster_majority_segment(clusters: DataFrame, scores: DataFrame) -> DataFrame:
     joined = clusters.select("customer_id", "cluster").join(scores.select("customer_id", "segment"), "customer_id")
     counts = joined.groupBy("cluster", "segment").agg(F.count(F.lit(1)).alias("n"))

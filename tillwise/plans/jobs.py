@@ -7,6 +7,7 @@ from the raw log) and makes every result of the run come from the same snapshot.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +22,11 @@ from tillwise.plans import (
     hypothesis,
     marts,
     promo,
+    recommendations,
     resend,
     retention,
     rfm,
+    spend_model,
     stores,
 )
 from tillwise.session import saved
@@ -216,6 +219,55 @@ def churn_prediction_run(purchases: DataFrame, out_dir: str) -> DataFrame:
     return tested
 
 
+def spend_forecast_run(purchases: DataFrame, out_dir: str) -> DataFrame:
+    """Write today's spend forecasts and the model's error; return the tested forecasts."""
+    tested, today = spend_model.spend_forecasts(purchases)
+    tested = replace_table(tested, out_dir, "tested_spend_forecasts")
+    replace_table(today, out_dir, "spend_forecasts")
+    errors = [(f, *spend_model.forecast_error(tested, f)) for f in ("predicted_spend", "recent_spend")]
+    schema = "forecast string, buyers_ranked_higher double, total_error double"
+    replace_table(tested.sparkSession.createDataFrame(errors, schema), out_dir, "spend_forecast_error")
+    return tested
+
+
+def product_recommendation_run(purchases: DataFrame, out_dir: str) -> DataFrame:
+    """Write today's recommendations and the share of the tested ones that were bought; return the tested ones."""
+    tested, today = recommendations.product_recommendations(purchases)
+    tested = replace_table(tested, out_dir, "tested_recommendations")
+    replace_table(today, out_dir, "recommendations")
+    share = F.count_if("bought") / F.nullif(F.count("*"), F.lit(0))
+    replace_table(tested.agg(F.count("*").alias("recommendations"), share.alias("share_bought")), out_dir, "recommendation_quality")
+    return tested
+
+
+def cluster_migration_run(purchases: DataFrame, out_dir: str, days: int = 90) -> DataFrame:
+    """Cluster the customers of `days` days ago, keep that model, and place today's customers in it.
+
+    Returns the cluster before and now per customer; also writes the customers per pair of clusters.
+    """
+    base = saved(rfm.rfm_base(purchases))
+    spark = base.sparkSession
+
+    def features(rows: DataFrame) -> DataFrame:
+        return saved(clustering.cluster_features(rfm.rfm_scores(rfm.customer_rfm(rows)), promo.customer_promo_tier(rows)))
+
+    newest = base.agg(F.max(F.to_date("transaction_ts"))).first()[0] or dt.date(1970, 1, 1)
+    earlier = features(base.where(F.to_date("transaction_ts") < F.lit(newest + dt.timedelta(days=1 - days))))
+    if earlier.isEmpty():
+        before = earlier.select("customer_id", F.lit(None).cast("int").alias("cluster"))
+        means = spark.createDataFrame([], "cluster int, " + ", ".join(f"{z} double" for z in clustering.Z_FEATURES))
+    else:
+        run = clustering.ClusterRun(spark, earlier)
+        before = saved(run.customer_clusters().select("customer_id", "cluster"))
+        means = clustering.cluster_means(before, run.scaled)
+    moments = replace_table(clustering.feature_moments(earlier), out_dir, "model_features")
+    now = clustering.nearest_clusters(features(base), moments, replace_table(means, out_dir, "model_clusters"))
+    moved = now.withColumnRenamed("cluster", "cluster_now").join(before.withColumnRenamed("cluster", "cluster_before"), "customer_id", "left")
+    moved = replace_table(moved.select("customer_id", "cluster_before", "cluster_now"), out_dir, "customers")
+    replace_table(moved.groupBy("cluster_before", "cluster_now").agg(F.count("*").alias("customers")), out_dir, "migrations")
+    return moved
+
+
 def corrected_segmentation_run(log: DataFrame, resend_feed: DataFrame, out_dir: str) -> DataFrame:
     """Score customers before and after corrections; write and return both states side by side."""
     corrected = resend.latest_candidates(log, resend_feed).where(~F.col("is_void"))
