@@ -4,6 +4,8 @@ import tempfile
 import pyarrow.parquet as pq
 
 from tests.compare import assert_same_rows
+from tests.rows import log_frame
+from tillwise import api
 from tillwise.plans import cleaning
 from tillwise.sources import landing
 from tillwise.streaming import purchases as live
@@ -32,3 +34,16 @@ def test_ingest_survives_restarts_and_repeated_files(spark, data_dir):
     expected = cleaning.clean_purchases(log).toPandas()
     assert first < len(got)
     assert_same_rows(got, expected, ["transaction_id"])
+
+
+def _log_in_a_folder(spark, rows):
+    """A landing folder whose purchase log is a folder of several files."""
+    source = tempfile.mkdtemp(prefix="tillwise-landing-")
+    log_frame(spark, rows).repartition(3, "transaction_id").write.parquet(os.path.join(source, "txn_log.parquet"))
+    return source
+
+
+def test_customer_recency_of_a_log_in_a_folder(spark):
+    source = _log_in_a_folder(spark, [{"transaction_id": i, "customer_id": i % 2} for i in (1, 2, 3, 3)])
+    got = {r["customer_id"]: (r["purchases"], r["revenue"]) for r in api.stream_customer_recency(spark, source).collect()}
+    assert got == {0: (1, 10.0), 1: (2, 20.0)}

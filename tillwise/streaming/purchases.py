@@ -27,10 +27,11 @@ DEFAULT_FILES_PER_TRIGGER = 50
 
 
 def landed_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_trigger: int | None = None) -> DataFrame:
-    """Landed purchase files in `folder` (names matching `pattern`) as a stream."""
-    reader = spark.readStream.schema(TXN_LOG_SCHEMA).option("pathGlobFilter", pattern)
+    """Landed purchases in `folder` as a stream: files whose names match `pattern`, and all files in
+    folders whose names do, as Spark writes tables."""
+    reader = spark.readStream.schema(TXN_LOG_SCHEMA)
     reader = reader.option("maxFilesPerTrigger", files_per_trigger or DEFAULT_FILES_PER_TRIGGER)
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, pattern))
 
 
 def _ensure_state_store(spark: SparkSession) -> None:
