@@ -47,3 +47,9 @@ def test_customer_recency_of_a_log_in_a_folder(spark):
     source = _log_in_a_folder(spark, [{"transaction_id": i, "customer_id": i % 2} for i in (1, 2, 3, 3)])
     got = {r["customer_id"]: (r["purchases"], r["revenue"]) for r in api.stream_customer_recency(spark, source).collect()}
     assert got == {0: (1, 10.0), 1: (2, 20.0)}
+
+
+def test_store_revenue_of_a_log_in_a_folder(spark):
+    source = _log_in_a_folder(spark, [{"transaction_id": i} for i in (1, 2, 3, 3)])
+    (got,) = api.stream_daily_store_revenue(spark, source).collect()
+    assert (got["store_location"], got["purchases"], got["revenue"]) == ("Larkmoor, NV", 3, 30.0)
