@@ -53,3 +53,10 @@ def test_store_revenue_of_a_log_in_a_folder(spark):
     source = _log_in_a_folder(spark, [{"transaction_id": i} for i in (1, 2, 3, 3)])
     (got,) = api.stream_daily_store_revenue(spark, source).collect()
     assert (got["store_location"], got["purchases"], got["revenue"]) == ("Larkmoor, NV", 3, 30.0)
+
+
+def test_ingest_of_a_log_in_a_folder(spark):
+    source = _log_in_a_folder(spark, [{"transaction_id": i} for i in (1, 2, 3, 3)])
+    assert sorted(r["transaction_id"] for r in api.stream_ingest_purchases(spark, source).collect()) == [1, 2, 3]
+    log_frame(spark, [{"transaction_id": i} for i in (3, 4)]).write.mode("append").parquet(os.path.join(source, "txn_log.parquet"))
+    assert sorted(r["transaction_id"] for r in api.stream_ingest_purchases(spark, source).collect()) == [1, 2, 3, 4]
