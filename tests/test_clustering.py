@@ -222,3 +222,16 @@ def test_cluster_tables_describe_the_same_customers(spark):
         assert np.allclose([named[c].pc1, named[c].pc2], [pca.pc1[own].mean(), pca.pc2[own].mean()])
         names, n = np.unique(segment[own], return_counts=True)
         assert named[c].segment == names[n.argmax()]
+
+
+def test_pair_sums_measure_every_pair_of_a_cluster():
+    rng = np.random.default_rng(5)
+    x, fits = rng.normal(size=(300, 3)), [rng.normal(size=(k, 3)) for k in (1, 4)]
+    apart = np.sqrt(((x[:, None] - x[None]) ** 2).sum(2))
+    expected = []
+    for centres in fits:
+        nearest = ((x[:, None] - centres[None]) ** 2).sum(2).argmin(1)
+        expected += [apart[np.ix_(nearest == c, nearest == c)].sum() for c in range(len(centres))]
+    member = dispersion.memberships(x, fits)
+    assert (member.sum(0) > 0).all()
+    np.testing.assert_allclose(dispersion.pair_sums(x, member), expected)
