@@ -97,3 +97,13 @@ def test_no_customers_before_the_model(spark, tmp_path):
     for rows in ([], [{"transaction_id": 1}]):
         moved = jobs.cluster_migration_run(cleaning.clean_purchases(log_frame(spark, rows)), str(tmp_path)).collect()
         assert [(r.cluster_before, r.cluster_now) for r in moved] == [(None, None)] * len(rows)
+
+
+def test_product_under_two_categories_counts_its_buyers_once(spark):
+    def landed(repeats):
+        rows = [{"transaction_id": 10 * c + p, "customer_id": c, "product_id": p, "category": "B"} for c in range(4) for p in range(c + 1)]
+        rows += [{"transaction_id": 100, "customer_id": 3, "product_id": 3, "category": "A"}] * repeats
+        return cleaning.cleaned(log_frame(spark, rows), ["customer_id", "transaction_ts", "product_id", "category"])
+
+    found = [sorted(map(tuple, recommendations.product_recommendations(landed(n))[1].collect())) for n in (1, 5)]
+    assert found[0] == found[1] == [(0, 1, 1), (0, 2, 2), (0, 3, 3), (1, 1, 2), (1, 2, 3), (2, 1, 3)]
