@@ -1,7 +1,10 @@
+from functools import partial
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from tillwise import api
 from tillwise.operators import dispersion, kmeans
 from tillwise.operators.hull import convex_hulls, monotone_chain
 from tillwise.plans import churn, clustering, promo
@@ -235,3 +238,10 @@ def test_pair_sums_measure_every_pair_of_a_cluster():
     member = dispersion.memberships(x, fits)
     assert (member.sum(0) > 0).all()
     np.testing.assert_allclose(dispersion.pair_sums(x, member), expected)
+
+
+def test_clusters_and_their_segments_come_from_one_read_of_the_log(spark, data_dir, monkeypatch):
+    reads, read = [], api.landing.read_txn_log
+    monkeypatch.setattr(api.landing, "read_txn_log", lambda *a: reads.append(a) or read(*a))
+    monkeypatch.setattr(clustering, "ClusterRun", partial(clustering.ClusterRun, n_starts=5, gap_refs=2, gap_starts=2))
+    assert api.cluster_majority_segment(spark, f"{data_dir}/sf0.001").count() and len(reads) == 1
