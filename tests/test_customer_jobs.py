@@ -99,6 +99,13 @@ def test_no_customers_before_the_model(spark, tmp_path):
         assert [(r.cluster_before, r.cluster_now) for r in moved] == [(None, None)] * len(rows)
 
 
+def test_cluster_migration_keeps_only_the_columns_it_needs(spark, tmp_path, monkeypatch):
+    kept, save = [], jobs.saved
+    monkeypatch.setattr(jobs, "saved", lambda df: kept.append(set(df.columns)) or save(df))
+    jobs.cluster_migration_run(cleaning.clean_purchases(log_frame(spark, [{"transaction_id": 1}])), str(tmp_path))
+    assert kept[0] == {"customer_id", "transaction_ts", "revenue", "promotion_type"}
+
+
 def test_product_under_two_categories_counts_its_buyers_once(spark):
     def landed(repeats):
         rows = [{"transaction_id": 10 * c + p, "customer_id": c, "product_id": p, "category": "B"} for c in range(4) for p in range(c + 1)]
