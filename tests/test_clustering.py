@@ -1,7 +1,8 @@
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise import api
@@ -245,3 +246,14 @@ def test_clusters_and_their_segments_come_from_one_read_of_the_log(spark, data_d
     monkeypatch.setattr(api.landing, "read_txn_log", lambda *a: reads.append(a) or read(*a))
     monkeypatch.setattr(clustering, "ClusterRun", partial(clustering.ClusterRun, n_starts=5, gap_refs=2, gap_starts=2))
     assert api.cluster_majority_segment(spark, f"{data_dir}/sf0.001").count() and len(reads) == 1
+
+
+def test_dispersion_of_small_blocks_is_close_to_that_of_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    sets, n = range(1, 9), 2000
+    x = {g: rng.random((n, 2)) * [3, 2] for g in sets}
+    fits = {(g, k): kmeans.fit_summary(x[g], np.ones(n), k, 5, seed=k)[0] for g in sets for k in (1, 4)}
+    points = reduce(DataFrame.unionByName, [_points(spark, x[g], g=g).coalesce(1) for g in sets])
+    found = dispersion.random_order_dispersions(points, 2, fits, block=32)
+    errors = [np.log(found[g, k]) - _brute_log_w(x[g], dispersion.labels_for(x[g], c)) for (g, k), c in fits.items()]
+    assert np.sqrt(np.mean(np.square(errors))) < 0.002
