@@ -78,3 +78,9 @@ def test_load_audit_counts_repeats_and_late_rows(spark):
     ])
     (row,) = cleaning.load_audit_by_file(log).collect()
     assert (row.rows, row.distinct_transactions, row.repeated_rows, row.late_rows) == (4, 3, 1, 1)
+
+
+def test_only_unusable_purchases_are_searched_for_copies(spark):
+    found = cleaning.quarantined_purchases(log_frame(spark, [{"transaction_id": 1}]))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Filter")  # the plan lists the last step first
