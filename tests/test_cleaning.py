@@ -84,3 +84,8 @@ def test_only_unusable_purchases_are_searched_for_copies(spark):
     found = cleaning.quarantined_purchases(log_frame(spark, [{"transaction_id": 1}]))
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate") < plan.index("Filter")  # the plan lists the last step first
+
+
+def test_load_report_drops_copies_without_a_sort(spark):
+    report = cleaning.load_validation_report(log_frame(spark, [{"transaction_id": 1}]))
+    assert "SortAggregate" not in report._jdf.queryExecution().executedPlan().toString()
